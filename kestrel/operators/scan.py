@@ -102,14 +102,16 @@ def _combine(op: str, carry: Column, inb: Column) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], order: list[str],
-            aggs: dict[str, tuple[str, Column]], exclusive: bool = False) -> DataFrame:
+            aggs: dict[str, tuple[str, Column]], exclusive: bool = False,
+            peers: bool = False) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     ``aggs`` maps an output name to ``(op, expr)`` with op one of sum, count,
     max, min (max/min also work on structs, giving max_by/min_by). Inclusive
     frames cover rows up to and including the current one; ``exclusive``
     frames cover rows strictly before it (by the first order column when it is
-    the only one, so equal values are all excluded).
+    the only one, so equal values are all excluded). With ``peers`` (single
+    order column) an inclusive frame also covers rows with an equal value.
     """
     b = plan_buckets(df, order[0])
     x = df.withColumn(BUCKET, b.column(order[0]))
@@ -118,6 +120,8 @@ def running(df: DataFrame, keys: list[str], order: list[str],
         wf = w.rangeBetween(Window.unboundedPreceding, -1)
     elif exclusive:
         wf = w.rowsBetween(Window.unboundedPreceding, -1)
+    elif peers and len(order) == 1:
+        wf = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         wf = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name, (op, e) in aggs.items():

@@ -96,7 +96,8 @@ def page_views_running(spark: SparkSession, base: str) -> DataFrame:
     A keyless running count: :func:`scan.running` splits arrival order into
     ranges, counts within each, and adds the counts of earlier ranges."""
     pv = _page_views(spark, base, "seq")
-    return scan.running(pv, [], ["seq"], {"pv_count": ("count", F.lit(1))}).select(
+    return scan.running(pv, [], ["seq"], {"pv_count": ("count", F.lit(1))},
+                        peers=True).select(
         "seq", "pv_count")
 
 

@@ -52,8 +52,8 @@ def temperature_running_avg(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative mean temperature per sensor (null readings skipped)."""
     x = scan.running(_temps(spark, base), ["id"], ["seq"], {
         "_s": ("sum", F.col("temperature").cast(DEC)), "_n": ("count", F.col("temperature"))})
-    return x.select("seq", "id", F.when(F.col("_n") > 0, (F.col("_s") / F.col("_n")))
-                    .cast("double").alias("avg_temperature"))
+    return x.select("seq", "id", F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n"))
+                    .alias("avg_temperature"))
 
 
 def temperature_running_max(spark: SparkSession, base: str) -> DataFrame:

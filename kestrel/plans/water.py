@@ -61,7 +61,7 @@ def water_window_all(spark: SparkSession, base: str) -> DataFrame:
 def water_window_reduce(spark: SparkSession, base: str) -> DataFrame:
     """Incrementally aggregated 5 s windows: average and maximum level, rows."""
     w = window_aggregate(_water(spark, base), ["id"], "ts", 5000, [
-        (dsum("vc") / F.count("vc")).cast("double").alias("avg_vc"),
+        (dsum("vc").cast("double") / F.count("vc")).alias("avg_vc"),
         F.max("vc").alias("max_vc"), F.count(F.lit(1)).alias("cnt")])
     return w.select("id", "window_start", "window_end", "avg_vc", "max_vc", "cnt")
 
