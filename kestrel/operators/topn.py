@@ -58,6 +58,9 @@ def running_top_n(df: DataFrame, keys: list[str], order: str, value: str, n: int
                 Window.partitionBy(*keys, scan.BUCKET).orderBy(F.col(value).desc(), F.col(order))))
             .where(F.col("_r") <= n)
             .groupBy(*keys, scan.BUCKET).agg(F.collect_list(best).alias("_top")))
+    # Every (key, bucket) needs a carry, also buckets holding only null values.
+    cand = (x.select(*keys, scan.BUCKET).distinct()
+            .join(cand, [*keys, scan.BUCKET], "left"))
     key_fields = [df.schema[k] for k in keys]
     carry_schema = T.StructType(key_fields + [
         T.StructField(scan.BUCKET, T.LongType()),
@@ -69,7 +72,9 @@ def running_top_n(df: DataFrame, keys: list[str], order: str, value: str, n: int
         held, out = [], []
         for bkt, top in zip(pdf[scan.BUCKET], pdf["_top"]):
             out.append(list(held))
-            held = sorted(held + [dict(e) for e in top], key=lambda e: (-e["v"], e["o"]))[:n]
+            if top is not None:
+                held = sorted(held + [dict(e) for e in top],
+                              key=lambda e: (-e["v"], e["o"]))[:n]
         res = pdf[keys + [scan.BUCKET]].copy()
         res["_carry"] = out
         return pd.DataFrame(res)
