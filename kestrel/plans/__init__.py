@@ -4,7 +4,7 @@ command line (``python -m kestrel``) and the tests."""
 
 from __future__ import annotations
 
-from . import changes, logins, orders, shop, temperature, text, water
+from . import changes, delivery, logins, orders, shop, temperature, text, water
 
 JOBS = {
     "hot_items_top3": shop.hot_items_top3,
@@ -96,4 +96,14 @@ JOBS = {
     "keyword_lines": text.keyword_lines,
     "cdc_changelog": changes.cdc_changelog,
     "cdc_materialize_customers": changes.cdc_materialize_customers,
+    "water_csv_sink": delivery.water_csv_sink,
+    "water_topic_sink": delivery.water_topic_sink,
+    "sensor_topic_filter_to_json": delivery.sensor_topic_filter_to_json,
+    "word_count_resumable": delivery.word_count_resumable,
+    "temperature_jdbc_append": delivery.temperature_jdbc_append,
+    "water_upsert_latest": delivery.water_upsert_latest,
+    "water_insert_absent": delivery.water_insert_absent,
+    "water_search_index": delivery.water_search_index,
+    "water_kv_hash": delivery.water_kv_hash,
+    "catalog_table_read": delivery.catalog_table_read,
 }
