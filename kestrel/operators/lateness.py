@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import dsum, window_starts
+from ..session import stage
 from . import scan
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
@@ -51,6 +52,23 @@ def classify(df_marked: DataFrame, ts: str, size: int, slide: int, delay: int,
     return x.withColumn("status", status)
 
 
+def split_on_time_and_late(classified: DataFrame, group: list[str], order: str,
+                           aggs: list[Column], name: str) -> tuple[DataFrame, DataFrame]:
+    """One pass over the classified rows: on-time rows aggregated per
+    ``group``, accepted-late rows kept one by one (with ``order``), dropped
+    rows left out. The result is staged once (see :func:`session.stage`) so
+    both parts are read from it rather than recomputed."""
+    late_id = F.when(F.col("status") == LATE,
+                     F.struct(F.col(order).alias("o"), F.monotonically_increasing_id().alias("u")))
+    parts = (classified.where(F.col("status") != DROPPED)
+             .groupBy(*group, late_id.alias("_late"))
+             .agg(*aggs))
+    parts = stage(parts, name)
+    on = parts.where(F.col("_late").isNull()).drop("_late")
+    late = parts.where(F.col("_late").isNotNull()).withColumn(order, F.col("_late.o"))
+    return on, late
+
+
 def revisions(classified: DataFrame, keys: list[str], order: str,
               aggs: dict[str, tuple[str, Column]]) -> DataFrame:
     """Emit each window on time (revision 0, only when it has on-time rows),
@@ -59,18 +77,16 @@ def revisions(classified: DataFrame, keys: list[str], order: str,
 
     ``aggs`` maps output names to (op, expr) with op count or sum."""
     wk = [*keys, "window_start", "window_end"]
-    base_aggs = []
-    for name, (op, e) in aggs.items():
-        base_aggs.append((F.count(e) if op == "count" else dsum(e)).alias(name))
-    on = (classified.where(F.col("status") == ON_TIME).groupBy(*wk).agg(*base_aggs)
-          .withColumn("revision", F.lit(0)))
-
-    late = classified.where(F.col("status") == LATE)
-    w = Window.partitionBy(*wk).orderBy(order)
+    base_aggs = [(F.count(e) if op == "count" else dsum(e)).alias(name)
+                 for name, (op, e) in aggs.items()]
+    on, late = split_on_time_and_late(classified, wk, order, base_aggs, "revisions")
+    on = on.withColumn("revision", F.lit(0))
+
+    w = Window.partitionBy(*wk).orderBy("_late")
     wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     late = late.withColumn("revision", F.row_number().over(w))
-    for name, (op, e) in aggs.items():
-        late = late.withColumn(f"_l_{name}", (F.count(e) if op == "count" else dsum(e)).over(wr))
+    for name in aggs:
+        late = late.withColumn(f"_l_{name}", F.sum(name).over(wr))
     late = late.select(*wk, "revision", *[f"_l_{n}" for n in aggs])
     base = on.select(*wk, *[F.col(n).alias(f"_b_{n}") for n in aggs])
     lj = late.join(base, wk, "left")

@@ -28,6 +28,7 @@ ROWS_PER_BUCKET_CONF = "kestrel.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
 # Upper bound on buckets: keeps the keyless summary small enough to broadcast.
 MAX_BUCKETS = 100_000
+MIN_ROWS_PER_BUCKET = 50_000
 BUCKET = "_bkt"
 
 
@@ -53,7 +54,12 @@ def plan_buckets(df: DataFrame, col: str) -> Buckets:
     if not st or st["n"] == 0 or st["lo"] is None:
         return Buckets(0, 1, 1)
     lo, hi, n = int(st["lo"]), int(st["hi"]), int(st["n"])
-    nb = min(MAX_BUCKETS, max(1, -(-n // max(1, target))))
+    # Enough ranges to bound each by ``target`` rows, and at least one per
+    # core while a range keeps MIN_ROWS_PER_BUCKET rows, so small inputs are
+    # still scanned in parallel.
+    cores = spark.sparkContext.defaultParallelism
+    nb = max(-(-n // max(1, target)), min(cores, n // MIN_ROWS_PER_BUCKET))
+    nb = min(MAX_BUCKETS, max(1, nb))
     width = max(1, -(-(hi - lo + 1) // nb))
     count = (hi - lo) // width + 1
     return Buckets(lo, width, count)

@@ -48,15 +48,14 @@ def hot_items_top3_revisions(spark: SparkSession, base: str) -> DataFrame:
     an item outside that set cannot reach the top 3."""
     cls = lateness.classify(_marked_page_views(spark, base), "ts", 30, 10, 2, 2)
     wk = ["window_start", "window_end"]
-    base_counts = (cls.where(F.col("status") == lateness.ON_TIME)
-                   .groupBy(*wk, "item_id").agg(F.count(F.lit(1)).alias("cnt")))
+    base_counts, late = lateness.split_on_time_and_late(
+        cls, [*wk, "item_id"], "seq", [F.count(F.lit(1)).alias("cnt")], "hot_item_revisions")
     rev0 = topn.top_n(base_counts, ["window_start"], [F.col("cnt").desc(), F.col("item_id")], 3)
     rev0 = rev0.select(*wk, F.lit(0).alias("revision"), F.col("rk").cast("int").alias("rk"),
                        "item_id", "cnt")
 
-    late = cls.where(F.col("status") == lateness.LATE).select(*wk, "item_id", "seq")
     late = late.withColumn("revision", F.row_number().over(
-        Window.partitionBy(*wk).orderBy("seq")))
+        Window.partitionBy(*wk).orderBy("_late"))).select(*wk, "item_id", "revision")
     n_late_items = late.groupBy(*wk).agg(F.countDistinct("item_id").alias("_li"))
     # Candidates: items with late rows, plus the on-time leaders.
     leaders = (base_counts.join(n_late_items, wk)

@@ -88,3 +88,12 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def stage(df, name: str):
+    """Write an intermediate result once to the shared work folder and read
+    it back: later branches reuse it instead of recomputing its lineage, and
+    a lost executor does not force recomputation from the sources."""
+    path = work_path(df.sparkSession, "stage", name, fresh=True)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
