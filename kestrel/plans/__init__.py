@@ -72,6 +72,7 @@ JOBS = {
     "sensor_id_hash": temperature.sensor_id_hash,
     "sensor_id_tokens": temperature.sensor_id_tokens,
     "temperature_rich_map": temperature.temperature_rich_map,
+    "keyed_process_state": temperature.keyed_process_state,
     "temperature_scalar_columns": temperature.temperature_scalar_columns,
     "temperature_split_outputs": temperature.temperature_split_outputs,
     "temperature_streams_union": temperature.temperature_streams_union,

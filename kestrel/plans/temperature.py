@@ -207,3 +207,12 @@ def temperature_water_co_map(spark: SparkSession, base: str) -> DataFrame:
         F.lit("water").alias("kind"), "id", F.col("ts").alias("ts_ms"),
         F.col("vc").alias("value"), "seq")
     return transforms.co_map(t, w)
+
+
+def keyed_process_state(spark: SparkSession, base: str) -> DataFrame:
+    """General keyed user logic per sensor (arrival order): value, list,
+    map, reducing and aggregating state, an idle timer, an 'alert' side
+    output and state expiry; see :class:`kestrel.operators.keyed.SensorProcessor`.
+    One 'main' row per reading, plus 'alert' and 'timer' rows."""
+    from ..operators import keyed
+    return keyed.process(_temps(spark, base), "id", "seq")
