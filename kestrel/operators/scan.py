@@ -65,28 +65,27 @@ def plan_buckets(df: DataFrame, col: str) -> Buckets:
     return Buckets(lo, width, count)
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+JOIN_KEY = "_jk"
+
+
+def range_key(keys: list[str]) -> Column:
+    """One struct column of (keys, bucket). Rows are partitioned by it for
+    the in-range windows and the per-range carry is joined on it, so the
+    large side is shuffled once; struct equality also matches null keys."""
+    return F.struct(*[F.col(k) for k in keys], F.col(BUCKET))
 
 
 def _attach(df: DataFrame, summary: DataFrame, cols: list[str], keyless: bool) -> DataFrame:
-    """Left-join a per-(key, bucket) summary back onto the rows."""
-    s = summary
-    for c in cols:
-        s = s.withColumnRenamed(c, f"_s_{c}")
+    """Left-join a per-(key, bucket) summary back onto the rows (which carry
+    ``JOIN_KEY``) by the same struct key."""
+    keys = [c for c in cols if c != BUCKET]
+    s = summary.withColumn(JOIN_KEY, range_key(keys)).drop(*cols)
     if keyless:
         # One row per bucket, at most MAX_BUCKETS rows: safe to broadcast.
         s = F.broadcast(s)
-    cond = None
-    for c in cols:
-        e = df[c].eqNullSafe(s[f"_s_{c}"])
-        cond = e if cond is None else cond & e
-    out = df.join(s, cond, "left")
-    return out.drop(*[f"_s_{c}" for c in cols])
+    if JOIN_KEY not in df.columns:
+        df = df.withColumn(JOIN_KEY, range_key(keys))
+    return df.join(s, JOIN_KEY, "left")
 
 
 _COMBINE_OP = {"sum": "sum", "count": "sum", "max": "max", "min": "min"}
@@ -120,8 +119,8 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     order column) an inclusive frame also covers rows with an equal value.
     """
     b = plan_buckets(df, order[0])
-    x = df.withColumn(BUCKET, b.column(order[0]))
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    x = df.withColumn(BUCKET, b.column(order[0])).withColumn(JOIN_KEY, range_key(keys))
+    w = Window.partitionBy(JOIN_KEY).orderBy(*order)
     if exclusive and len(order) == 1:
         wf = w.rangeBetween(Window.unboundedPreceding, -1)
     elif exclusive:
@@ -133,7 +132,7 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     for name, (op, e) in aggs.items():
         x = x.withColumn(name, _agg(op, e).over(wf))
     if b.count == 1:
-        return x.drop(BUCKET)
+        return x.drop(BUCKET, JOIN_KEY)
 
     summary = df.withColumn(BUCKET, b.column(order[0])).groupBy(*keys, BUCKET).agg(
         *[_agg(op, e).alias(name) for name, (op, e) in aggs.items()])
@@ -145,7 +144,7 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     x = _attach(x, summary, [*keys, BUCKET], keyless=not keys)
     for name, (op, _) in aggs.items():
         x = x.withColumn(name, _combine(op, F.col(f"_c_{name}"), F.col(name)))
-    return x.drop(BUCKET, *[f"_c_{n}" for n in aggs])
+    return x.drop(BUCKET, JOIN_KEY, *[f"_c_{n}" for n in aggs])
 
 
 def neighbours(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
@@ -155,8 +154,8 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], cols: list[str]
     ``{prefix}next{k}_{col}``. Rows near a bucket edge take them from the
     neighbouring buckets' edge rows."""
     b = plan_buckets(df, order[0])
-    x = df.withColumn(BUCKET, b.column(order[0]))
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    x = df.withColumn(BUCKET, b.column(order[0])).withColumn(JOIN_KEY, range_key(keys))
+    w = Window.partitionBy(JOIN_KEY).orderBy(*order)
     v = F.struct(*[F.col(c) for c in cols])
     x = x.withColumn("_v", v)
     for k in range(1, lags + 1):
@@ -167,7 +166,7 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], cols: list[str]
     if b.count > 1:
         kk = max(lags, leads, 1)
         x = (x.withColumn("_pos", F.row_number().over(w))
-             .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*keys, BUCKET))))
+             .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(JOIN_KEY))))
         edge = x.where((F.col("_pos") <= kk) | (F.col("_pos") > F.col("_size") - kk))
         summary = edge.groupBy(*keys, BUCKET).agg(
             F.array_sort(F.collect_list(F.struct(F.col("_pos"), F.col("_v")))).alias("_e"),
@@ -203,7 +202,7 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], cols: list[str]
     for k in range(1, leads + 1):
         for c in cols:
             x = x.withColumn(f"{prefix}next{k}_{c}", F.col(f"_n{k}")[c])
-    return x.drop("_v", BUCKET, *[f"_p{k}" for k in range(1, lags + 1)],
+    return x.drop("_v", BUCKET, JOIN_KEY, *[f"_p{k}" for k in range(1, lags + 1)],
                   *[f"_n{k}" for k in range(1, leads + 1)])
 
 

@@ -107,4 +107,5 @@ def running_top_n(df: DataFrame, keys: list[str], order: str, value: str, n: int
 
     joined = scan._attach(x, carry, [*keys, scan.BUCKET], keyless=not keys)
     sel = list(dict.fromkeys([*keys, scan.BUCKET, order, value, *cols, "_carry"]))
+    joined = joined.drop(scan.JOIN_KEY)
     return joined.select(*sel).groupBy(*keys, scan.BUCKET).applyInPandas(fold, out_schema)
