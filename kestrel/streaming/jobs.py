@@ -122,3 +122,25 @@ def dedup_daily_stream(readings: DataFrame, silence: int = 86_400_000) -> DataFr
 
     return readings.groupBy("id").applyInPandasWithState(
         fn, DEDUP_OUT, DEDUP_STATE, "append", "NoTimeout")
+
+
+# ---- hot items on a stream --------------------------------------------------------
+
+def hot_items_stream(behavior: DataFrame, out_path: str, checkpoint: str, delay_s: int = 2,
+                     n: int = 3):
+    """Streaming form of the hot-item ranking: page views counted per item in
+    30 s windows sliding by 10 s with a watermark of ``delay_s``; each window
+    is ranked once, when the watermark closes it, and written to
+    ``<out_path>/batch=<id>`` (overwritten on replay, so the sink is
+    idempotent). Returns the finished query."""
+    from .windows import rank_closed_windows, window_aggregate_stream
+    pv = behavior.where(F.col("behavior") == "pv").select("item_id", "ts")
+    counts = window_aggregate_stream(pv, ["item_id"], "ts", "s", 30, 10, delay_s,
+                                     [F.count(F.lit(1)).alias("cnt")])
+
+    def sink(ranked, batch_id):
+        ranked.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return run(counts.writeStream.outputMode("append")
+               .foreachBatch(rank_closed_windows(counts, "item_id", n, sink))
+               .option("checkpointLocation", checkpoint))
