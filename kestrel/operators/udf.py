@@ -66,6 +66,26 @@ def split_pieces(df: DataFrame, col: str, sep: str = "_") -> DataFrame:
         "length", F.length("word"))
 
 
+def register_split_udtf(spark: SparkSession, name: str = "split_pieces") -> None:
+    """Register a table function ``name(s, sep)`` for ``LATERAL`` joins in
+    SQL: one row (pos, word, length) per non-empty piece of ``s``. A Python
+    table function runs per input row; jobs use the built-in
+    :func:`split_pieces` and keep this for SQL users."""
+    from pyspark.sql.functions import udtf
+
+    class SplitPieces:
+        def eval(self, s, sep="_"):
+            if s is None:
+                return
+            pos = 0
+            for piece in s.split(sep):
+                if piece:
+                    yield pos, piece, len(piece)
+                    pos += 1
+
+    spark.udtf.register(name, udtf(SplitPieces, returnType="pos: int, word: string, length: int"))
+
+
 def table_aggregate(df: DataFrame, keys: list[str], value: str, n: int = 2) -> DataFrame:
     """Table aggregate: the ``n`` highest values per key with their rank;
     repeats count separately, any sign."""
