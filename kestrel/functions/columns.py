@@ -36,16 +36,25 @@ def tumble_start(ts: str | Column, size: int, offset: int = 0) -> Column:
 
 
 def window_starts(ts: str | Column, size: int, slide: int, offset: int = 0) -> Column:
-    """Array of the starts of every ``[start, start + size)`` window, start a
-    multiple of ``slide`` (plus offset), that contains ``ts``. Works when
-    size is not a multiple of slide, and when slide > size (rows in the gaps
-    get an empty array)."""
+    """Array of the starts of the ``ceil(size / slide)`` windows ``[start,
+    start + size)``, start a multiple of ``slide`` (plus offset), ending after
+    ``ts``: the latest start at or before ``ts`` and the ones before it.
+    Built from plain expressions (no lambdas), so it stays in generated
+    code. When size is not a multiple of slide, or slide > size (sampled
+    windows), some of these windows do not contain ``ts``: keep only starts
+    with ``start + size > ts`` after exploding (see :func:`covers`)."""
     t = _c(ts)
     base = t - F.pmod(t - F.lit(offset), F.lit(slide))
     k = -(-size // slide)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                         lambda i: base - i.cast("long") * F.lit(slide))
-    return F.filter(starts, lambda s: s + F.lit(size) > t)
+    return F.array(*[base - F.lit(i * slide) for i in range(k)])
+
+
+def covers(start: str | Column, ts: str | Column, size: int, slide: int) -> Column | None:
+    """Filter keeping windows that contain ``ts``; None when every window
+    produced by :func:`window_starts` does (size a multiple of slide)."""
+    if size % slide == 0:
+        return None
+    return _c(start) + F.lit(size) > _c(ts)
 
 
 # Word separators of the text files: space, comma and tab.
@@ -54,8 +63,12 @@ WORD_SEPARATORS = "[ ,\t]+"
 
 def words(line: str | Column) -> Column:
     """Array of the words of a line: maximal runs of characters other than
-    space, comma and tab. Empty runs (leading/trailing separators) are dropped."""
-    return F.filter(F.split(_c(line), WORD_SEPARATORS), lambda w: F.length(w) > 0)
+    space, comma and tab. Leading and trailing separators are stripped before
+    splitting, so the only empty element possible is the single one of a line
+    without words: drop it after exploding with ``word != ''`` (positions of
+    real words are unaffected). No lambda, so it stays in generated code."""
+    edges = "^" + WORD_SEPARATORS + "|" + WORD_SEPARATORS + "$"
+    return F.split(F.regexp_replace(_c(line), edges, ""), WORD_SEPARATORS)
 
 
 def split_nonempty(col: str | Column, sep: str) -> Column:

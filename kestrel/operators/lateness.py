@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import dsum, window_starts
+from ..functions.columns import covers, dsum, window_starts
 from ..session import stage
 from . import scan
 
@@ -42,8 +42,11 @@ def classify(df_marked: DataFrame, ts: str, size: int, slide: int, delay: int,
              lateness: int, mark: str = "_M") -> DataFrame:
     """Expand rows (carrying ``mark``) into their sliding windows and label
     each (row, window) on_time, late or dropped."""
-    x = (df_marked.withColumn("window_start", F.explode(window_starts(ts, size, slide)))
-         .withColumn("window_end", F.col("window_start") + F.lit(size)))
+    x = df_marked.withColumn("window_start", F.explode(window_starts(ts, size, slide)))
+    keep = covers("window_start", ts, size, slide)
+    if keep is not None:
+        x = x.where(keep)
+    x = x.withColumn("window_end", F.col("window_start") + F.lit(size))
     wm = F.col(mark) - F.lit(delay)
     e = F.col("window_end")
     status = (F.when(F.col(mark).isNull() | (wm < e), F.lit(ON_TIME))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import dsum, tumble_start, window_starts
+from ..functions.columns import covers, dsum, tumble_start, window_starts
 from . import scan
 
 
@@ -29,6 +29,9 @@ def assign_windows(df: DataFrame, ts: str, size: int, slide: int | None = None,
         out = df.withColumn("window_start", tumble_start(ts, size, offset))
     else:
         out = df.withColumn("window_start", F.explode(window_starts(ts, size, slide, offset)))
+        keep = covers("window_start", ts, size, slide)
+        if keep is not None:
+            out = out.where(keep)
     return out.withColumn("window_end", F.col("window_start") + F.lit(size))
 
 

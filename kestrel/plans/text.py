@@ -14,15 +14,15 @@ from ..sources import read_feed
 def line_tokens(spark: SparkSession, base: str) -> DataFrame:
     """One row per word occurrence: line_no, pos (0-based within the line), word."""
     tl = read_feed(spark, base, "text_lines")
-    return tl.select("line_no", F.posexplode(words("line")).alias("pos", "word")).select(
-        "line_no", F.col("pos").cast("int"), "word")
+    return (tl.select("line_no", F.posexplode(words("line")).alias("pos", "word"))
+            .where(F.col("word") != "").select("line_no", F.col("pos").cast("int"), "word"))
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of each word over all lines (map-side combined per task,
     so frequent words do not concentrate rows in one task)."""
     tl = read_feed(spark, base, "text_lines")
-    return (tl.select(F.explode(words("line")).alias("word"))
+    return (tl.select(F.explode(words("line")).alias("word")).where(F.col("word") != "")
             .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
 

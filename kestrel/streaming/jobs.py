@@ -32,7 +32,7 @@ def run(query_builder, timeout_s: float | None = None):
 
 def word_counts_stream(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Running word counts of a stream of text lines (complete output)."""
-    return (lines.select(F.explode(words(line_col)).alias("word"))
+    return (lines.select(F.explode(words(line_col)).alias("word")).where(F.col("word") != "")
             .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
 
