@@ -87,25 +87,43 @@ def running_top_n(df: DataFrame, keys: list[str], order: str, value: str, n: int
         + [T.StructField(c, df.schema[c].dataType) for c in cols])
 
     def fold(pdf):
+        import bisect
+
         import pandas as pd
         pdf = pdf.sort_values(order, kind="stable")
         c0 = pdf["_carry"].iloc[0]
-        held = [] if c0 is None else [dict(e) for e in c0]
-        rows = []
-        kv = {k: pdf[k].iloc[0] for k in keys}
-        for rec in pdf.to_dict("records"):
-            v = rec[value]
-            if v is not None and not pd.isna(v):
-                e = {"v": float(v), "o": int(rec[order]), **{c: rec[c] for c in cols}}
-                held = sorted(held + [e], key=lambda e: (-e["v"], e["o"]))[:n]
-            for i, e in enumerate(held, start=1):
-                rows.append({**kv, order: int(rec[order]), "rk": i, top_order: e["o"],
-                             **{c: e[c] for c in cols}})
-        if not rows:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in out_schema.fields})
-        return pd.DataFrame(rows)
-
-    joined = scan._attach(x, carry, [*keys, scan.BUCKET], keyless=not keys)
+        # Held entries sort as (-value, order): best first, earlier wins ties.
+        held = [] if c0 is None else sorted(
+            (-e["v"], e["o"], tuple(e[c] for c in cols)) for e in c0)
+        vals = pdf[value].to_numpy(dtype="float64", na_value=float("nan"))
+        ords = pdf[order].to_numpy(dtype="int64")
+        extra = [pdf[c].tolist() for c in cols]
+        out_order, out_rk, out_top = [], [], []
+        out_cols = [[] for _ in cols]
+        for i in range(len(vals)):
+            v = vals[i]
+            if v == v:
+                bisect.insort(held, (-v, int(ords[i]), tuple(x[i] for x in extra)))
+                if len(held) > n:
+                    held.pop()
+            o = int(ords[i])
+            for rk, (_, ho, hc) in enumerate(held, start=1):
+                out_order.append(o)
+                out_rk.append(rk)
+                out_top.append(ho)
+                for j, cv in enumerate(hc):
+                    out_cols[j].append(cv)
+        res = pd.DataFrame({order: out_order, "rk": out_rk, top_order: out_top,
+                            **{c: out_cols[j] for j, c in enumerate(cols)}})
+        for k in keys:
+            res.insert(0, k, pdf[k].iloc[0])
+        return res[[f.name for f in out_schema.fields]]
+
     sel = list(dict.fromkeys([*keys, scan.BUCKET, order, value, *cols, "_carry"]))
-    joined = joined.drop(scan.JOIN_KEY)
+    if b.count == 1:
+        # One range: nothing is carried in.
+        joined = x.withColumn("_carry", F.lit(None).cast(T.ArrayType(entry)))
+    else:
+        joined = scan._attach(x, carry, [*keys, scan.BUCKET], keyless=not keys)
+        joined = joined.drop(scan.JOIN_KEY)
     return joined.select(*sel).groupBy(*keys, scan.BUCKET).applyInPandas(fold, out_schema)

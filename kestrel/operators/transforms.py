@@ -48,6 +48,17 @@ def co_map(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.unionByName(right, allowMissingColumns=True)
 
 
+class TaskTally:
+    """A per-task resource: opened with the task index, counts the rows it
+    sees, and is closed exactly once."""
+
+    def __init__(self, task_index: int):
+        self.task_index, self.rows, self.closed = task_index, 0, False
+
+    def close(self) -> None:
+        self.closed = True
+
+
 def rich_map(df: DataFrame, fn: Callable | None = None,
              setup: Callable | None = None, teardown: Callable | None = None,
              schema: T.StructType | None = None) -> DataFrame:
@@ -57,7 +68,9 @@ def rich_map(df: DataFrame, fn: Callable | None = None,
     out_schema = schema or T.StructType(df.schema.fields + [
         T.StructField("task_index", T.IntegerType())])
 
-    def default_fn(pdf, _resource, task_index):
+    def default_fn(pdf, resource, task_index):
+        if resource is not None and hasattr(resource, "rows"):
+            resource.rows += len(pdf)
         pdf = pdf.copy()
         pdf["task_index"] = task_index
         return pdf

@@ -20,8 +20,21 @@ def cdc_changelog(spark: SparkSession, base: str, tables: list[str] | None = Non
 
 def cdc_materialize_customers(spark: SparkSession, base: str) -> DataFrame:
     """Current contents of the customers table under the snapshot, inserts,
-    updates and deletes."""
+    updates and deletes, as computed by :func:`materialize`."""
     log = read_feed(spark, base, "customer_changes")
     changes = decode_changes(log, ["customers"])
     return materialize(changes, ["id"], "pos", ["name", "phone_num"]).select(
         "id", "name", "phone_num")
+
+
+def cdc_apply_to_table(spark: SparkSession, base: str, url: str | None = None,
+                       table: str = "customers") -> DataFrame:
+    """Keep a relational copy of the customers table: the decoded change log
+    is merged into a keyed table (upsert, delete), idempotently; returns the
+    table. ``url`` defaults to an embedded database in the work folder."""
+    from ..session import local_path, work_path
+    from ..sinks import jdbc
+    url = url or jdbc.derby_url(local_path(work_path(spark, "cdc_table", fresh=True)) + "/db")
+    changes = decode_changes(read_feed(spark, base, "customer_changes"), ["customers"])
+    jdbc.apply_changes(changes, url, table, ["id"], "pos", ["name", "phone_num"])
+    return jdbc.read_table(spark, url, table).select("id", "name", "phone_num")

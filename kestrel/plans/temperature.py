@@ -163,8 +163,11 @@ def sensor_id_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def temperature_rich_map(spark: SparkSession, base: str) -> DataFrame:
-    """Map each reading with per-partition setup and teardown, tagging the task."""
-    return transforms.rich_map(_temps(spark, base).select("seq", "id", "temperature"))
+    """Map each reading with per-partition setup and teardown, tagging the
+    task: the resource (here a per-task record of rows seen) is opened once
+    per partition and closed at the end, also when the task fails."""
+    return transforms.rich_map(_temps(spark, base).select("seq", "id", "temperature"),
+                               setup=transforms.TaskTally, teardown=transforms.TaskTally.close)
 
 
 # ---- projections and routing -----------------------------------------------------------

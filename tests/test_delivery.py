@@ -119,3 +119,16 @@ def test_catalog_table_is_queried_by_name(spark):
     df = JOBS["catalog_table_read"](spark, base)
     assert df.where(F.col("id") != "sensor_0").count() == 0
     assert spark.catalog.tableExists("water_levels", "kestrel_feeds")
+
+
+def test_change_log_applied_to_keyed_table_matches_materialize(spark, tmp_path):
+    from conftest import data_dir
+    from kestrel.plans.changes import cdc_apply_to_table
+    from kestrel.sinks import jdbc
+    base = os.path.join(data_dir(), "odd")
+    url = jdbc.derby_url(str(tmp_path / "db"))
+    once = sorted(tuple(r) for r in cdc_apply_to_table(spark, base, url).collect())
+    again = sorted(tuple(r) for r in cdc_apply_to_table(spark, base, url).collect())
+    exp = sorted(tuple(r) for r in JOBS["cdc_materialize_customers"](spark, base)
+                 .where("id IS NOT NULL").collect())
+    assert once == again == exp
