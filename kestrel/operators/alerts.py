@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from . import scan
+from ..session import stage
+from . import chain, scan
 from .fold import keyed_fold
 
 
@@ -30,10 +31,47 @@ def rise_alerts(df: DataFrame, keys: list[str], order: str, clock: str, value: s
     end of input fire too. Rows with null ``value`` are ignored.
 
     Returns one row per alert: keys, ``fire_ms`` and ``start_<order>``.
-    The timer state is sequential per key: it is folded while streaming
-    through partitions sorted by (key, order), see :mod:`fold`."""
+    Ordinary keys fold the timer state while streaming through partitions
+    sorted by (key, order) (:mod:`fold`). Hot keys with a clock that never
+    decreases along ``order`` are solved in parallel: falls cut a key into
+    segments; within a segment the timers form a greedy chain over the rises
+    (:mod:`chain`), and every timer fires except a segment's last one when
+    the fall ending the segment comes before its time."""
+    from .dedup import split_hot
     slim = df.where(F.col(value).isNotNull()).select(*keys, order, clock, value)
-    key_fields = [df.schema[k] for k in keys]
+    hot = split_hot(slim, keys, order, clock)
+    if hot is None:
+        return _fold_rise(slim, keys, order, clock, value, after)
+    hot_rows, cold_rows = hot
+    return _fold_rise(cold_rows, keys, order, clock, value, after).unionByName(
+        _chain_rise(hot_rows, keys, order, clock, value, after))
+
+
+def _chain_rise(rows: DataFrame, keys: list[str], order: str, clock: str, value: str,
+                after: int) -> DataFrame:
+    x = scan.neighbours(rows, keys, [order], [value], lags=1, prefix="_r_")
+    prev = F.col(f"_r_prev1_{value}")
+    x = (x.withColumn("_rise", prev.isNull() | (F.col(value) > prev))
+         .withColumn("_fall", F.coalesce(F.col(value) < prev, F.lit(False))))
+    x = scan.running(x, keys, [order], {"_seg": ("count", F.when(F.col("_fall"), F.lit(1)))},
+                     exclusive=True)
+    x = stage(x.select(*keys, order, clock, "_rise", "_fall", "_seg"), "rise-segments")
+    seg = [*keys, "_seg"]
+    timers = chain.greedy_chain(x.where("_rise"), seg, clock, order, after)
+    # A segment's end: the clock of the fall that closes it (none for the last).
+    ends = (x.where("_fall").select(*keys, (F.col("_seg")).alias("_seg"),
+                                    F.col(clock).alias("_end")))
+    last = timers.groupBy(*seg).agg(F.max(order).alias("_last"))
+    t = (timers.join(last, seg).join(ends, seg, "left")
+         .withColumn("fire_ms", F.col(clock) + F.lit(after)))
+    fires = ((F.col(order) != F.col("_last")) | F.col("_end").isNull()
+             | (F.col("_end") >= F.col("fire_ms")))
+    return t.where(fires).select(*keys, "fire_ms", F.col(order).alias(f"start_{order}"))
+
+
+def _fold_rise(slim: DataFrame, keys: list[str], order: str, clock: str, value: str,
+               after: int) -> DataFrame:
+    key_fields = [slim.schema[k] for k in keys]
     schema = T.StructType(key_fields + [T.StructField("fire_ms", T.LongType()),
                                         T.StructField(f"start_{order}", T.LongType())])
 

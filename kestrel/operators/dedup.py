@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from . import chain
 from .fold import keyed_fold
 
 
@@ -40,14 +41,29 @@ def first_then_silence(df: DataFrame, keys: list[str], order: str, clock: str,
     ``clock`` is at least ``silence`` after the last *kept* row's clock.
     Suppressed rows do not extend the silence.
 
-    The test is against the last kept row, so it is a sequential fold; it
-    streams through partitions sorted by (key, order) carrying one value per
-    key (see :mod:`fold`); only key, order and clock travel to Python, and
-    the kept rows are joined back. The streaming form keeps the same value
-    per key in state (``kestrel.streaming.dedup``)."""
+    The test is against the last kept row, so it is a sequential fold. Keys
+    of ordinary size stream through partitions sorted by (key, order),
+    carrying one value per key (:mod:`fold`); only key, order and clock travel
+    to Python. Hot keys (more rows than ``kestrel.fold.maxRowsPerKey``) whose
+    clock never decreases along ``order`` are solved in parallel as a greedy
+    chain (:mod:`chain`). Kept rows are joined back to the full rows. The
+    streaming form keeps the same value per key in state
+    (``kestrel.streaming.jobs.dedup_daily_stream``)."""
     slim = df.select(*keys, order, clock)
-    key_fields = [df.schema[k] for k in keys]
-    out_schema = T.StructType(key_fields + [T.StructField(order, df.schema[order].dataType)])
+    hot = split_hot(slim, keys, order, clock)
+    if hot is None:
+        kept = _fold_silence(slim, keys, order, clock, silence)
+    else:
+        hot_rows, cold_rows = hot
+        chained = chain.greedy_chain(hot_rows, keys, clock, order, silence).select(*keys, order)
+        kept = _fold_silence(cold_rows, keys, order, clock, silence).unionByName(chained)
+    return df.join(kept, [*keys, order], "left_semi")
+
+
+def _fold_silence(slim: DataFrame, keys: list[str], order: str, clock: str,
+                  silence: int) -> DataFrame:
+    key_fields = [slim.schema[k] for k in keys]
+    out_schema = T.StructType(key_fields + [T.StructField(order, slim.schema[order].dataType)])
 
     def step(key, rows):
         last = None
@@ -57,5 +73,24 @@ def first_then_silence(df: DataFrame, keys: list[str], order: str, clock: str,
                 last = c
                 yield {**dict(zip(keys, key)), order: r[order]}
 
-    kept = keyed_fold(slim, keys, [order], step, out_schema)
-    return df.join(kept, [*keys, order], "left_semi")
+    return keyed_fold(slim, keys, [order], step, out_schema)
+
+
+MAX_ROWS_CONF = "kestrel.fold.maxRowsPerKey"
+DEFAULT_MAX_ROWS = 5_000_000
+
+
+def split_hot(rows: DataFrame, keys: list[str], order: str, clock: str
+              ) -> tuple[DataFrame, DataFrame] | None:
+    """Split ``rows`` into (hot keys whose clock never decreases along
+    ``order``, all other keys), or None when no key is hot. A hot key has
+    more than ``kestrel.fold.maxRowsPerKey`` rows, so there are at most
+    rows / that many of them: the key list is small and is broadcast."""
+    limit = int(rows.sparkSession.conf.get(MAX_ROWS_CONF, str(DEFAULT_MAX_ROWS)))
+    hot = chain.hot_groups(rows, keys, limit)
+    if hot.limit(1).count() == 0:
+        return None
+    hot_rows = rows.join(F.broadcast(hot), keys, "left_semi")
+    mono = chain.monotone_groups(hot_rows, keys, clock, order).where("monotone").select(*keys)
+    mono = F.broadcast(mono)
+    return (rows.join(mono, keys, "left_semi"), rows.join(mono, keys, "left_anti"))

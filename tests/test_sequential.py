@@ -117,8 +117,22 @@ def brute_dedup_daily(rows):
     return sorted(out)
 
 
+@pytest.fixture(params=["fold", "chain"])
+def hot_path(request, spark):
+    """Run each key through the per-key fold, or treat every key as hot so
+    the parallel greedy-chain path is used (with tiny scan ranges)."""
+    from kestrel.operators.dedup import MAX_ROWS_CONF
+    from kestrel.operators.scan import ROWS_PER_BUCKET_CONF
+    if request.param == "chain":
+        spark.conf.set(MAX_ROWS_CONF, "10")
+        spark.conf.set(ROWS_PER_BUCKET_CONF, "17")
+    yield request.param
+    spark.conf.unset(MAX_ROWS_CONF)
+    spark.conf.unset(ROWS_PER_BUCKET_CONF)
+
+
 @pytest.mark.parametrize("seed", [7, 8])
-def test_rise_alerts_and_daily_dedup(spark, feeds, seed):
+def test_rise_alerts_and_daily_dedup(spark, feeds, seed, hot_path):
     rows = water_rows(seed)
     base = feeds(water_levels=rows)
     got = sorted(tuple(r) for r in JOBS["water_rise_alerts"](spark, base).collect())
