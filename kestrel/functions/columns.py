@@ -126,3 +126,24 @@ def parse_reading(line: str | Column) -> Column:
     temp = F.when(ok, ptemp.cast("double"))
     return F.struct(pid.alias("id"), ts_raw.alias("ts_raw"), ts_ms.alias("ts_ms"),
                     temp.alias("temperature"), F.coalesce(ok, F.lit(False)).alias("valid"))
+
+
+def parse_lines(line: str | Column, schema: str, sep: str = ",") -> Column:
+    """Delimited text to a typed struct (``schema`` as a DDL string); fields
+    that do not parse become null."""
+    return F.from_csv(_c(line), schema, {"sep": sep, "mode": "PERMISSIVE"})
+
+
+def json_decode(col: str | Column, schema: str) -> Column:
+    """JSON text to a typed struct (``schema`` as a DDL string)."""
+    return F.from_json(_c(col), schema)
+
+
+def json_encode(*cols: str) -> Column:
+    """The named columns as one JSON object; nulls written as JSON null."""
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+
+
+def processing_time() -> Column:
+    """Wall-clock time of processing (fixed within a query or micro-batch)."""
+    return F.current_timestamp()

@@ -139,5 +139,16 @@ def window_values(df: DataFrame, keys: list[str], ts: str, size: int, order: str
                     F.transform("_l", lambda e: e["_v"]).alias(f"{value}s"))
 
 
+def window_apply(df: DataFrame, keys: list[str], ts: str, size: int, fn, schema,
+                 slide: int | None = None) -> DataFrame:
+    """Apply ``fn(pandas DataFrame) -> pandas DataFrame`` to all rows of each
+    (key, window). A window is bounded in time, so a group holds what one
+    key sends in one window; prefer built-in aggregates where they express
+    the computation."""
+    return assign_windows(df, ts, size, slide).groupBy(*keys, "window_start", "window_end") \
+        .applyInPandas(fn, schema)
+
+
 __all__ = ["assign_windows", "window_aggregate", "count_sum", "sessions", "count_blocks",
-           "count_slide", "triggered", "min_by_window", "window_values", "Window"]
+           "count_slide", "triggered", "min_by_window", "window_values", "window_apply",
+           "Window"]

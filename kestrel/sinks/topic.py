@@ -65,3 +65,16 @@ def read_topic(spark: SparkSession, topic_path: str) -> DataFrame:
 def stream_topic(spark: SparkSession, topic_path: str) -> DataFrame:
     """A file-backed topic as a stream of messages."""
     return spark.readStream.schema(MESSAGE).json(topic_path)
+
+
+def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
+               stream: bool = True) -> DataFrame:
+    """A Kafka topic as (key, value, partition, offset, timestamp) strings and
+    numbers; needs the Kafka connector on the classpath. ``starting`` is
+    earliest or latest (a streaming checkpoint then carries the position)."""
+    r = spark.readStream if stream else spark.read
+    df = (r.format("kafka").option("kafka.bootstrap.servers", servers)
+          .option("subscribe", topic).option("startingOffsets", starting).load())
+    return df.select(F.col("key").cast("string").alias("key"),
+                     F.col("value").cast("string").alias("value"),
+                     "partition", "offset", "timestamp")

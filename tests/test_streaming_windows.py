@@ -46,3 +46,36 @@ def test_hot_items_stream_equals_batch(spark, tmp_path):
         "window_start", "window_end", "item_id", "cnt", "rk").collect())
     exp = sorted(tuple(r) for r in JOBS["hot_items_top3"](spark, base).collect())
     assert got == exp
+
+
+def test_running_stream_equals_batch(spark, tmp_path):
+    from kestrel.sources.schemas import TEMPERATURES
+    from kestrel.streaming.running import running_stream
+    base = os.path.join(data_dir(), "sf0.001")
+    t = read_feed(spark, base, "temperatures")
+    src = tmp_path / "src"
+    t.where("seq % 2 = 0").write.parquet(str(src / "part0"))
+    t.where("seq % 2 = 1").write.parquet(str(src / "part1"))
+    stream = spark.readStream.schema(TEMPERATURES).option("maxFilesPerTrigger", 1).parquet(
+        str(src / "*"))
+    q = (running_stream(stream, "id", "seq", "temperature").writeStream.format("memory")
+         .queryName("running_out").option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {r.seq: r for r in spark.table("running_out").collect()}
+    # Two micro-batches: per sensor, the even-seq rows (in order) come first.
+    rows = sorted(t.collect(), key=lambda r: (r.seq % 2, r.seq))
+    state = {}
+    assert len(got) == len(rows)
+    for r in rows:
+        c, n, tot, mx = state.get(r.id, (0, 0, 0.0, None))
+        c += 1
+        if r.temperature is not None:
+            n, tot = n + 1, tot + r.temperature
+            mx = r.temperature if mx is None else max(mx, r.temperature)
+        state[r.id] = (c, n, tot, mx)
+        g = got[r.seq]
+        assert (g.cnt, g.n_values, g.max_value) == (c, n, mx)
+        assert (g.avg_value is None) == (n == 0)
+        if n:
+            assert abs(g.avg_value - tot / n) < 1e-9
