@@ -45,3 +45,43 @@ def test_interval_join_stream_equals_batch(spark, tmp_path):
     q.awaitTermination()
     got = sorted(tuple(r) for r in spark.table("ij_out").collect())
     assert got == [(1, "card"), (3, "bank")]
+
+
+def test_asof_label_merge_path_equals_broadcast_path(spark, monkeypatch):
+    from kestrel.operators import joins
+    rows = spark.createDataFrame([(1, 5), (2, 10), (3, 11), (4, 30), (5, 2)], "seq long, ts long")
+    ctl = spark.createDataFrame([(10, "1"), (20, "1 "), (25, "off")], "ts long, flag string")
+    small = sorted(tuple(r) for r in joins.asof_label(rows, ctl, "ts", "ts", "flag", "f")
+                   .select("seq", "f").collect())
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    merged = sorted(tuple(r) for r in joins.asof_label(rows, ctl, "ts", "ts", "flag", "f")
+                    .select("seq", "f").collect())
+    assert small == merged == [(1, None), (2, "1"), (3, "1"), (4, "off"), (5, None)]
+
+
+def test_csv_scan_fails_or_keeps_malformed_lines(spark, tmp_path):
+    import pytest as _pytest
+    from pyspark.sql import types as T
+
+    from kestrel.sources import scan_csv
+    p = tmp_path / "in.csv"
+    # Made-up readings with one malformed number.
+    p.write_text("s1,1,2.5\ns2,x,3.0\n")
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("ts", T.LongType()),
+                           T.StructField("v", T.DoubleType())])
+    kept = scan_csv(spark, str(p), schema, on_error="keep").collect()
+    assert sorted((r.id, r.ts, r._corrupt is not None) for r in kept) == [
+        ("s1", 1, False), ("s2", None, True)]
+    with _pytest.raises(Exception):
+        scan_csv(spark, str(p), schema, on_error="fail").collect()
+
+
+def test_outputs_written_one_folder_per_tag(spark, tmp_path):
+    from kestrel.operators.transforms import split_outputs
+    from kestrel.sinks.files import write_outputs
+    df = spark.createDataFrame([(1, 31.0), (2, 5.0)], "seq long, t double")
+    tagged = split_outputs(df, {"high": F.col("t") > 30})
+    write_outputs(tagged, str(tmp_path / "out"))
+    high = spark.read.parquet(str(tmp_path / "out" / "tag=high")).collect()
+    main = spark.read.parquet(str(tmp_path / "out" / "tag=main")).collect()
+    assert [r.seq for r in high] == [1] and [r.seq for r in main] == [2]
