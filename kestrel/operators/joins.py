@@ -16,10 +16,20 @@ BROADCAST_ROWS = 1_000
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``on``. Inner and left joins of a skewed key are split by
-    AQE's skew-join handling; the final state of a streaming outer join (every
-    padded row withdrawn once a match arrives) equals the batch outer join."""
-    return left.join(right, on, how)
+    """Equi-join on ``on``. The final state of a streaming outer join (every
+    padded row withdrawn once a match arrives) equals the batch outer join.
+
+    Inner and left joins of a skewed key are split by AQE's skew-join
+    handling. A full join is built as the inner pairs plus each side's
+    unmatched rows (two anti joins), since those joins can be split on a hot
+    key while a full outer join cannot."""
+    if how != "full":
+        return left.join(right, on, how)
+    pairs = left.join(right, on, "inner")
+    only_left = left.join(right.select(*on), on, "left_anti")
+    only_right = right.join(left.select(*on), on, "left_anti")
+    return (pairs.unionByName(only_left, allowMissingColumns=True)
+            .unionByName(only_right, allowMissingColumns=True))
 
 
 def interval_join(left: DataFrame, right: DataFrame, on: list[str], left_ts: str,
@@ -73,22 +83,22 @@ def reconcile(pays: DataFrame, receipts: DataFrame) -> DataFrame:
     run) and alternates along single-row runs: avail(k) = (k - r(k)) is even,
     r(k) being the last restart at or before k."""
     u = tagged_union(pays, receipts)
-    w = Window.partitionBy("tx_id").orderBy("seq", "side")
-    u = u.withColumn("_start", F.coalesce(F.lag("side").over(w) != F.col("side"), F.lit(True)))
-    u = u.withColumn("_run", F.sum(F.col("_start").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Run boundaries and run numbers: previous row's side, then a running
+    # count of run starts. Both come from range-split scans (:mod:`scan`), so
+    # a busy transaction id does not end up in a single task.
+    u = scan.neighbours(u, ["tx_id"], ["seq", "side"], ["side"], lags=1, prefix="_u_")
+    u = u.withColumn("_start", F.coalesce(F.col("_u_prev1_side") != F.col("side"), F.lit(True)))
+    u = scan.running(u, ["tx_id"], ["seq", "side"],
+                     {"_run": ("count", F.when(F.col("_start"), F.lit(1)))})
     row = F.struct("seq", "side", "ts", "order_id", "pay_channel")
     runs = u.groupBy("tx_id", "_run").agg(
         F.count(F.lit(1)).alias("_len"), F.min(row).alias("_first"), F.max(row).alias("_last"))
-    wr = Window.partitionBy("tx_id").orderBy("_run")
     restart = F.when((F.col("_len") >= 2) | (F.col("_run") == 1), F.col("_run"))
-    runs = runs.withColumn("_r", F.max(restart).over(
-        wr.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = scan.running(runs, ["tx_id"], ["_run"], {"_r": ("max", restart)})
     runs = runs.withColumn("_avail", F.pmod(F.col("_run") - F.col("_r"), F.lit(2)) == 0)
-    runs = (runs.withColumn("_prev_avail", F.lag("_avail").over(wr))
-            .withColumn("_prev_last", F.lag("_last").over(wr)))
-    m = runs.where(F.coalesce(F.col("_prev_avail"), F.lit(False)))
-    a, b = F.col("_first"), F.col("_prev_last")
+    runs = scan.neighbours(runs, ["tx_id"], ["_run"], ["_avail", "_last"], lags=1, prefix="_q_")
+    m = runs.where(F.coalesce(F.col("_q_prev1__avail"), F.lit(False)))
+    a, b = F.col("_first"), F.col("_q_prev1__last")
     p = F.when(a["side"] == 0, a).otherwise(b)
     r = F.when(a["side"] == 0, b).otherwise(a)
     return m.select("tx_id", p["order_id"].alias("order_id"), p["ts"].alias("pay_ts"),

@@ -4,7 +4,7 @@ order timeouts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import joins
@@ -88,17 +88,19 @@ PAY_WITHIN = 900
 
 def order_pay_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """Per order: 'paid' within 15 minutes of creation, 'timeout', or
-    'pay_without_create'. One shuffle by order_id serves both the window
-    (creation time) and the aggregate."""
+    'pay_without_create'. Creation times are a partial aggregate per order;
+    payments are joined to them (a skewed order is split by the skew join)
+    and reduced to the earliest qualifying payment with another partial
+    aggregate, so no order's rows are gathered in one task."""
     oe = read_feed(spark, base, "order_events").select("order_id", "event_type", "tx_id", "ts")
-    w = Window.partitionBy("order_id")
-    x = oe.withColumn("_created", F.min(F.when(F.col("event_type") == "create", F.col("ts")))
-                      .over(w))
-    pay_ok = (F.col("event_type") == "pay") & (F.col("_created").isNull()
-                                               | (F.col("ts") >= F.col("_created")))
-    g = x.groupBy("order_id").agg(
-        F.first("_created").alias("create_ts"),
-        F.min(F.when(pay_ok, F.struct(F.col("ts"), F.col("tx_id")))).alias("_p"))
+    creates = (oe.where(F.col("event_type") == "create").groupBy("order_id")
+               .agg(F.min("ts").alias("create_ts")))
+    pays = oe.where(F.col("event_type") == "pay").select("order_id", "ts", "tx_id")
+    ok = (pays.join(creates, "order_id", "left")
+          .where(F.col("create_ts").isNull() | (F.col("ts") >= F.col("create_ts")))
+          .groupBy("order_id").agg(F.min(F.struct("ts", "tx_id")).alias("_p")))
+    # Orders with a create, orders with a qualifying pay, or both.
+    g = creates.join(ok, "order_id", "full")
     status = (F.when(F.col("create_ts").isNull(), F.lit("pay_without_create"))
               .when(F.col("_p").isNotNull() & (F.col("_p.ts") - F.col("create_ts") <= PAY_WITHIN),
                     F.lit("paid"))

@@ -59,6 +59,16 @@ def brute_reconcile(pays, recs, delay=None, expire=None):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_reconcile_matches_state_machine(spark, feeds, seed):
+    _check_reconcile(spark, feeds, seed)
+
+
+@pytest.mark.usefixtures("small_buckets")
+@pytest.mark.parametrize("seed", [6])
+def test_reconcile_matches_state_machine_small_ranges(spark, feeds, seed):
+    _check_reconcile(spark, feeds, seed)
+
+
+def _check_reconcile(spark, feeds, seed):
     pays, recs = orders_and_receipts(seed)
     base = feeds(order_events=pays, receipts=recs)
     got = sorted(tuple(r) for r in JOBS["order_receipt_reconcile"](spark, base).collect())
