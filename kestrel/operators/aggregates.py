@@ -20,8 +20,10 @@ def retract_stream(df: DataFrame, keys: list[str], order: str, op: str, value: C
     withdraw the key's previous result (op '-') and add the new one (op '+').
     The first row of a key only adds. Applying the changes in order leaves
     each key's final aggregate. ``op`` is count, sum, max or min."""
-    x = scan.running(df, keys, [order], {"_new": (op, value), "_k": ("count", F.lit(1))})
-    x = scan.neighbours(x, keys, [order], ["_new"], lags=1, prefix="_r_")
+    b = scan.plan_buckets(df, order)
+    x = scan.running(df, keys, [order], {"_new": (op, value), "_k": ("count", F.lit(1))},
+                     buckets=b)
+    x = scan.neighbours(x, keys, [order], ["_new"], lags=1, prefix="_r_", buckets=b)
     prev = F.col("_r_prev1__new")
     ch = F.explode(F.array(
         F.when(F.col("_k") > 1, F.struct(F.lit("-").alias("op"), prev.alias(name))),

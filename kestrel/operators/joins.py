@@ -85,18 +85,23 @@ def reconcile(pays: DataFrame, receipts: DataFrame) -> DataFrame:
     u = tagged_union(pays, receipts)
     # Run boundaries and run numbers: previous row's side, then a running
     # count of run starts. Both come from range-split scans (:mod:`scan`), so
-    # a busy transaction id does not end up in a single task.
-    u = scan.neighbours(u, ["tx_id"], ["seq", "side"], ["side"], lags=1, prefix="_u_")
+    # a busy transaction id does not end up in a single task. One range plan
+    # serves both; a small input is one range for every scan below.
+    b = scan.plan_buckets(u, "seq")
+    runs_b = scan.ONE_RANGE if b.count == 1 else None
+    u = scan.neighbours(u, ["tx_id"], ["seq", "side"], ["side"], lags=1, prefix="_u_",
+                        buckets=b)
     u = u.withColumn("_start", F.coalesce(F.col("_u_prev1_side") != F.col("side"), F.lit(True)))
     u = scan.running(u, ["tx_id"], ["seq", "side"],
-                     {"_run": ("count", F.when(F.col("_start"), F.lit(1)))})
+                     {"_run": ("count", F.when(F.col("_start"), F.lit(1)))}, buckets=b)
     row = F.struct("seq", "side", "ts", "order_id", "pay_channel")
     runs = u.groupBy("tx_id", "_run").agg(
         F.count(F.lit(1)).alias("_len"), F.min(row).alias("_first"), F.max(row).alias("_last"))
     restart = F.when((F.col("_len") >= 2) | (F.col("_run") == 1), F.col("_run"))
-    runs = scan.running(runs, ["tx_id"], ["_run"], {"_r": ("max", restart)})
+    runs = scan.running(runs, ["tx_id"], ["_run"], {"_r": ("max", restart)}, buckets=runs_b)
     runs = runs.withColumn("_avail", F.pmod(F.col("_run") - F.col("_r"), F.lit(2)) == 0)
-    runs = scan.neighbours(runs, ["tx_id"], ["_run"], ["_avail", "_last"], lags=1, prefix="_q_")
+    runs = scan.neighbours(runs, ["tx_id"], ["_run"], ["_avail", "_last"], lags=1, prefix="_q_",
+                           buckets=runs_b)
     m = runs.where(F.coalesce(F.col("_q_prev1__avail"), F.lit(False)))
     a, b = F.col("_first"), F.col("_q_prev1__last")
     p = F.when(a["side"] == 0, a).otherwise(b)

@@ -43,6 +43,9 @@ class Buckets:
         return F.floor((c - F.lit(self.lo)) / F.lit(self.width)).cast("long")
 
 
+ONE_RANGE = Buckets(0, 1 << 62, 1)
+
+
 def plan_buckets(df: DataFrame, col: str) -> Buckets:
     """Equal-width ranges of ``col`` sized from the table's row count.
 
@@ -108,7 +111,7 @@ def _combine(op: str, carry: Column, inb: Column) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: list[str],
             aggs: dict[str, tuple[str, Column]], exclusive: bool = False,
-            peers: bool = False) -> DataFrame:
+            peers: bool = False, buckets: Buckets | None = None) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     ``aggs`` maps an output name to ``(op, expr)`` with op one of sum, count,
@@ -117,8 +120,11 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     frames cover rows strictly before it (by the first order column when it is
     the only one, so equal values are all excluded). With ``peers`` (single
     order column) an inclusive frame also covers rows with an equal value.
+    ``buckets`` reuses a range plan (see :func:`plan_buckets`) made for the
+    same order column, or :data:`ONE_RANGE` when the input is known to be
+    small; by default one is planned here.
     """
-    b = plan_buckets(df, order[0])
+    b = buckets or plan_buckets(df, order[0])
     x = df.withColumn(BUCKET, b.column(order[0])).withColumn(JOIN_KEY, range_key(keys))
     w = Window.partitionBy(JOIN_KEY).orderBy(*order)
     if exclusive and len(order) == 1:
@@ -148,12 +154,13 @@ def running(df: DataFrame, keys: list[str], order: list[str],
 
 
 def neighbours(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
-               lags: int = 0, leads: int = 0, prefix: str = "") -> DataFrame:
+               lags: int = 0, leads: int = 0, prefix: str = "",
+               buckets: Buckets | None = None) -> DataFrame:
     """Add the values of ``cols`` from the rows 1..lags before and 1..leads
     after each row of its key, in ``order``, as ``{prefix}prev{k}_{col}`` and
     ``{prefix}next{k}_{col}``. Rows near a bucket edge take them from the
-    neighbouring buckets' edge rows."""
-    b = plan_buckets(df, order[0])
+    neighbouring buckets' edge rows. ``buckets`` as in :func:`running`."""
+    b = buckets or plan_buckets(df, order[0])
     x = df.withColumn(BUCKET, b.column(order[0])).withColumn(JOIN_KEY, range_key(keys))
     w = Window.partitionBy(JOIN_KEY).orderBy(*order)
     v = F.struct(*[F.col(c) for c in cols])
@@ -212,6 +219,7 @@ def prefix_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFr
     return running(df, [], [order], {out: ("max", F.col(value))}, exclusive=True)
 
 
-def row_index(df: DataFrame, keys: list[str], order: list[str], out: str = "k") -> DataFrame:
+def row_index(df: DataFrame, keys: list[str], order: list[str], out: str = "k",
+              buckets: Buckets | None = None) -> DataFrame:
     """1-based position of each row within its key, in ``order``."""
-    return running(df, keys, order, {out: ("count", F.lit(1))})
+    return running(df, keys, order, {out: ("count", F.lit(1))}, buckets=buckets)

@@ -59,10 +59,12 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap: int, aggs: list[Colum
     The previous row comes from :func:`scan.neighbours` and the session start
     from a running maximum, so a busy key is still split over many tasks."""
     order = [ts] + ([tiebreak] if tiebreak else [])
-    x = scan.neighbours(df, keys, order, [ts], lags=1, prefix="_g_")
+    b = scan.plan_buckets(df, ts)
+    x = scan.neighbours(df, keys, order, [ts], lags=1, prefix="_g_", buckets=b)
     prev = F.col(f"_g_prev1_{ts}")
     x = x.withColumn("_new", prev.isNull() | (F.col(ts) - prev > F.lit(gap)))
-    x = scan.running(x, keys, order, {"_sess": ("max", F.when(F.col("_new"), F.col(ts)))})
+    x = scan.running(x, keys, order, {"_sess": ("max", F.when(F.col("_new"), F.col(ts)))},
+                     buckets=b)
     out = x.groupBy(*keys, "_sess").agg(F.max(ts).alias("_last"), *aggs)
     return out.select(*keys, F.col("_sess").alias("window_start"),
                       (F.col("_last") + F.lit(gap)).alias("window_end"),
