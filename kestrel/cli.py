@@ -26,7 +26,8 @@ def main(argv: list[str] | None = None) -> int:
         if name == "run":
             r.add_argument("--out", required=True, help="result table folder")
             r.add_argument("--format", default="parquet")
-            r.add_argument("--mode", default="overwrite")
+            r.add_argument("--mode", default="errorifexists",
+                           help="save mode; 'overwrite' replaces an existing result")
     a = p.parse_args(argv)
 
     from .plans import JOBS

@@ -95,5 +95,5 @@ def stage(df, name: str):
     it back: later branches reuse it instead of recomputing its lineage, and
     a lost executor does not force recomputation from the sources."""
     path = work_path(df.sparkSession, "stage", name, fresh=True)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -35,6 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)
 
 
-def write_outputs(tagged: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write each output tag to its own folder (``tag=<name>``)."""
+def write_outputs(tagged: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write each output tag to its own folder (``tag=<name>``); by default
+    the target folder must not exist yet."""
     tagged.write.mode(mode).partitionBy("tag").parquet(path)

@@ -37,26 +37,30 @@ def word_counts_stream(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 class SnapshotSink:
-    """Idempotent per-batch sink for complete-mode results: batch ``b``
-    writes its full snapshot to ``<path>/batch=<b>`` (overwriting a replay
-    of the same batch) and then a commit marker. Readers take the highest
-    committed batch."""
+    """Idempotent per-batch sink for complete-mode results. Each attempt of
+    batch ``b`` writes its full snapshot to a new folder
+    ``<path>/batch=<b>/<attempt>`` and then a commit marker naming it; a
+    replayed batch writes another attempt with the same content. Readers take
+    a committed attempt of the highest batch. Nothing is ever deleted."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
+        import uuid
         spark = df.sparkSession
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(
-            f"{self.path}/_commits/{batch_id}")
+        attempt = uuid.uuid4().hex
+        df.write.parquet(f"{self.path}/batch={batch_id}/{attempt}")
+        spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string").write.json(
+            f"{self.path}/_commits/{batch_id}-{attempt}")
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        commits = spark.read.schema("batch long").json(f"{self.path}/_commits/*")
-        last = commits.agg(F.max("batch")).first()[0]
-        if last is None:
+        commits = spark.read.schema("batch long, attempt string").json(f"{self.path}/_commits/*")
+        last = commits.orderBy(F.col("batch").desc(), F.col("attempt")).limit(1).collect()
+        if not last:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{self.path}/batch={last}")
+        b, a = last[0]["batch"], last[0]["attempt"]
+        return spark.read.schema(schema).parquet(f"{self.path}/batch={b}/{a}")
 
 
 WORD_COUNT = T.StructType([T.StructField("word", T.StringType()),
@@ -139,8 +143,18 @@ def hot_items_stream(behavior: DataFrame, out_path: str, checkpoint: str, delay_
                                      [F.count(F.lit(1)).alias("cnt")])
 
     def sink(ranked, batch_id):
-        ranked.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        # Each batch attempt gets its own folder; a replay adds an identical copy
+        # that readers skip by keeping one attempt per batch (see read_ranked_batches).
+        import uuid
+        ranked.write.parquet(f"{out_path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return run(counts.writeStream.outputMode("append")
                .foreachBatch(rank_closed_windows(counts, "item_id", n, sink))
                .option("checkpointLocation", checkpoint))
+
+
+def read_ranked_batches(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rankings written by :func:`hot_items_stream`, one attempt per batch."""
+    df = spark.read.parquet(out_path)
+    first = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return df.join(first, ["batch", "attempt"], "left_semi").drop("batch", "attempt")

@@ -8,7 +8,7 @@ from kestrel.plans import JOBS
 from kestrel.sources import read_feed
 from kestrel.sources.schemas import USER_BEHAVIOR, WATER_LEVELS
 from kestrel.streaming import windows as sw
-from kestrel.streaming.jobs import hot_items_stream
+from kestrel.streaming.jobs import hot_items_stream, read_ranked_batches
 
 FAR = 10 ** 12
 
@@ -42,7 +42,7 @@ def test_hot_items_stream_equals_batch(spark, tmp_path):
     stream = _two_file_stream(spark, tmp_path, ub, (0, -1, 0, "pv", FAR, -1), USER_BEHAVIOR)
     out = str(tmp_path / "out")
     hot_items_stream(stream, out, str(tmp_path / "ck"), delay_s=10 ** 7)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).drop("batch").select(
+    got = sorted(tuple(r) for r in read_ranked_batches(spark, out).select(
         "window_start", "window_end", "item_id", "cnt", "rk").collect())
     exp = sorted(tuple(r) for r in JOBS["hot_items_top3"](spark, base).collect())
     assert got == exp
