@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from ..operators import lateness, scan, topn
+from ..operators.fold import keyed_fold
 from ..operators.windows import assign_windows
 from ..sources import read_feed
 
@@ -43,42 +45,49 @@ def hot_items_top3_revisions(spark: SparkSession, base: str) -> DataFrame:
     allowed lateness: ranking on time (revision 0), then re-ranked after each
     accepted-late page view (revision 1, 2, ...).
 
-    Only items touched by late rows can change rank, so each revision ranks
-    those items plus the on-time leaders (top 3 + number of late items);
-    an item outside that set cannot reach the top 3."""
+    A late view raises one item's count by one, and counts never fall, so
+    the top 3 after a revision is the top 3 of the previous top 3 plus that
+    item with its new count. Each late row's new count is the on-time count
+    plus a running count of the item's late rows; a small fold per window
+    then carries three items from revision to revision."""
     cls = lateness.classify(_marked_page_views(spark, base), "ts", 30, 10, 2, 2)
     wk = ["window_start", "window_end"]
     base_counts, late = lateness.split_on_time_and_late(
         cls, [*wk, "item_id"], "seq", [F.count(F.lit(1)).alias("cnt")], "hot_item_revisions")
-    rev0 = topn.top_n(base_counts, ["window_start"], [F.col("cnt").desc(), F.col("item_id")], 3)
-    rev0 = rev0.select(*wk, F.lit(0).alias("revision"), F.col("rk").cast("int").alias("rk"),
+    top0 = topn.top_n(base_counts, ["window_start"], [F.col("cnt").desc(), F.col("item_id")], 3)
+    rev0 = top0.select(*wk, F.lit(0).alias("revision"), F.col("rk").cast("int").alias("rk"),
                        "item_id", "cnt")
 
-    late = late.withColumn("revision", F.row_number().over(
-        Window.partitionBy(*wk).orderBy("_late"))).select(*wk, "item_id", "revision")
-    n_late_items = late.groupBy(*wk).agg(F.countDistinct("item_id").alias("_li"))
-    # Candidates: items with late rows, plus the on-time leaders.
-    leaders = (base_counts.join(n_late_items, wk)
-               .withColumn("_r", F.row_number().over(
-                   Window.partitionBy(*wk).orderBy(F.col("cnt").desc(), F.col("item_id"))))
-               .where(F.col("_r") <= F.col("_li") + 3).select(*wk, "item_id"))
-    cand = late.select(*wk, "item_id").unionByName(leaders).distinct()
-    revs = late.select(*wk, "revision").distinct()
-    # Per window: (#late rows) x (#candidates), both small by construction.
-    grid = revs.join(cand, wk)
-    late_upto = (grid.join(late.select(*wk, F.col("item_id").alias("_it"),
-                                       F.col("revision").alias("_rv")), wk)
-                 .where((F.col("_it") == F.col("item_id")) & (F.col("_rv") <= F.col("revision")))
-                 .groupBy(*wk, "revision", "item_id").agg(F.count(F.lit(1)).alias("_lc")))
-    counted = (grid.join(late_upto, [*wk, "revision", "item_id"], "left")
-               .join(base_counts.withColumnRenamed("cnt", "_bc"), [*wk, "item_id"], "left")
-               .withColumn("cnt", (F.coalesce(F.col("_bc"), F.lit(0))
-                                   + F.coalesce(F.col("_lc"), F.lit(0))).cast("long"))
-               .where(F.col("cnt") > 0))
-    later = topn.top_n(counted, ["window_start", "revision"],
-                       [F.col("cnt").desc(), F.col("item_id")], 3)
-    later = later.select(*wk, F.col("revision").cast("int"), F.col("rk").cast("int"),
-                         "item_id", "cnt")
+    late = late.select(*wk, "item_id", "seq", F.col("_late.u").alias("_u"))
+    b = scan.plan_buckets(late, "seq")
+    late = scan.row_index(late, wk, ["seq", "_u"], "revision", buckets=b)
+    late = scan.row_index(late, [*wk, "item_id"], ["seq", "_u"], "_nth", buckets=b)
+    late = (late.join(base_counts.withColumnRenamed("cnt", "_base"), [*wk, "item_id"], "left")
+            .select(*wk, F.col("revision").cast("long"), "item_id",
+                    (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_nth")).alias("cnt")))
+    # Revision-0 leaders seed each window's fold (only windows with late rows).
+    seeds = (top0.join(late.select(*wk).distinct(), wk, "left_semi")
+             .select(*wk, F.lit(0).cast("long").alias("revision"), "item_id", "cnt"))
+    events = seeds.unionByName(late)
+    schema = T.StructType([T.StructField("window_start", T.LongType()),
+                           T.StructField("window_end", T.LongType()),
+                           T.StructField("revision", T.IntegerType()),
+                           T.StructField("rk", T.IntegerType()),
+                           T.StructField("item_id", T.LongType()),
+                           T.StructField("cnt", T.LongType())])
+
+    def step(key, rows):
+        top = []
+        for r in rows:
+            item, cnt = r["item_id"], r["cnt"]
+            top = [e for e in top if e[1] != item] + [(-cnt, item)]
+            top = sorted(top)[:3]
+            if r["revision"] > 0:
+                for rk, (neg, it) in enumerate(top, start=1):
+                    yield {"window_start": key[0], "window_end": key[1],
+                           "revision": r["revision"], "rk": rk, "item_id": it, "cnt": -neg}
+
+    later = keyed_fold(events, wk, ["revision"], step, schema)
     return rev0.unionByName(later)
 
 
