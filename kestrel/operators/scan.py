@@ -34,35 +34,63 @@ BUCKET = "_bkt"
 
 @dataclass(frozen=True)
 class Buckets:
+    """Ranges of an order column: equal width from ``lo``, or bounded by
+    ``splits`` (ascending) taken from approximate quantiles."""
     lo: int
     width: int
     count: int
+    splits: tuple | None = None
 
     def column(self, col: str | Column) -> Column:
+        """Range number as an expression (equal-width ranges only)."""
         c = F.col(col) if isinstance(col, str) else col
         return F.floor((c - F.lit(self.lo)) / F.lit(self.width)).cast("long")
 
+    def assign(self, df: DataFrame, col: str, out: str = BUCKET) -> DataFrame:
+        """Add the range number of ``col`` as column ``out``. Quantile
+        ranges are looked up by binary search in the JVM (Bucketizer)."""
+        if self.splits is None:
+            return df.withColumn(out, self.column(col))
+        from pyspark.ml.feature import Bucketizer
+        tmp = "_bq_in"
+        edges = [float("-inf"), *self.splits, float("inf")]
+        bz = Bucketizer(splits=edges, inputCol=tmp, outputCol=out, handleInvalid="keep")
+        x = bz.transform(df.withColumn(tmp, F.col(col).cast("double")))
+        return x.withColumn(out, F.col(out).cast("long")).drop(tmp)
+
 
 ONE_RANGE = Buckets(0, 1 << 62, 1)
+RANGES_CONF = "kestrel.scan.ranges"
 
 
-def plan_buckets(df: DataFrame, col: str) -> Buckets:
-    """Equal-width ranges of ``col`` sized from the table's row count.
+def plan_buckets(df: DataFrame, col: str, mode: str | None = None) -> Buckets:
+    """Ranges of ``col`` holding about ``kestrel.scan.rowsPerBucket`` rows
+    each (and at least one range per core for inputs of some size).
 
-    Runs one small aggregate (three numbers come back to the driver)."""
+    One small aggregate gives the row count and value range (three numbers
+    come back to the driver). When more than one range is needed they are
+    cut at approximate quantiles of ``col`` (``mode`` "quantile", the
+    default), so a burst of values in a narrow range does not make one range
+    hold a large share of the rows; "width" cuts equal-width ranges. At most
+    MAX_BUCKETS - 1 cut points come back to the driver."""
     spark = df.sparkSession
     target = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+    mode = mode or spark.conf.get(RANGES_CONF, "quantile")
     st = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
                 F.count(F.lit(1)).alias("n")).first()
     if not st or st["n"] == 0 or st["lo"] is None:
         return Buckets(0, 1, 1)
     lo, hi, n = int(st["lo"]), int(st["hi"]), int(st["n"])
-    # Enough ranges to bound each by ``target`` rows, and at least one per
-    # core while a range keeps MIN_ROWS_PER_BUCKET rows, so small inputs are
-    # still scanned in parallel.
     cores = spark.sparkContext.defaultParallelism
     nb = max(-(-n // max(1, target)), min(cores, n // MIN_ROWS_PER_BUCKET))
     nb = min(MAX_BUCKETS, max(1, nb))
+    if nb > 1 and mode == "quantile":
+        probs = [i / nb for i in range(1, nb)]
+        cuts = df.approxQuantile(col, probs, 1.0 / (4 * nb))
+        splits = tuple(sorted({float(c) for c in cuts if c is not None}))
+        splits = tuple(c for c in splits if float(lo) < c <= float(hi))
+        if splits:
+            return Buckets(lo, 1, len(splits) + 1, splits)
     width = max(1, -(-(hi - lo + 1) // nb))
     count = (hi - lo) // width + 1
     return Buckets(lo, width, count)
@@ -125,7 +153,7 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     small; by default one is planned here.
     """
     b = buckets or plan_buckets(df, order[0])
-    x = df.withColumn(BUCKET, b.column(order[0])).withColumn(JOIN_KEY, range_key(keys))
+    x = b.assign(df, order[0]).withColumn(JOIN_KEY, range_key(keys))
     w = Window.partitionBy(JOIN_KEY).orderBy(*order)
     if exclusive and len(order) == 1:
         wf = w.rangeBetween(Window.unboundedPreceding, -1)
@@ -140,7 +168,7 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     if b.count == 1:
         return x.drop(BUCKET, JOIN_KEY)
 
-    summary = df.withColumn(BUCKET, b.column(order[0])).groupBy(*keys, BUCKET).agg(
+    summary = b.assign(df, order[0]).groupBy(*keys, BUCKET).agg(
         *[_agg(op, e).alias(name) for name, (op, e) in aggs.items()])
     ws = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
@@ -161,7 +189,7 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], cols: list[str]
     ``{prefix}next{k}_{col}``. Rows near a bucket edge take them from the
     neighbouring buckets' edge rows. ``buckets`` as in :func:`running`."""
     b = buckets or plan_buckets(df, order[0])
-    x = df.withColumn(BUCKET, b.column(order[0])).withColumn(JOIN_KEY, range_key(keys))
+    x = b.assign(df, order[0]).withColumn(JOIN_KEY, range_key(keys))
     w = Window.partitionBy(JOIN_KEY).orderBy(*order)
     v = F.struct(*[F.col(c) for c in cols])
     x = x.withColumn("_v", v)

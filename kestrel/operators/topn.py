@@ -45,7 +45,7 @@ def running_top_n(df: DataFrame, keys: list[str], order: str, value: str, n: int
     summary, so a busy key is split across tasks.
     """
     b = scan.plan_buckets(df, order)
-    x = df.withColumn(scan.BUCKET, b.column(order))
+    x = b.assign(df, order)
     top_order = f"top_{order}"
     entry = T.StructType([T.StructField("v", T.DoubleType()), T.StructField("o", T.LongType())]
                          + [T.StructField(c, df.schema[c].dataType) for c in cols])

@@ -184,7 +184,7 @@ def water_over_range_bounded(spark: SparkSession, base: str, span: int = 5000) -
     range window runs per (sensor, range), and only each range's own rows are
     kept. Exact, and a busy sensor is split across ranges."""
     w = _water(spark, base)
-    b = scan.plan_buckets(w, "ts")
+    b = scan.plan_buckets(w, "ts", mode="width")
     width = max(b.width, span)
     bk = F.floor((F.col("ts") - F.lit(b.lo)) / F.lit(width)).cast("long")
     own = w.withColumn("_b", bk).withColumn("_own", F.lit(True))
