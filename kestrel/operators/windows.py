@@ -10,7 +10,7 @@ expansion happens before the partial aggregate, so only one shuffle by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import covers, dsum, tumble_start, window_starts
@@ -152,5 +152,4 @@ def window_apply(df: DataFrame, keys: list[str], ts: str, size: int, fn, schema,
 
 
 __all__ = ["assign_windows", "window_aggregate", "count_sum", "sessions", "count_blocks",
-           "count_slide", "triggered", "min_by_window", "window_values", "window_apply",
-           "Window"]
+           "count_slide", "triggered", "min_by_window", "window_values", "window_apply"]

@@ -4,7 +4,6 @@ envelope of pos, op, ts_ms, source {db, tbl}, before and after images)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..sources import read_feed
 from ..sources.changelog import decode_changes, materialize

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .schemas import CHANGE_LOG
 
@@ -48,4 +47,4 @@ def materialize(changes: DataFrame, pk: list[str], order: str, cols: list[str])
 
 
 ENVELOPE = CHANGE_LOG
-__all__ = ["decode_changes", "decode_json_changes", "materialize", "ENVELOPE", "T"]
+__all__ = ["decode_changes", "decode_json_changes", "materialize", "ENVELOPE"]
