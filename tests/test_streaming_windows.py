@@ -79,3 +79,18 @@ def test_running_stream_equals_batch(spark, tmp_path):
         assert (g.avg_value is None) == (n == 0)
         if n:
             assert abs(g.avg_value - tot / n) < 1e-9
+
+
+def test_session_window_stream_equals_batch(spark, tmp_path):
+    base = os.path.join(data_dir(), "sf0.001")
+    w = read_feed(spark, base, "water_levels")
+    stream = _two_file_stream(spark, tmp_path, w, ("closing", FAR * 1000, None, -1, -1),
+                              WATER_LEVELS)
+    agg = sw.session_aggregate_stream(stream, ["id"], "ts", "ms", 5000, 10 ** 9,
+                                      sw.count_and_sum("vc"))
+    q = (agg.writeStream.format("memory").queryName("session_out").outputMode("append")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.table("session_out").collect())
+    exp = sorted(tuple(r) for r in JOBS["water_session_sum"](spark, base).collect())
+    assert got == exp
