@@ -76,3 +76,15 @@ def rank_closed_windows(counts: DataFrame, item: str, n: int, sink) -> callable:
         sink(ranked, batch_id)
 
     return run
+
+
+def allowed_lateness_stream(stream: DataFrame, keys: list[str], ts: str, unit: str, size: int,
+                            slide: int | None, delay: int, lateness: int,
+                            aggs: list[Column]) -> DataFrame:
+    """Windows that accept late rows for ``lateness`` after the watermark
+    (``delay``) passes their end: the watermark is declared as delay +
+    lateness and the query runs in update mode, so every micro-batch emits
+    the corrected result of each window it changed, and rows later than that
+    are dropped. Use with ``outputMode("update")`` and a keyed sink (the last
+    emitted value per window is final)."""
+    return window_aggregate_stream(stream, keys, ts, unit, size, slide, delay + lateness, aggs)

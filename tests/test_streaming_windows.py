@@ -94,3 +94,23 @@ def test_session_window_stream_equals_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.table("session_out").collect())
     exp = sorted(tuple(r) for r in JOBS["water_session_sum"](spark, base).collect())
     assert got == exp
+
+
+def test_allowed_lateness_stream_revises_windows(spark, tmp_path):
+    from kestrel.sources.schemas import WATER_LEVELS as S
+    src = tmp_path / "src"
+    # First batch: two rows of window [0, 30000); second batch: a later row
+    # that moves the watermark, plus a late row of the first window.
+    spark.createDataFrame([("s", 1000, 1.0, 1, 1), ("s", 2000, 2.0, 2, 2)], S).write.parquet(
+        str(src / "a"))
+    spark.createDataFrame([("s", 31000, 5.0, 3, 3), ("s", 3000, 4.0, 4, 4)], S).write.parquet(
+        str(src / "b"))
+    stream = spark.readStream.schema(S).option("maxFilesPerTrigger", 1).parquet(str(src / "*"))
+    agg = sw.allowed_lateness_stream(stream, ["id"], "ts", "ms", 30000, None, 0, 2000,
+                                     sw.count_and_sum("vc"))
+    q = (agg.writeStream.format("memory").queryName("late_out").outputMode("update")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = sorted(tuple(r) for r in spark.table("late_out").collect())
+    # Window 0 is emitted on time (2 rows) and revised with the late row (3 rows).
+    assert ("s", 0, 30000, 2, 3.0) in rows and ("s", 0, 30000, 3, 7.0) in rows
