@@ -90,6 +90,7 @@ JOBS = {
     "order_receipt_interval_join": orders.order_receipt_interval_join,
     "order_receipt_reconcile": orders.order_receipt_reconcile,
     "order_receipt_reconcile_timeout": orders.order_receipt_reconcile_timeout,
+    "order_receipt_unmatched": orders.order_receipt_unmatched,
     "order_pay_timeouts": orders.order_pay_timeouts,
     "line_tokens": text.line_tokens,
     "word_count": text.word_count,

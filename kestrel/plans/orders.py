@@ -107,3 +107,19 @@ def order_pay_timeouts(spark: SparkSession, base: str) -> DataFrame:
               .otherwise(F.lit("timeout")))
     return g.select("order_id", status.alias("status"), "create_ts",
                     F.col("_p.ts").alias("pay_ts"), F.col("_p.tx_id").alias("tx_id"))
+
+
+def order_receipt_unmatched(spark: SparkSession, base: str) -> DataFrame:
+    """Payments and receipts left without a partner by the reconciliation
+    (the follow-up list for the payments team): side, tx_id, seq, ts. The
+    pairs are written once to the work folder and both feeds are checked
+    against them with anti joins."""
+    from ..session import stage
+    pays, recs = payments(spark, base), receipts(spark, base)
+    pairs = stage(joins.reconcile(pays, recs).select("pay_seq", "receipt_seq"),
+                  "reconcile-pairs")
+    up = (pays.join(pairs.select(F.col("pay_seq").alias("seq")), "seq", "left_anti")
+          .select(F.lit("payment").alias("side"), "tx_id", "seq", "ts"))
+    ur = (recs.join(pairs.select(F.col("receipt_seq").alias("seq")), "seq", "left_anti")
+          .select(F.lit("receipt").alias("side"), "tx_id", "seq", "ts"))
+    return up.unionByName(ur)
