@@ -36,8 +36,13 @@ def keyed_fold(df: DataFrame, keys: list[str], order: list[str],
         def rows():
             for pdf in batches:
                 cols = list(pdf.columns)
+                # Integer columns with nulls arrive as floats: restore integers,
+                # and turn every missing value into None.
+                pdf = pdf.convert_dtypes(convert_string=False, convert_boolean=False,
+                                         convert_floating=False)
+                pdf = pdf.astype(object).where(pdf.notna(), None)
                 for tup in pdf.itertuples(index=False, name=None):
-                    yield dict(zip(cols, [None if _isnull(v) else v for v in tup]))
+                    yield dict(zip(cols, tup))
 
         out = []
         for key, grp in itertools.groupby(rows(), key=lambda r: tuple(r[k] for k in keys)):
@@ -50,10 +55,3 @@ def keyed_fold(df: DataFrame, keys: list[str], order: list[str],
             yield pd.DataFrame(out, columns=names)
 
     return parts.mapInPandas(run, schema)
-
-
-def _isnull(v) -> bool:
-    try:
-        return v != v  # NaN
-    except Exception:
-        return False
