@@ -40,8 +40,9 @@ def window_aggregate(df: DataFrame, keys: list[str], ts: str, size: int,
                      offset: int = 0) -> DataFrame:
     """Aggregate per key and time window; returns keys, window_start,
     window_end and the aggregates."""
-    w = assign_windows(df, ts, size, slide, offset)
-    return w.groupBy(*keys, "window_start", "window_end").agg(*aggs)
+    w = assign_windows(df, ts, size, slide, offset).drop("window_end")
+    g = w.groupBy(*keys, "window_start").agg(*aggs)
+    return g.withColumn("window_end", F.col("window_start") + F.lit(size))
 
 
 def count_sum(value: str) -> list[Column]:

@@ -27,9 +27,9 @@ def hot_items_top3(spark: SparkSession, base: str) -> DataFrame:
     and the viral item is pre-combined on the map side. The ranking is a
     per-window top 3 (WindowGroupLimit), partitioned by window start."""
     pv = _page_views(spark, base, "item_id", "ts")
-    counts = (assign_windows(pv, "ts", 30, 10)
-              .groupBy("window_start", "window_end", "item_id")
-              .agg(F.count(F.lit(1)).alias("cnt")))
+    counts = (assign_windows(pv, "ts", 30, 10).groupBy("window_start", "item_id")
+              .agg(F.count(F.lit(1)).alias("cnt"))
+              .withColumn("window_end", F.col("window_start") + F.lit(30)))
     ranked = topn.top_n(counts, ["window_start"], [F.col("cnt").desc(), F.col("item_id")], 3)
     return ranked.select("window_start", "window_end", "item_id", "cnt",
                          F.col("rk").cast("int").alias("rk"))
