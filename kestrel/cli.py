@@ -21,6 +21,8 @@ def main(argv: list[str] | None = None) -> int:
         r.add_argument("job")
         r.add_argument("--data", required=True, help="folder holding <feed>.parquet")
         r.add_argument("--master", default=None)
+        r.add_argument("--preset", default=None, choices=["cluster"],
+                       help="settings for large inputs (see kestrel.session.CLUSTER_CONF)")
         r.add_argument("--work", default=None,
                        help="shared work folder, when the session names none")
         if name == "run":
@@ -38,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from .session import build_session
-    spark = build_session(a.master, app=f"kestrel-{a.job}", checkpoint_dir=a.work)
+    spark = build_session(a.master, app=f"kestrel-{a.job}", checkpoint_dir=a.work,
+                          preset=a.preset)
     df = JOBS[a.job](spark, a.data)
     if a.cmd == "explain":
         df.explain("formatted")

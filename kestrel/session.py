@@ -29,15 +29,30 @@ BASE_CONF = {
 }
 
 
+# Settings for large inputs (tens of TB): many initial shuffle partitions
+# that AQE coalesces to ~256 MB each, 256 MB scan splits, skew-join splitting
+# above 1 GB, and ordered-scan ranges of 4M rows.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "kestrel.scan.rowsPerBucket": "4000000",
+}
+
+
 def build_session(master: str | None = None, app: str = "kestrel",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  extra: dict | None = None, preset: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect;
+    ``preset="cluster"`` adds :data:`CLUSTER_CONF` for large inputs."""
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
-    for k, v in BASE_CONF.items():
+    conf = {**BASE_CONF, **(CLUSTER_CONF if preset == "cluster" else {})}
+    for k, v in conf.items():
         b = b.config(k, v)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
