@@ -85,3 +85,39 @@ def test_outputs_written_one_folder_per_tag(spark, tmp_path):
     high = spark.read.parquet(str(tmp_path / "out" / "tag=high")).collect()
     main = spark.read.parquet(str(tmp_path / "out" / "tag=main")).collect()
     assert [r.seq for r in high] == [1] and [r.seq for r in main] == [2]
+
+
+def test_reconcile_stream_equals_batch(spark, tmp_path):
+    from kestrel.operators.joins import reconcile
+    from kestrel.sources.schemas import ORDER_EVENTS, RECEIPTS
+    from kestrel.streaming.joins import reconcile_stream
+    # Made-up payments and receipts; the second file of each feed arrives later.
+    pays1 = [(1, "pay", "t1", 100, 1), (2, "pay", "t2", 200, 2), (3, "pay", "t2", 201, 4)]
+    recs1 = [("t2", "card", 199, 3), ("t3", "bank", 300, 5)]
+    pays2 = [(4, "pay", "t1", 101, 7), (5, "pay", "t3", 301, 8)]
+    recs2 = [("t1", "card", 102, 6), ("t1", "card", 103, 9), ("t2", "wallet", 205, 10)]
+    pd_, rd = tmp_path / "p", tmp_path / "r"
+    spark.createDataFrame(pays1, ORDER_EVENTS).write.parquet(str(pd_ / "1"))
+    spark.createDataFrame(recs1, RECEIPTS).write.parquet(str(rd / "1"))
+    ps = spark.readStream.schema(ORDER_EVENTS).parquet(str(pd_ / "*")).where("event_type = 'pay'")
+    rs = spark.readStream.schema(RECEIPTS).parquet(str(rd / "*"))
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+
+    def run_once():
+        # The state (pending rows) survives the restart through the checkpoint.
+        q = (reconcile_stream(ps, rs).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ck).outputMode("append")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run_once()
+    spark.createDataFrame(pays2, ORDER_EVENTS).write.parquet(str(pd_ / "2"))
+    spark.createDataFrame(recs2, RECEIPTS).write.parquet(str(rd / "2"))
+    run_once()
+    streamed = [tuple(r) for r in spark.read.parquet(out).select(
+        "tx_id", "order_id", "pay_ts", "receipt_ts", "pay_channel", "pay_seq",
+        "receipt_seq").collect()]
+    allp = spark.createDataFrame(pays1 + pays2, ORDER_EVENTS).where("event_type = 'pay'")
+    allr = spark.createDataFrame(recs1 + recs2, RECEIPTS)
+    batch = sorted(tuple(r) for r in reconcile(allp, allr).collect())
+    assert sorted(streamed) == batch
