@@ -4,8 +4,9 @@ when a key is hot or when there is no key at all.
 A plain ``Window.partitionBy(key).orderBy(order)`` sorts every row of a key in
 one task, and an unpartitioned window puts the whole table in one task. Both
 fail at scale when one key holds a large share of the rows. Here the first
-order column is cut into equal-width ranges ("buckets") so that each bucket
-holds about ``kestrel.scan.rowsPerBucket`` rows of the whole table. Each
+order column is cut into ranges ("buckets") at approximate quantiles, so
+that each bucket holds about ``kestrel.scan.rowsPerBucket`` rows of the
+whole table. Each
 (key, bucket) is scanned as its own window partition, and a small per-bucket
 summary, scanned in bucket order, supplies the carry from earlier buckets:
 

@@ -4,6 +4,7 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.plans import JOBS
 
@@ -91,7 +92,7 @@ def test_csv_sink_restart_writes_nothing_twice(spark, tmp_path):
         stream = spark.readStream.schema(WATER_LEVELS).parquet(str(src / "*"))
         files.append_csv(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), ["id", "ts", "vc"])
     back = files.read_csv(spark, str(tmp_path / "out"),
-                          WATER_LEVELS.__class__([WATER_LEVELS[c] for c in ("id", "ts", "vc")]))
+                          T.StructType([WATER_LEVELS[c] for c in ("id", "ts", "vc")]))
     assert sorted(tuple(r) for r in back.collect()) == [("s", 1, None), ("s", 2, 2.0)]
 
 
