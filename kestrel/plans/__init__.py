@@ -83,6 +83,7 @@ JOBS = {
     "login_fail_fail_success": logins.login_fail_fail_success,
     "login_fail_pairs_any_user": logins.login_fail_pairs_any_user,
     "login_fail_counts_by_ip": logins.login_fail_counts_by_ip,
+    "login_fail_bursts": logins.login_fail_bursts,
     "pay_receipt_inner_join": orders.pay_receipt_inner_join,
     "pay_receipt_left_join": orders.pay_receipt_left_join,
     "pay_receipt_full_join": orders.pay_receipt_full_join,

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import patterns
+from ..operators import patterns, scan
 from ..operators.windows import assign_windows
 from ..sources import read_feed
 
@@ -77,3 +77,25 @@ def login_fail_counts_by_ip(spark: SparkSession, base: str) -> DataFrame:
     f = _logins(spark, base).where(F.col("state") == "fail").select("ip", "user_id", "ts")
     return (assign_windows(f, "ts", 3600).groupBy("ip", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("fails"), F.countDistinct("user_id").alias("accounts")))
+
+
+def login_fail_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Bursts of failed logins per account: maximal runs of adjacent failures
+    (account order: ts, then seq) each less than 2 s after the previous one,
+    with at least two failures. One row per burst: user_id, first_seq,
+    last_seq, first_ts, last_ts, fails. A brute-force attack shows as long
+    bursts; the pairs alert reports each adjacent pair inside them."""
+    lg = _logins(spark, base).select("user_id", "seq", "ts", "state")
+    b = scan.plan_buckets(lg, "ts")
+    x = scan.neighbours(lg, ["user_id"], ORDER, ["state", "ts"], lags=1, buckets=b)
+    joined = ((F.col("state") == "fail") & (F.col("prev1_state") == "fail")
+              & (F.col("ts") - F.col("prev1_ts") < WITHIN))
+    x = x.withColumn("_start", ~F.coalesce(joined, F.lit(False)))
+    x = scan.running(x, ["user_id"], ORDER, {"_burst": ("count", F.when(F.col("_start"), 1))},
+                     buckets=b)
+    g = (x.where(F.col("state") == "fail").groupBy("user_id", "_burst")
+         .agg(F.count(F.lit(1)).alias("fails"),
+              F.min(F.struct("ts", "seq")).alias("_f"), F.max(F.struct("ts", "seq")).alias("_l")))
+    return g.where(F.col("fails") >= 2).select(
+        "user_id", F.col("_f.seq").alias("first_seq"), F.col("_l.seq").alias("last_seq"),
+        F.col("_f.ts").alias("first_ts"), F.col("_l.ts").alias("last_ts"), "fails")
