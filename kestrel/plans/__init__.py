@@ -9,6 +9,7 @@ from . import changes, delivery, logins, orders, shop, temperature, text, water
 JOBS = {
     "hot_items_top3": shop.hot_items_top3,
     "hot_items_top3_revisions": shop.hot_items_top3_revisions,
+    "hot_items_late_rows": shop.hot_items_late_rows,
     "page_views_running": shop.page_views_running,
     "page_views_hourly": shop.page_views_hourly,
     "unique_visitors": shop.unique_visitors,
@@ -58,6 +59,7 @@ JOBS = {
     "water_rise_alerts": water.water_rise_alerts,
     "water_level_fan_out": water.water_level_fan_out,
     "sensor_lines_ingest": temperature.sensor_lines_ingest,
+    "sensor_lines_quarantine": temperature.sensor_lines_quarantine,
     "temperature_running_count": temperature.temperature_running_count,
     "temperature_running_avg": temperature.temperature_running_avg,
     "temperature_running_max": temperature.temperature_running_max,
