@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import dsum
 from ..operators import alerts, dedup, lateness, scan, topn, windows
 from ..operators.windows import assign_windows, count_sum, window_aggregate
+from ..session import stage
 from ..sources import read_feed
 
 CNT_SUM = ["cnt", "sum_vc"]
@@ -349,18 +350,22 @@ def water_late_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def water_repair_late_windows(spark: SparkSession, base: str) -> DataFrame:
-    """Repair closed windows in batch: the last revision of each window
-    merged with the rows it dropped (late-row output plus rows dropped for
-    some windows only). Equals the plain batch aggregate."""
+    """Repair closed windows in batch: each window's last revision (its
+    on-time rows plus every accepted-late row) merged with the rows it
+    dropped (the late-row output plus rows dropped for some windows only).
+    Equals the plain batch aggregate.
+
+    One pass classifies every (row, window) and aggregates per window and
+    status; that small table is written once and both the last revisions and
+    the dropped parts are read from it."""
     cls = lateness.classify(_marked(spark, base), "ts", SLIDE_SIZE, SLIDE_STEP, WM_DELAY,
                             LATENESS)
     wk = ["id", "window_start", "window_end"]
-    revs = lateness.revisions(cls, ["id"], "seq", {"cnt": ("count", F.lit(1)),
-                                                   "sum_vc": ("sum", F.col("vc"))})
-    last = topn.top_n(revs, wk, [F.col("revision").desc()], 1, "_r").select(
-        *wk, "cnt", "sum_vc")
-    dropped = (cls.where(F.col("status") == lateness.DROPPED)
-               .groupBy(*wk).agg(F.count(F.lit(1)).alias("cnt"), dsum("vc").alias("sum_vc")))
+    parts = stage(cls.groupBy(*wk, "status").agg(F.count(F.lit(1)).alias("cnt"),
+                                                 dsum("vc").alias("sum_vc")), "repair-parts")
+    last = (parts.where(F.col("status") != lateness.DROPPED).groupBy(*wk)
+            .agg(F.sum("cnt").alias("cnt"), F.sum("sum_vc").alias("sum_vc")))
+    dropped = parts.where(F.col("status") == lateness.DROPPED).select(*wk, "cnt", "sum_vc")
     merged = last.unionByName(dropped).groupBy(*wk).agg(
         F.sum("cnt").alias("cnt"), F.sum("sum_vc").cast("double").alias("sum_vc"))
     return merged.select(*wk, F.col("cnt").cast("long"), "sum_vc")
