@@ -23,9 +23,10 @@ def keyed_fold(df: DataFrame, keys: list[str], order: list[str],
                schema: T.StructType, partitions: int | None = None) -> DataFrame:
     """Run ``fold(key, rows)`` for every key; ``rows`` yields the key's rows
     as dicts in ``order`` and ``fold`` yields output dicts matching ``schema``."""
+    if not keys:
+        raise ValueError("a keyed fold needs at least one key column")
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = (df.repartition(n, *keys) if keys else df.repartition(1))
-    parts = parts.sortWithinPartitions(*keys, *order)
+    parts = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator) -> Iterator:

@@ -17,8 +17,11 @@ from . import scan
 def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int,
           rank_col: str = "rk") -> DataFrame:
     """Keep the first ``n`` rows of each key under ``order`` (which must be a
-    total order for a deterministic result) and number them 1..n."""
-    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    total order for a deterministic result) and number them 1..n. Without
+    keys this is :func:`global_top_n`."""
+    if not keys:
+        return global_top_n(df, order, n, rank_col)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= n))
 
