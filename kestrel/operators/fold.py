@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from ..session import shuffle_partitions
+
 OUT_BATCH = 10_000
 
 
@@ -25,7 +27,7 @@ def keyed_fold(df: DataFrame, keys: list[str], order: list[str],
     as dicts in ``order`` and ``fold`` yields output dicts matching ``schema``."""
     if not keys:
         raise ValueError("a keyed fold needs at least one key column")
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(df.sparkSession)
     parts = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
     names = [f.name for f in schema.fields]
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import lateness, scan, topn
 from ..operators.fold import keyed_fold
 from ..operators.windows import assign_windows
+from ..session import shuffle_partitions
 from ..sources import read_feed
 
 HOUR = 3600
@@ -175,7 +176,7 @@ def partition_skew_profile(spark: SparkSession, base: str, partitions: int = 0,
     session's shuffle partitions), with each partition's share and its ratio
     to the mean. Uses the same Murmur3 hash as Spark's hash partitioning, so
     no shuffle is needed to measure it."""
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ub = read_feed(spark, base, "user_behavior").select(key)
     counts = (ub.groupBy(F.pmod(F.hash(key), F.lit(n)).alias("partition"))
               .agg(F.count(F.lit(1)).alias("rows")))

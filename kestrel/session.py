@@ -112,3 +112,12 @@ def stage(df, name: str):
     path = work_path(df.sparkSession, "stage", name, fresh=True)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count (cores when it is not a number)."""
+    v = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return int(v)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
