@@ -57,12 +57,14 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap: int, aggs: list[Colum
     ``gap``. Returns keys, window_start (first ts), window_end (last ts + gap)
     and the aggregates.
 
-    The previous row comes from :func:`scan.neighbours` and the session start
-    from a running maximum, so a busy key is still split over many tasks."""
+    The previous row's time and the session start are both running maxima
+    (:func:`scan.running`), so a busy key is still split over many tasks."""
     order = [ts] + ([tiebreak] if tiebreak else [])
     b = scan.plan_buckets(df, ts)
-    x = scan.neighbours(df, keys, order, [ts], lags=1, prefix="_g_", buckets=b)
-    prev = F.col(f"_g_prev1_{ts}")
+    # In ts order the previous row's ts is the running maximum of the rows
+    # before it, a plain associative scan.
+    x = scan.running(df, keys, order, {"_prev": ("max", F.col(ts))}, exclusive=True, buckets=b)
+    prev = F.col("_prev")
     x = x.withColumn("_new", prev.isNull() | (F.col(ts) - prev > F.lit(gap)))
     x = scan.running(x, keys, order, {"_sess": ("max", F.when(F.col("_new"), F.col(ts)))},
                      buckets=b)
