@@ -30,9 +30,6 @@ DEFAULT_ROWS_PER_BUCKET = 4_000_000
 # Upper bound on buckets: keeps the keyless summary small enough to broadcast.
 MAX_BUCKETS = 100_000
 MIN_ROWS_PER_BUCKET = 50_000
-# Quantile points computed together with the row count; more ranges than
-# this need a second, finer pass.
-SKETCH_POINTS = 256
 BUCKET = "_bkt"
 
 
@@ -71,21 +68,17 @@ def plan_buckets(df: DataFrame, col: str, mode: str | None = None) -> Buckets:
     """Ranges of ``col`` holding about ``kestrel.scan.rowsPerBucket`` rows
     each (and at least one range per core for inputs of some size).
 
-    One aggregate gives the row count, the value range and SKETCH_POINTS
-    approximate quantiles (a few hundred numbers come back to the driver).
-    When more than one range is needed they are cut at approximate quantiles
-    of ``col`` (``mode`` "quantile", the default), so a burst of values in a
-    narrow range does not make one range hold a large share of the rows;
-    more than SKETCH_POINTS ranges take a second, finer quantile pass (at most
-    MAX_BUCKETS - 1 cut points). "width" cuts equal-width ranges."""
+    One small aggregate gives the row count and value range (three numbers
+    come back to the driver). When more than one range is needed, a second
+    pass cuts them at approximate quantiles of ``col`` (``mode`` "quantile",
+    the default), so a burst of values in a narrow range does not make one
+    range hold a large share of the rows (at most MAX_BUCKETS - 1 cut points
+    come back). "width" cuts equal-width ranges instead."""
     spark = df.sparkSession
     target = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
     mode = mode or spark.conf.get(RANGES_CONF, "quantile")
-    # Coarse quantiles come with the same pass; finer ones need a second.
-    probs = [i / SKETCH_POINTS for i in range(1, SKETCH_POINTS)]
     st = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
-                F.count(F.lit(1)).alias("n"),
-                F.percentile_approx(col, probs, 4 * SKETCH_POINTS).alias("q")).first()
+                F.count(F.lit(1)).alias("n")).first()
     if not st or st["n"] == 0 or st["lo"] is None:
         return Buckets(0, 1, 1)
     lo, hi, n = int(st["lo"]), int(st["hi"]), int(st["n"])
@@ -93,12 +86,7 @@ def plan_buckets(df: DataFrame, col: str, mode: str | None = None) -> Buckets:
     nb = max(-(-n // max(1, target)), min(cores, n // MIN_ROWS_PER_BUCKET))
     nb = min(MAX_BUCKETS, max(1, nb))
     if nb > 1 and mode == "quantile":
-        if nb <= SKETCH_POINTS:
-            q = st["q"] or []
-            cuts = [q[min(len(q) - 1, max(0, round(i * SKETCH_POINTS / nb) - 1))]
-                    for i in range(1, nb)] if q else []
-        else:
-            cuts = df.approxQuantile(col, [i / nb for i in range(1, nb)], 1.0 / (4 * nb))
+        cuts = df.approxQuantile(col, [i / nb for i in range(1, nb)], 1.0 / (4 * nb))
         splits = tuple(sorted({float(c) for c in cuts if c is not None}))
         splits = tuple(c for c in splits if float(lo) < c <= float(hi))
         if splits:
