@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.rows import blocks, col, mix, powers, text_buffer
+from kestrel.llm.rows import blocks, col, mix, powers, text_buffer, whole_rows
 from kestrel.session import shuffle_partitions, stage
 
 # Leading bytes of a suffix that choose anchors.
@@ -204,29 +204,33 @@ def _repeated_windows(length: int):
     return find
 
 
+def _cut(batch: pa.RecordBatch, data: np.ndarray, at: np.ndarray, length: int) -> pa.RecordBatch:
+    spans = batch.column(2)
+    start, windows = (spans.flatten().field(i).to_numpy() for i in range(2))
+    text = np.repeat(np.arange(batch.num_rows), spans.value_lengths().fill_null(0).to_numpy())
+    lo = np.minimum(at[text] + start, at[text + 1])
+    hi = np.minimum(lo + windows + length - 1, at[text + 1])
+    change = np.zeros(len(data) + 1, np.int32)
+    np.add.at(change, lo, 1)
+    np.add.at(change, hi, -1)
+    gone = np.cumsum(change[:-1], dtype=np.int32) > 0
+    first = gone & ~np.append(False, gone[:-1])[:len(gone)]
+    inner = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(data))]
+    first[inner] = gone[inner]
+    n_removed, n_spans = (np.diff(np.append(0, np.cumsum(x, dtype=np.int64))[at]) for x in (gone, first))
+    kept = data[~gone].tobytes()
+    end = np.append(0, np.cumsum(np.diff(at) - n_removed))
+    return pa.record_batch([batch.column(0), pa.array([kept[a:b] for a, b in zip(end[:-1], end[1:])], pa.binary()),
+                            np.diff(at), n_removed, n_spans], names=["id", "kept", "n_bytes", "n_removed", "n_spans"])
+
+
 def _kept(length: int):
     """Cut the repeated windows out of each text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, at = text_buffer(batch.column(1))
-            spans = batch.column(2)
-            start, windows = (spans.flatten().field(i).to_numpy() for i in range(2))
-            text = np.repeat(np.arange(batch.num_rows), spans.value_lengths().fill_null(0).to_numpy())
-            lo = np.minimum(at[text] + start, at[text + 1])
-            hi = np.minimum(lo + windows + length - 1, at[text + 1])
-            change = np.zeros(len(data) + 1, np.int32)
-            np.add.at(change, lo, 1)
-            np.add.at(change, hi, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            first = gone & ~np.append(False, gone[:-1])[:len(gone)]
-            inner = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(data))]
-            first[inner] = gone[inner]
-            n_removed, n_spans = (np.diff(np.append(0, np.cumsum(x, dtype=np.int64))[at]) for x in (gone, first))
-            kept = data[~gone].tobytes()
-            end = np.append(0, np.cumsum(np.diff(at) - n_removed))
-            yield pa.record_batch(
-                [batch.column(0), pa.array([kept[a:b] for a, b in zip(end[:-1], end[1:])], pa.binary()),
-                 np.diff(at), n_removed, n_spans], names=["id", "kept", "n_bytes", "n_removed", "n_spans"])
+            whole, ends = text_buffer(batch.column(1))
+            for i, j in whole_rows(ends):
+                yield _cut(batch.slice(i, j - i), whole[ends[i]:ends[j]], ends[i:j + 1] - ends[i], length)
     return cut
 
 
