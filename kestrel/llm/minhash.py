@@ -7,10 +7,12 @@ every text that holds it; those within the shingle's weight count. A signature h
 texts agree on a coordinate as often as their weighted Jaccard similarity says. The
 number of darts thrown depends on the signature's length, not on the text's.
 
-Texts that agree on a whole band are candidates. In each bucket of candidates all
-are compared with the most central one, by exact similarity; those that aren't
-similar to it are compared among themselves the same way, until none is left. So a
-bucket of n similar texts takes n comparisons, not n * n. Links join into classes.
+Texts that agree on a whole band are candidates. In each bucket of candidates all are
+compared with the most central one, by exact similarity; that settles buckets of like
+texts with one comparison each. Where some text isn't similar to the centre, the bucket's
+signatures are compared in blocks of ``BLOCK`` texts, each of which proposes its strongest
+links (a spanning tree and every text's two best), and these are checked exactly too.
+Links join into classes.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from kestrel.session import stage
 WORDS, SIMILARITY = 5, 0.8
 # Two texts of similarity 0.8 miss each other in all bands with probability 0.0007.
 BANDS, ROWS = 24, 6
+# Texts in a block of signatures, and how far an estimate may lie below the similarity asked for.
+BLOCK, SLACK = 1024, 0.1
 
 
 def shingles(data: np.ndarray, at: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,8 +119,9 @@ def _sketch(weighted: bool):
                 some = np.flatnonzero(np.bincount(row, minlength=j - i))
                 yield pa.record_batch(
                     [batch.column(0).take(pa.array(some + i)), digest[0][some].view(np.int64), digest[1][some].view(np.int64),
-                     pa.FixedSizeListArray.from_arrays(key[some].ravel().view(np.int64), BANDS).cast(pa.list_(pa.int64()))],
-                    names=["id", "d1", "d2", "bands"])
+                     pa.FixedSizeListArray.from_arrays(key[some].ravel().view(np.int64), BANDS).cast(pa.list_(pa.int64())),
+                     pa.array([x.tobytes() for x in bands[some].astype(np.uint16)], pa.binary())],
+                    names=["id", "d1", "d2", "bands", "signature"])
     return run
 
 
@@ -136,6 +141,52 @@ def _sets(weighted: bool):
     return run
 
 
+def strongest_links(signatures: np.ndarray, least: float) -> np.ndarray:
+    """Pairs of rows that agree on a share of at least ``least`` of their coordinates: the
+    heaviest spanning forest of all such pairs, and each row's two best."""
+    n, size = signatures.shape
+    same = np.zeros((n, n), np.uint16)
+    for k in range(size):
+        same += signatures[:, k, None] == signatures[None, :, k]
+    np.fill_diagonal(same, 0)
+    best = np.argsort(-same.astype(np.int32), axis=1)[:, :2] if n > 2 else np.array([[1], [0]])
+    pairs = [(a, int(b)) for a in range(n) for b in best[a]]
+    weight, near = same[0].astype(np.int32), np.zeros(n, np.int64)
+    weight[0] = -1
+    for _ in range(n - 1):
+        new = int(np.argmax(weight))
+        pairs.append((int(near[new]), new))
+        weight[new] = -1
+        closer = (same[new] > weight) & (weight >= 0)
+        weight[closer], near[closer] = same[new][closer], new
+    pairs = np.unique(np.sort(np.array(pairs), axis=1), axis=0)
+    return pairs[same[pairs[:, 0], pairs[:, 1]] >= least * size]
+
+
+def _proposed(least: float):
+    """Over members sorted by block (first column): the strongest links of each block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(table: pa.Table, first: np.ndarray) -> Iterator[pa.RecordBatch]:
+            ids = table["id"].combine_chunks()
+            rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(ids), -1)
+            for a, b in zip(first[:-1], first[1:]):
+                if b - a > 1:
+                    pairs = strongest_links(rows[a:b], least) + a
+                    yield pa.record_batch([ids.take(pa.array(pairs[:, 0])), ids.take(pa.array(pairs[:, 1]))], names=["id", "centre"])
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            block = held["block"].to_numpy()
+            first = np.append(0, np.flatnonzero(block[1:] != block[:-1]) + 1)
+            if len(first) > 1:
+                yield from links(held.slice(0, first[-1]), first)
+                held = held.slice(first[-1])
+        if held is not None:
+            yield from links(held, np.array([0, held.num_rows]))
+    return run
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
     """Classes of documents that are joined by links of at least ``similarity``.
@@ -148,10 +199,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(col(id_col).alias("id"), col(text_col).alias("text")).where("id IS NOT NULL")
     kind = docs.schema["id"].dataType.simpleString()
-    sketches = stage(docs.mapInArrow(_sketch(weighted), f"id {kind}, d1 long, d2 long, bands array<long>"), "sketches")
+    sketches = stage(docs.mapInArrow(_sketch(weighted), f"id {kind}, d1 long, d2 long, bands array<long>, signature binary"), "sketches")
 
     # Texts of equal shingles need one comparison together.
-    equal = stage(sketches.groupBy("d1", "d2").agg(F.min_by(F.struct("id", "bands"), "id").alias("first"))
+    equal = stage(sketches.groupBy("d1", "d2").agg(F.min_by(F.struct("id", "bands", "signature"), "id").alias("first"))
                   .select("d1", "d2", "first.*"), "distinct-sketches")
     copies = sketches.select("d1", "d2", F.col("id").alias("b")).join(
         equal.select("d1", "d2", F.col("id").alias("a")), ["d1", "d2"]).where("a <> b").select("a", "b")
@@ -165,22 +216,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = docs.join(members.select("id").distinct(), "id", "left_semi")
     sets = stage(sets.mapInArrow(_sets(weighted), f"id {kind}, shingles array<long>"), "shingles")
 
-    links = [copies]
-    while not members.isEmpty():
-        centres = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
-        members = stage(members.join(centres, "bucket").where("id <> centre"), "compared")
-        left = sets.withColumnsRenamed({"shingles": "x"})
-        right = sets.withColumnsRenamed({"id": "centre", "shingles": "y"})
-        common = F.size(F.array_intersect("x", "y"))
-        linked = stage(members.select("id", "centre").distinct().join(left, "id").join(right, "centre")
-                       .where(common >= similarity * (F.size("x") + F.size("y") - common)).select("id", "centre"), "linked")
-        links.append(linked.select(F.col("centre").alias("a"), F.col("id").alias("b")))
-        members = members.join(linked, ["id", "centre"], "left_anti").drop("centre")
-        rest = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members = stage(members.join(rest, "bucket", "left_semi"), "members")
-    pairs = links[0]
-    for more in links[1:]:
-        pairs = pairs.unionByName(more)
+    left = sets.withColumnsRenamed({"shingles": "x"})
+    right = sets.withColumnsRenamed({"id": "centre", "shingles": "y"})
+    common = F.size(F.array_intersect("x", "y"))
+
+    def check(pairs: DataFrame, name: str) -> DataFrame:
+        return stage(pairs.distinct().join(left, "id").join(right, "centre")
+                     .where(common >= similarity * (F.size("x") + F.size("y") - common)).select("id", "centre"), name)
+    centres = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
+    starred = members.join(centres, "bucket")
+    linked = check(starred.where("id <> centre").select("id", "centre"), "centre-links")
+
+    # Buckets with members unlike the centre; of those with the same members, one.
+    unlike = (starred.where("id <> centre").join(linked, ["id", "centre"], "left_anti").select("bucket").distinct())
+    open_ = (members.join(unlike, "bucket", "left_semi").groupBy("bucket")
+             .agg(F.bit_xor(F.xxhash64("id")).alias("same"), F.count("*").alias("size"))
+             .groupBy("same", "size").agg(F.min("bucket").alias("bucket")))
+    # Every pair of a bucket's parts makes a block, so that all its members meet.
+    parts = F.ceil(F.col("size") * 2 / BLOCK)
+    own = F.pmod(F.xxhash64("id", F.lit(1)), parts)
+    other = F.explode(F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: x != F.col("own"))))
+    blocks = (members.select("bucket", "id").join(open_.select("bucket", "size"), "bucket").withColumn("own", own)
+              .withColumn("other", other)
+              .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "id")
+              .join(equal.select("id", "signature"), "id")
+              .repartition("block").sortWithinPartitions("block", "id"))
+    proposed = blocks.select("block", "id", "signature").mapInArrow(_proposed(similarity - SLACK), f"id {kind}, centre {kind}")
+    more = check(proposed, "block-links")
+    pairs = copies.unionByName(linked.unionByName(more).select(F.col("centre").alias("a"), F.col("id").alias("b")))
     classes = components(pairs)
     return (docs.select("id").distinct().join(classes, "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id"))
