@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+# Arrow's own pool holds on to freed memory; a worker that has seen long texts shouldn't.
+pa.set_memory_pool(pa.system_memory_pool())
+
 
 def col(name: str) -> Column:
     """A column by its exact name, dots and back-ticks included."""
