@@ -1,7 +1,7 @@
-from .columns import (SUM_TYPE, covers, json_decode, json_encode, parse_lines,
-                      processing_time, as_double, dbl_sum, dsum, parse_reading, split_nonempty,
+from .columns import (covers, json_decode, json_encode, parse_lines,
+                      processing_time, dsum, parse_reading, split_nonempty,
                       STRING_HASH_SQL, string_hash, strip, tumble_start, window_starts, words)
 
-__all__ = ["SUM_TYPE", "covers", "json_decode", "json_encode", "parse_lines",
-           "processing_time", "as_double", "dbl_sum", "dsum", "parse_reading", "split_nonempty",
+__all__ = ["covers", "json_decode", "json_encode", "parse_lines",
+           "processing_time", "dsum", "parse_reading", "split_nonempty",
            "STRING_HASH_SQL", "string_hash", "strip", "tumble_start", "window_starts", "words"]

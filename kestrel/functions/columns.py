@@ -6,27 +6,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal type for summing doubles: the sum is then independent of the
-# order in which partitions are combined, so reruns give identical results.
-SUM_TYPE = "decimal(38,12)"
-
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def dsum(col: str | Column) -> Column:
-    """Order-independent sum of a double column (null when all inputs are null)."""
-    return F.sum(_c(col).cast(SUM_TYPE))
-
-
-def as_double(col: str | Column) -> Column:
-    return _c(col).cast("double")
-
-
-def dbl_sum(col: str | Column) -> Column:
-    """dsum cast back to double."""
-    return dsum(col).cast("double")
+    """Sum of a column as doubles (null when all inputs are null)."""
+    return F.sum(_c(col).cast("double"))
 
 
 def tumble_start(ts: str | Column, size: int, offset: int = 0) -> Column:
@@ -67,7 +54,7 @@ def words(line: str | Column) -> Column:
     splitting, so the only empty element possible is the single one of a line
     without words: drop it after exploding with ``word != ''`` (positions of
     real words are unaffected). No lambda, so it stays in generated code."""
-    edges = "^" + WORD_SEPARATORS + "|" + WORD_SEPARATORS + "$"
+    edges = "^" + WORD_SEPARATORS + "|" + WORD_SEPARATORS + "\\z"
     return F.split(F.regexp_replace(_c(line), edges, ""), WORD_SEPARATORS)
 
 
@@ -120,8 +107,8 @@ def parse_reading(line: str | Column) -> Column:
     pts = strip(F.try_element_at(parts, F.lit(2)))
     ptemp = strip(F.try_element_at(parts, F.lit(3)))
     ok = ((n == 3) & (F.length(pid) > 0) & pts.rlike(TS_DIGITS) & ptemp.rlike(SIGNED_DECIMAL)
-          & (F.length(pts) <= 18))
-    ts_raw = F.when(ok, pts.cast("long"))
+          & pts.try_cast("long").isNotNull())
+    ts_raw = F.when(ok, pts.try_cast("long"))
     ts_ms = F.when(ts_raw < F.lit(SECONDS_LIMIT), ts_raw * 1000).otherwise(ts_raw)
     temp = F.when(ok, ptemp.cast("double"))
     return F.struct(pid.alias("id"), ts_raw.alias("ts_raw"), ts_ms.alias("ts_ms"),

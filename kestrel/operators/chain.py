@@ -32,8 +32,6 @@ from pyspark.sql import functions as F
 from ..session import stage
 from . import scan
 
-MAX_ROUNDS = 64
-
 
 def successors(cands: DataFrame, group: list[str], clock: str, order: str,
                gap: int) -> DataFrame:
@@ -66,7 +64,7 @@ def greedy_chain(cands: DataFrame, group: list[str], clock: str, order: str,
     node = F.struct(F.col(clock).alias("c"), F.col(order).alias("o"))
     chain = stage(cands.groupBy(*group).agg(F.min(node).alias("node")), "chain-set")
     size = chain.count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         at = jump.select(*[F.col(g).alias(f"_j_{g}") for g in group],
                          F.col("node").alias("_jn"), "nxt")
         cond = F.col("node") == F.col("_jn")

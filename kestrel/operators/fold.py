@@ -29,32 +29,28 @@ def keyed_fold(df: DataFrame, keys: list[str], order: list[str],
         raise ValueError("a keyed fold needs at least one key column")
     n = partitions or shuffle_partitions(df.sparkSession)
     parts = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
-    names = [f.name for f in schema.fields]
 
     def run(batches: Iterator) -> Iterator:
         import itertools
 
-        import pandas as pd
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
 
-        def rows():
-            for pdf in batches:
-                cols = list(pdf.columns)
-                # Integer columns with nulls arrive as floats: restore integers,
-                # and turn every missing value into None.
-                pdf = pdf.convert_dtypes(convert_string=False, convert_boolean=False,
-                                         convert_floating=False)
-                pdf = pdf.astype(object).where(pdf.notna(), None)
-                for tup in pdf.itertuples(index=False, name=None):
-                    yield dict(zip(cols, tup))
+        arrow = to_arrow_schema(schema)
 
+        def table(rows: list[dict]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r.get(f.name) for r in rows], f.type) for f in arrow], schema=arrow)
+
+        rows = (row for batch in batches for row in batch.to_pylist())
         out = []
-        for key, grp in itertools.groupby(rows(), key=lambda r: tuple(r[k] for k in keys)):
+        for key, grp in itertools.groupby(rows, key=lambda r: tuple(r[k] for k in keys)):
             for o in fold(key, grp):
                 out.append(o)
                 if len(out) >= OUT_BATCH:
-                    yield pd.DataFrame(out, columns=names)
+                    yield table(out)
                     out = []
         if out:
-            yield pd.DataFrame(out, columns=names)
+            yield table(out)
 
-    return parts.mapInPandas(run, schema)
+    return parts.mapInArrow(run, schema)

@@ -29,7 +29,7 @@ SQL_MEAN_BY_SENSOR = f"""
 SELECT id, {MEAN_NAME}(part_sum, part_cnt) AS avg_temperature
 FROM (
   SELECT id, pmod(hash(seq), {SALT_BUCKETS}) AS salt,
-         sum(CAST(temperature AS DECIMAL(38,12))) AS part_sum, count(temperature) AS part_cnt
+         sum(CAST(temperature AS DOUBLE)) AS part_sum, count(temperature) AS part_cnt
   FROM temperature_feed
   GROUP BY id, pmod(hash(seq), {SALT_BUCKETS})
 )
@@ -40,7 +40,7 @@ GROUP BY id
 def register_mean_aggregate(spark: SparkSession, name: str = MEAN_NAME) -> None:
     """Register a grouped-aggregate pandas UDF ``name(sum, count)`` that
     merges partial (sum, count) states into a mean (null when count is 0)."""
-    from decimal import Decimal
+    import math
 
     import pandas as pd
     from pyspark.sql.functions import pandas_udf
@@ -49,8 +49,7 @@ def register_mean_aggregate(spark: SparkSession, name: str = MEAN_NAME) -> None:
         tot = int(n.sum())
         if tot == 0:
             return None
-        total = sum((v for v in s if v is not None), Decimal(0))
-        return float(total / Decimal(tot))
+        return math.fsum(v for v, m in zip(s, n) if m) / tot
 
     # Series-to-scalar type hints make it a grouped aggregate (set explicitly
     # because this module postpones annotation evaluation).

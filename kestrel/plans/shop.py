@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
+from ..functions.columns import strip
 from ..operators import lateness, scan, topn
 from ..operators.fold import keyed_fold
 from ..operators.windows import assign_windows
@@ -162,7 +163,7 @@ def ad_clicks_by_province(spark: SparkSession, base: str) -> DataFrame:
 def ad_clicks_province_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Clicks, distinct ads and distinct users per trimmed province and UTC hour."""
     ac = read_feed(spark, base, "ad_clicks").select(
-        F.trim("province").alias("province"), "ad_id", "user_id", "ts")
+        strip("province").alias("province"), "ad_id", "user_id", "ts")
     return (assign_windows(ac, "ts", HOUR)
             .groupBy("province", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("clicks"), F.countDistinct("ad_id").alias("ads"),

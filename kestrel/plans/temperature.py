@@ -11,7 +11,6 @@ from ..functions.columns import parse_reading, split_nonempty
 from ..operators import alerts, joins, scan, topn, transforms, udf
 from ..sources import read_feed
 
-DEC = "decimal(38,12)"
 
 
 def _temps(spark: SparkSession, base: str) -> DataFrame:
@@ -51,7 +50,7 @@ def temperature_running_count(spark: SparkSession, base: str) -> DataFrame:
 def temperature_running_avg(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative mean temperature per sensor (null readings skipped)."""
     x = scan.running(_temps(spark, base), ["id"], ["seq"], {
-        "_s": ("sum", F.col("temperature").cast(DEC)), "_n": ("count", F.col("temperature"))})
+        "_s": ("sum", F.col("temperature").cast("double")), "_n": ("count", F.col("temperature"))})
     return x.select("seq", "id", F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n"))
                     .alias("avg_temperature"))
 

@@ -147,7 +147,7 @@ def water_over_rows_unbounded(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative level per sensor in event-time order (ties by seq):
     tied times get different totals."""
     x = scan.running(_water(spark, base), ["id"], ["ts", "seq"], {
-        "_s": ("sum", F.col("vc").cast("decimal(38,12)")), "_n": ("count", F.col("vc"))})
+        "_s": ("sum", F.col("vc").cast("double")), "_n": ("count", F.col("vc"))})
     return x.select("seq", "id", "ts", "vc", _total("_s", "_n").alias("total"))
 
 
@@ -204,7 +204,7 @@ def water_over_arrival(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor over all rows read so far (read clock, then seq): latest
     event time and summed level."""
     x = scan.running(_water(spark, base), ["id"], ["proc_ms", "seq"], {
-        "max_ts": ("max", F.col("ts")), "_s": ("sum", F.col("vc").cast("decimal(38,12)")),
+        "max_ts": ("max", F.col("ts")), "_s": ("sum", F.col("vc").cast("double")),
         "_n": ("count", F.col("vc"))})
     return x.select("seq", "id", "max_ts", _total("_s", "_n").alias("sum_vc"))
 
@@ -214,7 +214,7 @@ def water_over_arrival(spark: SparkSession, base: str) -> DataFrame:
 def water_running_sum(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative level per sensor after every reading, in arrival order."""
     x = scan.running(_water(spark, base), ["id"], ["seq"], {
-        "_s": ("sum", F.col("vc").cast("decimal(38,12)")), "_n": ("count", F.col("vc"))})
+        "_s": ("sum", F.col("vc").cast("double")), "_n": ("count", F.col("vc"))})
     return x.select("seq", "id", _total("_s", "_n").alias("total"))
 
 

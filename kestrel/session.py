@@ -83,6 +83,8 @@ def shared_dir(spark: SparkSession) -> str:
     if d:
         return d
     wh = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and wh.startswith(("/", "file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return wh.rstrip("/") + "/_kestrel_work"
 
 
@@ -97,7 +99,10 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a file: scheme, for clients that need an OS path."""
+    """Strip a file: scheme, for clients that need an OS path. Other file systems
+    have none, so their paths are refused."""
+    if ":" in path.split("/", 1)[0] and not path.startswith("file:"):
+        raise ValueError(f"not a path of the operating system: {path}")
     if path.startswith("file:"):
         path = path[len("file:"):]
         while path.startswith("//"):

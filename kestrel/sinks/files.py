@@ -13,26 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# No header, and no white space trimmed from values.
+AS_IS = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def append_csv(df: DataFrame, path: str, checkpoint: str | None = None,
                columns: list[str] | None = None) -> None:
     """Append rows to a headerless CSV folder, columns in the given order
-    (matched by name, not position); a null becomes an empty field.
+    (matched by name, not position). Values are written unchanged, white space
+    included; a null becomes an empty field, empty text a quoted one.
 
     A streaming input runs to the end of its available data with a
     checkpoint (exactly-once appends); a batch input is appended once."""
     out = df.select(*(columns or df.columns))
     if out.isStreaming:
-        q = (out.writeStream.format("csv").option("header", "false")
+        q = (out.writeStream.format("csv").options(**AS_IS)
              .option("checkpointLocation", checkpoint or path + "/_checkpoint")
              .outputMode("append").trigger(availableNow=True).start(path))
         q.awaitTermination()
         return
-    out.write.mode("append").option("header", "false").csv(path)
+    out.write.mode("append").options(**AS_IS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headerless CSV folder with a declared schema (empty field = null)."""
-    return spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)
+    """Read a headerless CSV folder with a declared schema (empty field = null,
+    quoted empty field = empty text)."""
+    return (spark.read.schema(schema).options(**AS_IS).option("nullValue", "\0").option("mode", "FAILFAST")
+            .csv(path))
 
 
 def write_outputs(tagged: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -40,7 +40,9 @@ def publish(msgs: DataFrame, topic_path: str, checkpoint: str,
     available data with a checkpoint, so a restart resumes without loss or
     duplicates."""
     if kafka_servers:
-        kmsgs = msgs.select("key", "value")
+        headers = F.transform(F.map_entries("headers"), lambda h: F.struct(
+            h["key"].alias("key"), h["value"].cast("binary").alias("value")))
+        kmsgs = msgs.select("key", "value", headers.alias("headers"))
         if msgs.isStreaming:
             (kmsgs.writeStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
              .option("topic", topic).option("checkpointLocation", checkpoint)

@@ -50,10 +50,26 @@ def norm_rows(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _key(row) -> tuple:
+    return tuple(_norm(x) for x in row)
+
+
+def _close(x, y) -> bool:
+    """Equal, or floats that differ by less than the ninth digit (two such values can
+    still round to different nine digits)."""
+    if isinstance(x, float) and isinstance(y, (float, Decimal)):
+        return math.isclose(x, float(y), rel_tol=1e-9)
+    return _norm(x) == _norm(y)
+
+
 def diff(spark_rows, ref_rows, limit: int = 5) -> str:
     a, b = norm_rows(spark_rows), norm_rows(ref_rows)
     if a == b:
         return ""
+    left = sorted((r for r in spark_rows if a[_key(r)] != b[_key(r)]), key=lambda r: repr(_key(r)))
+    right = sorted((r for r in ref_rows if a[_key(r)] != b[_key(r)]), key=lambda r: repr(_key(r)))
+    if len(left) == len(right) and all(len(x) == len(y) and all(map(_close, x, y)) for x, y in zip(left, right)):
+        return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return (f"rows {sum(a.values())} vs {sum(b.values())}; only in job: {only_a}; "
