@@ -34,8 +34,10 @@ from kestrel.session import shuffle_partitions, stage
 
 # Leading bytes of a suffix that choose anchors.
 GRAM = 32
-# Bytes hashed at a time, and windows sorted at a time.
+# Bytes hashed at a time.
 BLOCK = 1 << 20
+# Runs whose windows are sorted together.
+PART = 2000
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -171,10 +173,10 @@ def _equal_windows(data: np.ndarray, window: np.ndarray, group: np.ndarray, leng
 
 def _repeated_windows(length: int):
     """Over snippets sorted by (gram, position): the windows equal to an earlier
-    one, and those of the batch's first and last anchor with their text, since
-    neighbouring batches may hold equal ones."""
+    one, and those of the first and last anchor of each ``PART`` rows with their text, since
+    neighbouring parts may hold equal ones."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, PART) for b in batches for k in range(0, b.num_rows, PART)):
             data, at = text_buffer(batch.column(3))
             count = np.maximum(np.diff(at) - length + 1, 0)
             if not count.sum():
