@@ -213,7 +213,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A text that shares many large buckets is central to its like.
     members = stage(members.join(members.groupBy("id").agg(F.sum("size").alias("weight")), "id")
                     .select("bucket", "id", "weight").distinct(), "members")
-    sets = docs.join(members.select("id").distinct(), "id", "left_semi")
+    # Joins with texts and their sets shuffle both sides at any size: the other side grows with the corpus.
+    sets = docs.join(members.select("id").distinct().hint("merge"), "id", "left_semi")
     sets = stage(sets.mapInArrow(_sets(weighted), f"id {kind}, shingles array<long>"), "shingles")
 
     left = sets.withColumnsRenamed({"shingles": "x"})
@@ -221,7 +222,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     common = F.size(F.array_intersect("x", "y"))
 
     def check(pairs: DataFrame, name: str) -> DataFrame:
-        return stage(pairs.distinct().join(left, "id").join(right, "centre")
+        return stage(pairs.distinct().join(left.hint("merge"), "id").join(right.hint("merge"), "centre")
                      .where(common >= similarity * (F.size("x") + F.size("y") - common)).select("id", "centre"), name)
     centres = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
     starred = members.join(centres, "bucket")

@@ -35,7 +35,7 @@ from kestrel.session import shuffle_partitions, stage
 # Leading bytes of a suffix that choose anchors.
 GRAM = 32
 # Bytes hashed at a time.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 # Runs whose windows are sorted together.
 PART = 2000
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -231,7 +231,7 @@ def _kept(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             whole, ends = text_buffer(batch.column(1))
-            for i, j in whole_rows(ends):
+            for i, j in whole_rows(ends, 4 * BLOCK):
                 yield _cut(batch.slice(i, j - i), whole[ends[i]:ends[j]], ends[i:j + 1] - ends[i], length)
     return cut
 
