@@ -10,10 +10,6 @@ from pyspark.sql import types as T
 from . import scan
 from .fold import keyed_fold
 
-# As-of lookups broadcast the control side (as intervals, joined by range)
-# only up to this many rows; larger control tables are merged in time order.
-BROADCAST_ROWS = 1_000
-
 
 def equi_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``on``. The final state of a streaming outer join (every
@@ -157,25 +153,13 @@ def asof_label(rows: DataFrame, control: DataFrame, ts: str, control_ts: str,
     """Attach to each row the control ``value`` in force at its time (the
     control row with the largest ``control_ts`` not after ``ts``), or null.
 
-    A small control table (checked count) is turned into intervals and
-    broadcast to every task. A large one is merged in time order instead:
-    rows and control changes are unioned and a running maximum of the last
-    control time is carried, which needs no broadcast and no range join."""
-    n = control.count()
-    if n <= BROADCAST_ROWS:
-        iv = (control.select(F.col(control_ts).alias("_from"), F.col(value).alias(out))
-              .withColumn("_to", F.lead("_from").over(Window.orderBy("_from"))))
-        iv = F.broadcast(iv)
-        cond = (rows[ts] >= iv["_from"]) & (iv["_to"].isNull() | (rows[ts] < iv["_to"]))
-        return rows.join(iv, cond, "left").drop("_from", "_to")
-    tagged = (rows.select("*", F.lit(1).alias("_side"),
-                          F.lit(None).cast(control.schema[value].dataType).alias(out))
-              .unionByName(control.select(F.col(control_ts).alias(ts), F.col(value).alias(out),
-                                          F.lit(0).alias("_side")),
-                           allowMissingColumns=True))
+    Rows and control changes are merged in time order, and the last change is
+    carried along as a running maximum. No row meets another, so both sides
+    may be of any size."""
+    kind = control.schema[value].dataType
+    tagged = rows.select("*", F.lit(1).alias("_side"), F.lit(None).cast(kind).alias("_value")).unionByName(
+        control.select(F.col(control_ts).alias(ts), F.lit(0).alias("_side"), F.col(value).alias("_value")),
+        allowMissingColumns=True)
     tagged = scan.running(tagged, [], [ts, "_side"], {
-        "_at": ("max", F.when(F.col("_side") == 0, F.col(ts)))})
-    ctl = control.select(F.col(control_ts).alias("_at"), F.col(value).alias("_val"))
-    res = (tagged.where(F.col("_side") == 1).drop(out)
-           .join(ctl, "_at", "left").withColumnRenamed("_val", out))
-    return res.drop("_side", "_at")
+        "_last": ("max", F.when(F.col("_side") == 0, F.struct(F.col(ts), F.col("_value"))))})
+    return tagged.where("_side = 1").withColumn(out, F.col("_last._value")).drop("_side", "_value", "_last")

@@ -4,7 +4,7 @@ command line (``python -m kestrel``) and the tests."""
 
 from __future__ import annotations
 
-from . import changes, delivery, logins, orders, shop, temperature, text, water
+from . import changes, continuous, delivery, logins, orders, shop, temperature, text, water
 
 JOBS = {
     "hot_items_top3": shop.hot_items_top3,
@@ -111,4 +111,10 @@ JOBS = {
     "water_search_index": delivery.water_search_index,
     "water_kv_hash": delivery.water_kv_hash,
     "catalog_table_read": delivery.catalog_table_read,
+    "customer_history": changes.customer_history,
+    "ad_purchase_attribution": shop.ad_purchase_attribution,
+    "item_conversion_funnel": shop.item_conversion_funnel,
+    "water_stream_tumble_sum": continuous.water_stream_tumble_sum,
+    "sensor_topic_minute_sums": continuous.sensor_topic_minute_sums,
+    "temperature_windows_repaired": continuous.temperature_windows_repaired,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
@@ -187,3 +187,37 @@ def partition_skew_profile(spark: SparkSession, base: str, partitions: int = 0,
         F.col("partition").cast("int"), "rows",
         (F.col("rows") / total).alias("share"),
         (F.col("rows") / (total / F.lit(n))).alias("vs_mean"))
+
+
+# ---- conversion -----------------------------------------------------------------
+
+def ad_purchase_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases credited to the ad that the shopper clicked last before them (the smallest ad
+    of several in one second), with each ad's clicks and buyers. Purchases without an earlier
+    click are in the row without an ad."""
+    ads = read_feed(spark, base, "ad_clicks")
+    # One row per shopper and second on either side; of the ads, ~ad_id is largest for the smallest.
+    clicks = ads.groupBy("user_id", "ts").agg(F.max(F.bitwise_not("ad_id")).alias("_ad")).withColumn("_n", F.lit(0))
+    buys = (read_feed(spark, base, "user_behavior").where(F.col("behavior") == "buy").groupBy("user_id", "ts")
+            .agg(F.count(F.lit(1)).alias("_n")).withColumn("_ad", F.lit(None).cast("long")))
+    last = scan.running(clicks.unionByName(buys), ["user_id"], ["ts", "_n"], {
+        "_last": ("max", F.when(F.col("_ad").isNotNull(), F.struct("ts", "_ad")))})
+    credited = (last.where("_n > 0").groupBy(F.bitwise_not("_last._ad").alias("ad_id"), "user_id")
+                .agg(F.sum("_n").alias("purchases"))
+                .groupBy("ad_id").agg(F.sum("purchases").alias("purchases"), F.count(F.lit(1)).alias("buyers")))
+    counts = ads.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+    return counts.unionByName(credited, allowMissingColumns=True).groupBy("ad_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("clicks", "purchases", "buyers")])
+
+
+def item_conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per item, how many shoppers viewed it, and how many of them put it in the cart and bought
+    it at or after their first view."""
+    def when(behavior: str) -> Column:
+        return F.when(F.col("behavior") == behavior, F.col("ts"))
+    steps = read_feed(spark, base, "user_behavior").groupBy("item_id", "user_id").agg(
+        F.min(when("pv")).alias("viewed"), F.max(when("cart")).alias("carted"), F.max(when("buy")).alias("bought"))
+    return (steps.where("viewed IS NOT NULL").groupBy("item_id")
+            .agg(F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("carted") >= F.col("viewed")).alias("carted"),
+                 F.count_if(F.col("bought") >= F.col("viewed")).alias("bought"))
+            .withColumn("conversion", F.col("bought") / F.col("viewers")))

@@ -47,16 +47,12 @@ def test_interval_join_stream_equals_batch(spark, tmp_path):
     assert got == [(1, "card"), (3, "bank")]
 
 
-def test_asof_label_merge_path_equals_broadcast_path(spark, monkeypatch):
+def test_asof_label_takes_the_last_control_value(spark, small_buckets):
     from kestrel.operators import joins
     rows = spark.createDataFrame([(1, 5), (2, 10), (3, 11), (4, 30), (5, 2)], "seq long, ts long")
     ctl = spark.createDataFrame([(10, "1"), (20, "1 "), (25, "off")], "ts long, flag string")
-    small = sorted(tuple(r) for r in joins.asof_label(rows, ctl, "ts", "ts", "flag", "f")
-                   .select("seq", "f").collect())
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    merged = sorted(tuple(r) for r in joins.asof_label(rows, ctl, "ts", "ts", "flag", "f")
-                    .select("seq", "f").collect())
-    assert small == merged == [(1, None), (2, "1"), (3, "1"), (4, "off"), (5, None)]
+    got = joins.asof_label(rows, ctl, "ts", "ts", "flag", "f").select("seq", "f").collect()
+    assert sorted(map(tuple, got)) == [(1, None), (2, "1"), (3, "1"), (4, "off"), (5, None)]
 
 
 def test_csv_scan_fails_or_keeps_malformed_lines(spark, tmp_path):
