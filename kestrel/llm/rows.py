@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -19,6 +19,15 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time. Each batch exists several times, in the executor
+    and in its workers, and Spark's default is 64 MB. The session keeps this setting, as
+    results are computed after their operator returns; any other value set there stays."""
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(size) == f"{64 << 20}b":
+        spark.conf.set(size, "4m")
+
+
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[list]], fields: list[StructField]
                 ) -> DataFrame:
     """mapInArrow for any column names: ``run`` yields lists of arrays, one for each of ``fields``."""

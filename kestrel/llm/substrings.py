@@ -29,15 +29,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.rows import blocks, col, mix, powers, text_buffer, whole_rows
+from kestrel.llm.rows import blocks, col, mix, powers, small_batches, text_buffer, whole_rows
 from kestrel.session import shuffle_partitions, stage
 
 # Leading bytes of a suffix that choose anchors.
 GRAM = 32
 # Bytes hashed at a time.
 BLOCK = 1 << 18
-# Runs whose windows are sorted together.
-PART = 2000
+# Bytes of runs whose windows are sorted together. Text with a short period has long runs.
+PART = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -136,12 +136,12 @@ def _snippets(length: int):
             data, at = text_buffer(batch.column(1))
             lo = at[text] + start.to_numpy()
             hi = np.minimum(lo + windows.to_numpy() + length - 1, at[text + 1])
-            view = memoryview(data)
-            for k in range(0, len(lo), 10_000):
-                part = slice(k, k + 10_000)
+            whole = data.tobytes()  # slices of a memoryview would stay in memory for good
+            for i, j in whole_rows(np.append(0, np.cumsum(np.maximum(hi - lo, 0)))):
+                part = slice(i, j)
                 yield pa.record_batch(
                     [gram[part], batch.column(0).take(pa.array(text[part])), start[part],
-                     pa.array([view[a:max(a, b)] for a, b in zip(lo[part], hi[part])], pa.binary())],
+                     pa.array([whole[a:max(a, b)] for a, b in zip(lo[part], hi[part])], pa.binary())],
                     names=["gram", "id", "start", "body"])
     return cut
 
@@ -173,10 +173,10 @@ def _equal_windows(data: np.ndarray, window: np.ndarray, group: np.ndarray, leng
 
 def _repeated_windows(length: int):
     """Over snippets sorted by (gram, position): the windows equal to an earlier
-    one, and those of the first and last anchor of each ``PART`` rows with their text, since
+    one, and those of the first and last anchor of each ``PART`` bytes with their text, since
     neighbouring parts may hold equal ones."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, PART) for b in batches for k in range(0, b.num_rows, PART)):
+        for batch in (b.slice(i, j - i) for b in batches for i, j in whole_rows(text_buffer(b.column(3))[1], PART)):
             data, at = text_buffer(batch.column(3))
             count = np.maximum(np.diff(at) - length + 1, 0)
             if not count.sum():
@@ -192,17 +192,18 @@ def _repeated_windows(length: int):
             # Windows next to each other make one span.
             new = later & ~np.append(False, later[:-1] & (row[1:] == row[:-1]))
             last = later & ~np.append(later[1:] & (row[1:] == row[:-1]), False)
-            view = memoryview(data)
+            whole = data.tobytes()
             begin = np.concatenate([np.flatnonzero(new), np.flatnonzero(open_)])
             size = np.concatenate([np.flatnonzero(last) - np.flatnonzero(new) + 1,
                                    np.ones(int(open_.sum()), np.int64)])
-            body = [None] * int(new.sum()) + [view[a:a + length] for a in (at[row] + within)[open_]]
+            place = np.append(np.full(int(new.sum()), -1), (at[row] + within)[open_])
             start = batch.column(2).to_numpy()[row[begin]] + within[begin]
             for k in range(0, len(begin), 10_000):
                 part = slice(k, k + 10_000)
+                body = [whole[a:a + length] if a >= 0 else None for a in place[part].tolist()]
                 yield pa.record_batch(
                     [batch.column(1).take(pa.array(row[begin[part]])), start[part], size[part].astype(np.int32),
-                     pa.array(body[part], pa.binary())], names=["id", "start", "windows", "body"])
+                     pa.array(body, pa.binary())], names=["id", "start", "windows", "body"])
     return find
 
 
@@ -252,6 +253,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     if length < 1:
         raise ValueError("length must be at least 1")
     spark = docs.sparkSession
+    small_batches(spark)
     n = shuffle_partitions(spark)
     docs = docs.select(col(id_col).alias("id"), col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
