@@ -34,13 +34,10 @@ def retract_stream(df: DataFrame, keys: list[str], order: str, op: str, value: C
 
 def redistribute(df: DataFrame, how: str, n: int | None = None, keys: list[str] | None = None
                  ) -> DataFrame:
-    """Spread rows over ``n`` partitions: by key hash ('key'), evenly at
-    random ('random'), or into one partition ('gather', only for small,
-    bounded results)."""
+    """Spread rows over ``n`` partitions: by key hash ('key') or evenly at
+    random ('random')."""
     if how == "key":
         return df.repartition(n, *keys) if n else df.repartition(*keys)
     if how == "random":
         return df.repartition(n) if n else df.repartition()
-    if how == "gather":
-        return df.coalesce(1)
     raise ValueError(f"unknown redistribution: {how}")

@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET_CONF = "kestrel.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
-# Upper bound on buckets: keeps the keyless summary small enough to broadcast.
-MAX_BUCKETS = 100_000
 MIN_ROWS_PER_BUCKET = 50_000
 BUCKET = "_bkt"
 
@@ -72,8 +70,8 @@ def plan_buckets(df: DataFrame, col: str, mode: str | None = None) -> Buckets:
     come back to the driver). When more than one range is needed, a second
     pass cuts them at approximate quantiles of ``col`` (``mode`` "quantile",
     the default), so a burst of values in a narrow range does not make one
-    range hold a large share of the rows (at most MAX_BUCKETS - 1 cut points
-    come back). "width" cuts equal-width ranges instead."""
+    range hold a large share of the rows (one cut point per range comes
+    back). "width" cuts equal-width ranges instead."""
     spark = df.sparkSession
     target = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
     mode = mode or spark.conf.get(RANGES_CONF, "quantile")
@@ -84,7 +82,7 @@ def plan_buckets(df: DataFrame, col: str, mode: str | None = None) -> Buckets:
     lo, hi, n = int(st["lo"]), int(st["hi"]), int(st["n"])
     cores = spark.sparkContext.defaultParallelism
     nb = max(-(-n // max(1, target)), min(cores, n // MIN_ROWS_PER_BUCKET))
-    nb = min(MAX_BUCKETS, max(1, nb))
+    nb = max(1, nb)
     if nb > 1 and mode == "quantile":
         cuts = df.approxQuantile(col, [i / nb for i in range(1, nb)], 1.0 / (4 * nb))
         splits = tuple(sorted({float(c) for c in cuts if c is not None}))
@@ -106,14 +104,12 @@ def range_key(keys: list[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys], F.col(BUCKET))
 
 
-def _attach(df: DataFrame, summary: DataFrame, cols: list[str], keyless: bool) -> DataFrame:
+def _attach(df: DataFrame, summary: DataFrame, cols: list[str]) -> DataFrame:
     """Left-join a per-(key, bucket) summary back onto the rows (which carry
-    ``JOIN_KEY``) by the same struct key."""
+    ``JOIN_KEY``) by the same struct key. The rows are partitioned by it
+    already; Spark broadcasts the summary when it is small."""
     keys = [c for c in cols if c != BUCKET]
     s = summary.withColumn(JOIN_KEY, range_key(keys)).drop(*cols)
-    if keyless:
-        # One row per bucket, at most MAX_BUCKETS rows: safe to broadcast.
-        s = F.broadcast(s)
     if JOIN_KEY not in df.columns:
         df = df.withColumn(JOIN_KEY, range_key(keys))
     return df.join(s, JOIN_KEY, "left")
@@ -175,7 +171,7 @@ def running(df: DataFrame, keys: list[str], order: list[str],
         *keys, BUCKET,
         *[_agg(_COMBINE_OP[op], F.col(name)).over(ws).alias(f"_c_{name}")
           for name, (op, _) in aggs.items()])
-    x = _attach(x, summary, [*keys, BUCKET], keyless=not keys)
+    x = _attach(x, summary, [*keys, BUCKET])
     for name, (op, _) in aggs.items():
         x = x.withColumn(name, _combine(op, F.col(f"_c_{name}"), F.col(name)))
     return x.drop(BUCKET, JOIN_KEY, *[f"_c_{n}" for n in aggs])
@@ -217,7 +213,7 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], cols: list[str]
             *keys, BUCKET,
             F.flatten(F.collect_list("_tail").over(ws.rowsBetween(-kk, -1))).alias("_before"),
             F.flatten(F.collect_list("_head").over(ws.rowsBetween(1, kk))).alias("_after"))
-        x = _attach(x, summary, [*keys, BUCKET], keyless=not keys)
+        x = _attach(x, summary, [*keys, BUCKET])
         for k in range(1, lags + 1):
             # (k - pos + 1)-th value from the end of the earlier buckets' tail.
             idx = F.size("_before") - F.lit(k) + F.col("_pos")

@@ -127,6 +127,6 @@ def running_top_n(df: DataFrame, keys: list[str], order: str, value: str, n: int
         # One range: nothing is carried in.
         joined = x.withColumn("_carry", F.lit(None).cast(T.ArrayType(entry)))
     else:
-        joined = scan._attach(x, carry, [*keys, scan.BUCKET], keyless=not keys)
+        joined = scan._attach(x, carry, [*keys, scan.BUCKET])
         joined = joined.drop(scan.JOIN_KEY)
     return joined.select(*sel).groupBy(*keys, scan.BUCKET).applyInPandas(fold, out_schema)

@@ -175,16 +175,19 @@ def partition_skew_profile(spark: SparkSession, base: str, partitions: int = 0,
     """Rows each parallel partition would handle when the clickstream is
     hash-partitioned by ``key`` into ``partitions`` tasks (default: the
     session's shuffle partitions), with each partition's share and its ratio
-    to the mean. Uses the same Murmur3 hash as Spark's hash partitioning, so
-    no shuffle is needed to measure it."""
+    to the mean; partitions that get no rows are listed too. Uses the same
+    Murmur3 hash as Spark's hash partitioning, so no shuffle is needed to
+    measure it."""
     n = partitions or shuffle_partitions(spark)
     ub = read_feed(spark, base, "user_behavior").select(key)
     counts = (ub.groupBy(F.pmod(F.hash(key), F.lit(n)).alias("partition"))
               .agg(F.count(F.lit(1)).alias("rows")))
+    counts = (spark.range(n).select(F.col("id").cast("int").alias("partition"))
+              .join(counts, "partition", "left").fillna(0, "rows"))
     w = Window.partitionBy()  # over at most n rows
     total = F.sum("rows").over(w)
     return counts.select(
-        F.col("partition").cast("int"), "rows",
+        "partition", "rows",
         (F.col("rows") / total).alias("share"),
         (F.col("rows") / (total / F.lit(n))).alias("vs_mean"))
 

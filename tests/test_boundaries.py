@@ -152,3 +152,11 @@ def test_partition_profile_covers_every_row(spark):
     total = p.agg(F.sum("rows")).first()[0]
     from kestrel.sources import read_feed
     assert total == read_feed(spark, base, "user_behavior").count()
+
+
+def test_skew_profile_lists_empty_partitions(spark, feeds):
+    from kestrel.plans.shop import partition_skew_profile
+    base = feeds(user_behavior=[(1, 5, 1, "pv", 10, 1), (2, 5, 1, "pv", 11, 2)])
+    got = partition_skew_profile(spark, base, partitions=4).collect()
+    assert sorted(r.partition for r in got) == [0, 1, 2, 3]
+    assert sorted((r.rows, r.share, r.vs_mean) for r in got) == [(0, 0, 0)] * 3 + [(2, 1, 4)]

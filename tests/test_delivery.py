@@ -117,9 +117,15 @@ def test_catalog_table_is_queried_by_name(spark):
     import os as _os
     from conftest import data_dir
     base = _os.path.join(data_dir(), "sf0.001")
-    df = JOBS["catalog_table_read"](spark, base)
-    assert df.where(F.col("id") != "sensor_0").count() == 0
-    assert spark.catalog.tableExists("water_levels", "kestrel_feeds")
+    spark.sql("CREATE DATABASE IF NOT EXISTS kestrel_feeds")
+    spark.sql("CREATE TABLE kestrel_feeds.water_levels USING parquet AS SELECT 1 AS other")
+    for _ in range(2):
+        df = JOBS["catalog_table_read"](spark, base)
+        assert df.count() > 0
+        assert df.where(F.col("id") != "sensor_0").count() == 0
+    names = [t.name for t in spark.catalog.listTables("kestrel_feeds")]
+    assert len([n for n in names if n.startswith("water_levels_")]) == 1
+    assert spark.table("kestrel_feeds.water_levels").columns == ["other"]
 
 
 def test_change_log_applied_to_keyed_table_matches_materialize(spark, tmp_path):

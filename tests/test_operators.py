@@ -19,6 +19,17 @@ def test_retract_stream_count_and_max(spark, small_buckets):
     assert ("a", 2, "-", 5.0) in mx and ("a", 2, "+", 5.0) in mx and ("a", 4, "+", 9.0) in mx
 
 
+def test_redistribute_keeps_rows_and_gathers_keys(spark):
+    df = spark.range(100).withColumn("k", F.col("id") % 7)
+    by_key = aggregates.redistribute(df, "key", 4, ["k"]).withColumn("p", F.spark_partition_id())
+    assert by_key.count() == 100
+    assert by_key.groupBy("k").agg(F.countDistinct("p").alias("n")).where("n > 1").count() == 0
+    even = aggregates.redistribute(df, "random", 4).groupBy(F.spark_partition_id().alias("p")).count()
+    sizes = [r["count"] for r in even.collect()]
+    # Every task deals its rows in turn, so sizes differ by one for each input partition at most.
+    assert len(sizes) == 4 and sum(sizes) == 100 and max(sizes) - min(sizes) <= df.rdd.getNumPartitions()
+
+
 def test_split_table_function_in_sql(spark):
     udf.register_split_udtf(spark)
     spark.createDataFrame([("sensor_1",), ("a__b_",), (None,)], "id string") \
