@@ -8,11 +8,11 @@ texts agree on a coordinate as often as their weighted Jaccard similarity says.
 number of darts thrown depends on the signature's length, not on the text's.
 
 Texts that agree on a whole band are candidates. In each bucket of candidates all are
-compared with the most central one, by exact similarity; that settles buckets of like
-texts with one comparison each. Where some text isn't similar to the centre, the bucket's
-signatures are compared in blocks of ``BLOCK`` texts, each of which proposes its strongest
-links (a spanning tree and every text's two best), and these are checked exactly too.
-Links join into classes.
+compared with the most central one, by exact similarity, and links join into classes; that
+settles buckets of like texts with one comparison each. Where a bucket still holds several
+classes, its signatures are compared in blocks of ``BLOCK`` texts. Every text proposes its
+best partners of other classes, these are checked exactly too, and classes merge. That
+repeats with more partners each time, until every candidate pair is checked or within a class.
 """
 
 from __future__ import annotations
@@ -32,8 +32,11 @@ from kestrel.session import stage
 WORDS, SIMILARITY = 5, 0.8
 # Two texts of similarity 0.8 miss each other in all bands with probability 0.0007.
 BANDS, ROWS = 24, 6
-# Texts in a block of signatures, and how far an estimate may lie below the similarity asked for.
-BLOCK, SLACK = 1024, 0.1
+# Texts in a block of signatures, and how far an estimate may lie below the similarity asked for:
+# that of two texts of similarity 0.8 lies lower with probability 0.00001.
+BLOCK, SLACK = 1024, 0.15
+# Partners that a text proposes at first, and how many times as many in each further round.
+PARTNERS, MORE = 4, 4
 
 
 def shingles(data: np.ndarray, at: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,38 +144,37 @@ def _sets(weighted: bool):
     return run
 
 
-def strongest_links(signatures: np.ndarray, least: float) -> np.ndarray:
-    """Pairs of rows that agree on a share of at least ``least`` of their coordinates: the
-    heaviest spanning forest of all such pairs, and each row's two best."""
+def strongest_links(signatures: np.ndarray, group: np.ndarray, least: float, most: int) -> tuple[np.ndarray, bool]:
+    """Pairs of rows from different groups that agree on a share of at least ``least`` of their
+    coordinates: each row's ``most`` best. Also tells whether there are others."""
     n, size = signatures.shape
-    same = np.zeros((n, n), np.uint16)
+    same = np.zeros((n, n), np.int16)
     for k in range(size):
         same += signatures[:, k, None] == signatures[None, :, k]
-    np.fill_diagonal(same, 0)
-    best = np.argsort(-same.astype(np.int32), axis=1)[:, :2] if n > 2 else np.array([[1], [0]])
-    pairs = [(a, int(b)) for a in range(n) for b in best[a]]
-    weight, near = same[0].astype(np.int32), np.zeros(n, np.int64)
-    weight[0] = -1
-    for _ in range(n - 1):
-        new = int(np.argmax(weight))
-        pairs.append((int(near[new]), new))
-        weight[new] = -1
-        closer = (same[new] > weight) & (weight >= 0)
-        weight[closer], near[closer] = same[new][closer], new
-    pairs = np.unique(np.sort(np.array(pairs), axis=1), axis=0)
-    return pairs[same[pairs[:, 0], pairs[:, 1]] >= least * size]
-
-
-def _proposed(least: float):
-    """Over members sorted by block (first column): the strongest links of each block."""
+    near = (same >= least * size) & (group[:, None] != group)
+    others = bool((near.sum(axis=1) > most).any())
+    if others:
+        best = np.argsort(np.where(near, -same, 1), axis=1, kind="stable")[:, :most]
+        chosen = np.zeros((n, n), bool)
+        np.put_along_axis(chosen, best, True, axis=1)
+        near &= chosen | chosen.T
+    return np.argwhere(np.triu(near)), others
+
+
+def _proposed(least: float, most: int):
+    """Over members sorted by block (first column): the strongest links of each block, and a
+    row without ids for a block that has others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(table: pa.Table, first: np.ndarray) -> Iterator[pa.RecordBatch]:
             ids = table["id"].combine_chunks()
+            group = table["class_id"].combine_chunks().dictionary_encode().indices.to_numpy()
             rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(ids), -1)
             for a, b in zip(first[:-1], first[1:]):
-                if b - a > 1:
-                    pairs = strongest_links(rows[a:b], least) + a
-                    yield pa.record_batch([ids.take(pa.array(pairs[:, 0])), ids.take(pa.array(pairs[:, 1]))], names=["id", "centre"])
+                if (group[a:b] != group[a]).any():
+                    pairs, others = strongest_links(rows[a:b], group[a:b], least, most)
+                    left, right = (pa.array([*(pairs[:, k] + a), *[None] * others], pa.int64()) for k in (0, 1))
+                    yield pa.record_batch([table["block"].take(pa.array(np.full(len(left), a))).combine_chunks(),
+                                           ids.take(left), ids.take(right)], names=["block", "id", "centre"])
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -217,38 +219,51 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = docs.join(members.select("id").distinct().hint("merge"), "id", "left_semi")
     sets = stage(sets.mapInArrow(_sets(weighted), f"id {kind}, shingles array<long>"), "shingles")
 
-    left = sets.withColumnsRenamed({"shingles": "x"})
-    right = sets.withColumnsRenamed({"id": "centre", "shingles": "y"})
     common = F.size(F.array_intersect("x", "y"))
 
-    def check(pairs: DataFrame, name: str) -> DataFrame:
-        return stage(pairs.distinct().join(left.hint("merge"), "id").join(right.hint("merge"), "centre")
-                     .where(common >= similarity * (F.size("x") + F.size("y") - common)).select("id", "centre"), name)
+    def check(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        left, right = sets.withColumnsRenamed({"shingles": "x"}), sets.withColumnsRenamed({"id": "centre", "shingles": "y"})
+        return stage(pairs.join(left.hint("merge"), "id").join(right.hint("merge"), "centre")
+                     .select("id", "centre", (common >= similarity * (F.size("x") + F.size("y") - common)).alias("linked")), name)
     centres = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
-    starred = members.join(centres, "bucket")
-    linked = check(starred.where("id <> centre").select("id", "centre"), "centre-links")
-
-    # Buckets with members unlike the centre; of those with the same members, one.
-    unlike = (starred.where("id <> centre").join(linked, ["id", "centre"], "left_anti").select("bucket").distinct())
-    open_ = (members.join(unlike, "bucket", "left_semi").groupBy("bucket")
-             .agg(F.bit_xor(F.xxhash64("id")).alias("same"), F.count("*").alias("size"))
+    starred = members.join(centres, "bucket").where("id <> centre")
+    checked = check(starred.select(F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre")).distinct(),
+                    sets, "centre-links")
+    pairs = copies.unionByName(checked.where("linked").select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    classes = stage(docs.select("id").distinct().join(components(pairs), "id", "left")
+                    .select("id", F.coalesce("component", "id").alias("class_id")), "classes")
+
+    # Buckets with members of several classes; of those with the same members, one.
+    open_ = (members.join(classes, "id").groupBy("bucket")
+             .agg(F.bit_xor(F.xxhash64("id")).alias("same"), F.count("*").alias("size"),
+                  F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
              .groupBy("same", "size").agg(F.min("bucket").alias("bucket")))
     # Every pair of a bucket's parts makes a block, so that all its members meet.
     parts = F.ceil(F.col("size") * 2 / BLOCK)
     own = F.pmod(F.xxhash64("id", F.lit(1)), parts)
     other = F.explode(F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: x != F.col("own"))))
-    blocks = (members.select("bucket", "id").join(open_.select("bucket", "size"), "bucket").withColumn("own", own)
-              .withColumn("other", other)
-              .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "id")
-              .join(equal.select("id", "signature"), "id")
-              .repartition("block").sortWithinPartitions("block", "id"))
-    proposed = blocks.select("block", "id", "signature").mapInArrow(_proposed(similarity - SLACK), f"id {kind}, centre {kind}")
-    more = check(proposed, "block-links")
-    pairs = copies.unionByName(linked.unionByName(more).select(F.col("centre").alias("a"), F.col("id").alias("b")))
-    classes = components(pairs)
-    return (docs.select("id").distinct().join(classes, "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id"))
+    blocks = stage(members.select("bucket", "id").join(open_.select("bucket", "size"), "bucket").withColumn("own", own)
+                   .withColumn("other", other)
+                   .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "id"), "blocks")
+    most = PARTNERS
+    while not blocks.isEmpty():
+        proposed = stage(blocks.join(classes, "id").join(equal.select("id", "signature"), "id")
+                         .repartition("block").sortWithinPartitions("block", "id").select("block", "id", "class_id", "signature")
+                         .mapInArrow(_proposed(similarity - SLACK, most), f"block long, id {kind}, centre {kind}"), "proposed")
+        new = stage(proposed.where("id IS NOT NULL").select("id", "centre").distinct()
+                    .join(checked, ["id", "centre"], "left_anti"), "pairs")
+        some = sets.join(new.select("id").unionByName(new.select(F.col("centre").alias("id"))), "id", "left_semi")
+        found = check(new, some, "block-links")
+        checked = checked.unionByName(found)
+        between = (found.where("linked").join(classes.withColumnRenamed("class_id", "a"), "id")
+                   .join(classes.withColumnsRenamed({"id": "centre", "class_id": "b"}), "centre"))
+        merged = components(between.select("a", "b")).withColumnRenamed("id", "class_id")
+        classes = stage(classes.join(merged, "class_id", "left").select("id", F.coalesce("component", "class_id").alias("class_id")),
+                        "classes")
+        blocks = stage(blocks.join(proposed.where("id IS NULL").select("block"), "block", "left_semi"), "blocks")
+        most *= MORE
+    return (classes.select(F.col("id").alias(id_col), "class_id")
             .withColumn("kept", F.col("class_id") == col(id_col)))
 
 

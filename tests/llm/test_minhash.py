@@ -63,6 +63,19 @@ def test_classes_equal_all_pairs(spark):
     assert all(x["kept"] == (x["doc_id"] == want[x["doc_id"]]) for x in got) and len(got) == len(rows)
 
 
+def test_edited_copies_without_a_common_original(spark):
+    r = random.Random(4)
+    words = ["".join(r.choices("abcdefgh", k=5)) for _ in range(3000)]
+    base, rows = r.choices(words, k=300), []
+    for i in range(300):  # most pairs lie just below or above the similarity asked for
+        other = list(base)
+        for k in r.sample(range(300), r.choice([3, 4, 5])):
+            other[k] = r.choice(words)
+        rows.append((i, " ".join(other)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {x["doc_id"]: x["class_id"] for x in got} == all_pairs(rows)
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "A B C D E F"), (3, None)],
                                "`x.y` long, id string")
