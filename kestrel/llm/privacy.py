@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hmac
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
 
@@ -33,21 +34,82 @@ PATTERN = re.compile(
     rf"|(?<![\w+])(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}(?!\w))"
     rf"|(?P<identity>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))"
     rf"|(?P<card>(?<![\w-])\d(?:[ -]?\d){{12,18}}(?![\w-]))", re.ASCII)
-# A given name or title, then a family name.
-NAME = re.compile(r"\b([A-ZА-ЯΑ-Ω][^\W\d_]+\.?) ([A-ZА-ЯΑ-Ω][^\W\d_]+)\b")
+TITLES = {"Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra"}
+# Upper-case letters of every script; none lies beyond this range. Sets without the rare ones above U+FFFF are searched faster.
+_CAPITALS = "".join(c for c in map(chr, range(0x20000)) if c.isupper())
+_UPPER = "(?:[{}]|(?=[\U00010000-\U0001ffff])[{}])".format(*("".join(c for c in _CAPITALS if (c > "\uffff") == rare) for rare in (False, True)))
+_LETTER = r"(?:[^\W\d_]|[\u0300-\u036f])"
+WORD = rf"{_UPPER}(?:{_LETTER}+|['’]{_UPPER}{_LETTER}+)(?:['’-]{_UPPER}{_LETTER}+)*(?!\w)"
+# A given name or title, initials and particles, then a family name.
+NAME = re.compile(rf"\b(?={_UPPER})(?:(?P<title>{'|'.join(sorted(TITLES))})\b\.? (?:(?P<titled>{WORD})(?P<inner>(?: {_UPPER}\b\.?)*"
+                  rf"(?: (?:van|von|de|da|di|del|della|der|den|dos|la|le|bin|ibn|al|zu))* ))?(?P<only>{WORD})"
+                  rf"|(?P<first>{WORD})(?P<middle>(?: {_UPPER}\b\.?)*"
+                  rf"(?: (?:van|von|de|da|di|del|della|der|den|dos|la|le|bin|ibn|al|zu))* )(?P<last>{WORD}))")
+# What shows that two capitalised words name a person: words before them, or after.
+BEFORE = re.compile(r"(?:\b(?:[Dd]ear|[Hh]ello|[Hh]i|named|called|name is|I am|I'm|[Aa]uthor|[Cc]ontact|[Ss]igned|[Rr]egards|[Ss]incerely"
+                    r"|[Ww]ritten by|[Pp]atient|[Cc]ustomer|[Ee]mployee|[Nn]ame)[,:]?\s+)$")
+AFTER = re.compile(r"(?:'s (?:wife|husband|mother|father|son|daughter)|,? (?:who|said|says|wrote|writes|called|asked|told|met|lives|lived"
+                   r"|was born|replied|sagte|schrieb|dijo|escribió|сказала?|написала?)\b|,? [(<]?[\w.+-]+@|,? \(?\+?\d[\d ().-]{6})")
+# Capitalised words that begin no person's name, and those that end none.
+OTHER = set("A An The This That These Those In On At By For From With And Or But If When Where Then New North South East West United "
+            "Great White Black Supreme Prime Los Las San Saint Our Your My His Her Their Its We You They He She It Not No Yes Please "
+            "House Court University College Institute Company Inc Ltd Corp Bank Ministry Department Office Street Road Avenue City "
+            "State States Kingdom Nations Union Council Committee Team Group Service Support Center Centre Of To Is Was Are Be "
+            "January February March April May June July August September October November December Monday Tuesday Wednesday "
+            "Thursday Friday Saturday Sunday Der Die Das Ein Eine Le La Les El Un Una Une".split())
 
 # Common given names by script and gender; a name is replaced by another of its list.
 GIVEN_NAMES = {
-    "latin, female": "Alice Anna Carmen Catherine Charlotte Claire Elena Elizabeth Emily Emma Hannah Ingrid Isabel Jennifer "
-                     "Jessica Julia Karen Laura Linda Lucy Margaret Maria Martha Mary Monika Nicole Patricia Sarah Sophie Susan",
-    "latin, male": "Andrew Anthony Carlos Charles Christopher Daniel David Edward Eric Francisco George Hans Henry Jacques James "
-                   "Javier John Joseph Juan Klaus Louis Martin Michael Paul Peter Pierre Robert Stefan Thomas William",
-    "cyrillic, female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    "cyrillic, male": "Александр Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
-    "greek, female": "Αικατερίνη Άννα Βασιλική Ελένη Μαρία Σοφία",
-    "greek, male": "Αλέξανδρος Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης",
+    "latin, female":
+        "Aaliyah Abigail Adriana Agnes Agnieszka Aisha Alejandra Alexandra Alice Alicia Alison Amanda Amelia Amina Amy Ana "
+        "Andrea Angela Angelica Anita Anja Anjali Anke Anna Anne Annette Antonia Ashley Astrid Aurora Ayesha Barbara Beatrice "
+        "Beatriz Berta Beth Birgit Brenda Bridget Brigitte Camila Camille Carla Carmen Carol Carolina Caroline Catherine "
+        "Cecilia Celine Charlotte Chiara Chloe Christina Christine Claire Clara Claudia Cristina Cynthia Daniela Deborah Debra "
+        "Denise Diana Diane Divya Donna Doris Dorothy Eleanor Elena Elisa Elise Elizabeth Ella Ellen Elsa Emily Emma Esther Eva "
+        "Eve Evelyn Fatima Fernanda Fiona Francesca Francoise Franziska Françoise Frida Gabriela Gabrielle Gisela Giulia Gloria "
+        "Greta Gudrun Hanna Hannah Heather Heidi Helen Helena Helga Hélène Ines Ingrid Inés Irene Isabel Isabella Isabelle "
+        "Jacqueline Jana Jane Janet Janice Jasmine Jean Jeanne Jennifer Jessica Joan Joanna Johanna Josephine Joyce Juana "
+        "Judith Julia Julie Juliette Karen Karin Karina Katarina Kate Katharina Katherine Kathleen Katja Kavita Kelly Kim "
+        "Kimberly Kirsten Lakshmi Lara Latoya Laura Lea Leah Leila Lena Leonie Leticia Lily Linda Lisa Lucia Lucy Lucía Luisa "
+        "Lydia Madeleine Magdalena Manon Marcela Margaret Margarita Maria Marian Marianne Marie Marina Marion Marta Martha Mary "
+        "María Mathilde Megan Mei Melanie Melissa Mercedes Mia Michelle Monika Mónica Nadia Nancy Natalia Natalie Nathalie Neha "
+        "Nicole Nina Nora Olga Olivia Pamela Patricia Paula Pauline Petra Pilar Pooja Priya Rachel Raquel Rebecca Regina Renate "
+        "Rita Roberta Rocío Rosa Ruth Sabine Sabrina Samantha Sandra Sara Sarah Sharon Shirley Silvia Simone Sofia Sofía Sonia "
+        "Sophie Stefanie Stephanie Sunita Susan Susanne Sylvia Tanja Tara Teresa Theresa Ulrike Ursula Valentina Valerie "
+        "Vanessa Vera Veronica Victoria Yasmin Yolanda Yuki Yvonne Zoe",
+    "latin, male":
+        "Aaron Abdul Abdullah Abraham Adam Adrian Ahmed Alan Albert Alberto Alejandro Alessandro Alex Alexander Alexandre "
+        "Alfred Ali Amir Amit Anders Andreas Andrew André Andrés Angelo Anthony Antoine Anton Antonio Arjun Arnold Arthur "
+        "Arturo Axel Benjamin Bernard Bernd Björn Bob Brandon Brian Bruce Bruno Carl Carlos Charles Chen Christian Christoph "
+        "Christopher Claude Craig Daniel David Dennis Diego Dieter Dirk Dominik Donald Douglas Dylan Eduardo Edward Emil Emilio "
+        "Emmanuel Enrique Eric Erik Ernst Ethan Eugene Fabian Felipe Felix Ferdinand Fernando Florian Francisco Frank Franz "
+        "François Fred Frederick Friedrich Gabriel Gary George Gerald Gerhard Gilbert Giovanni Giuseppe Gonzalo Gregory "
+        "Guillaume Guillermo Gunnar Gustav Günter Hamid Hans Harald Harold Harry Hassan Heinrich Helmut Henry Hiroshi Hugo "
+        "Hussein Ian Ibrahim Ignacio Igor Ivan Jack Jacob Jacques Jaime Jakob James Jan Jason Javier Jeffrey Jens Jeremy Jerry "
+        "Jesús Joachim Joaquín Joe Johan Johann Johannes John Jonas Jonathan Jorge Joseph Joshua José Juan Julian Julien Justin "
+        "Jürgen Karl Keith Kenji Kenneth Kevin Khaled Klaus Kumar Kurt Kyle Lars Laurent Lawrence Leo Leon Leonard Leonardo "
+        "Liam Lorenzo Louis Luca Lucas Ludwig Luigi Luis Lukas Magnus Manfred Manuel Marc Marcel Marco Marcus Mario Mark Markus "
+        "Martin Mateo Matteo Matthew Matthias Maurice Max Maximilian Michael Miguel Mike Mohamed Mohammed Muhammad Nathan "
+        "Nicholas Nicolas Niklas Noah Olaf Oliver Olivier Omar Oscar Otto Pablo Pascal Patrick Paul Pedro Peter Philip Philippe "
+        "Pierre Piotr Rafael Rahul Raj Rajesh Ralph Ramón Raymond Raúl Reinhard René Ricardo Richard Robert Roberto Rodrigo "
+        "Roger Roland Rolf Roman Ronald Ruben Rudolf Russell Ryan Salvador Samuel Sanjay Santiago Scott Sean Sebastian Sergio "
+        "Simon Stefan Stephen Steve Steven Suresh Sven Terry Theodore Thierry Thomas Timothy Tobias Tom Tomasz Tyler Uwe "
+        "Vicente Victor Vijay Vincent Walter Werner Wilhelm William Wolfgang Xavier Yusuf Yves Zachary",
+    "cyrillic, female":
+        "Александра Алина Алла Анастасия Анна Валентина Валерия Вера Виктория Галина Дарья Евгения Екатерина Елена Елизавета "
+        "Зинаида Ирина Ксения Лариса Любовь Людмила Маргарита Марина Мария Надежда Наталья Нина Оксана Ольга Полина Раиса "
+        "Светлана София Тамара Татьяна Юлия",
+    "cyrillic, male":
+        "Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Василий Виктор Виталий Владимир Вячеслав Геннадий "
+        "Георгий Григорий Даниил Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин Леонид Максим Михаил Никита "
+        "Николай Олег Павел Пётр Роман Сергей Станислав Степан Фёдор Юрий Ярослав",
+    "greek, female":
+        "Άννα Αγγελική Αθηνά Αικατερίνη Αναστασία Βασιλική Γεωργία Δέσποινα Δήμητρα Ειρήνη Ελένη Ευαγγελία Ιωάννα Κατερίνα "
+        "Κωνσταντίνα Μαρία Παναγιώτα Σοφία Χριστίνα",
+    "greek, male":
+        "Αλέξανδρος Ανδρέας Αντώνης Βασίλης Γεώργιος Γιάννης Γιώργος Δημήτρης Δημήτριος Θανάσης Ιωάννης Κωνσταντίνος Κώστας "
+        "Μιχάλης Νίκος Νικόλαος Πέτρος Παναγιώτης Σπύρος Στέλιος Χρήστος",
 }
-TITLES = {"Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra"}
 # Letters change within their group, so words stay pronounceable and in their script.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáãåæ", "éèêë", "íìîï", "óòôöõø", "úùûü", "çñß", "аеиоуыэюя",
              "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ"]
@@ -159,29 +221,59 @@ class Surrogates:
         new = iter(f"{body}{last}")
         return re.sub(r"\d", lambda _: next(new), value)
 
-    def name(self, first: str, last: str) -> str | None:
-        """None if this isn't a name."""
-        if first.rstrip(".") in TITLES:
-            return f"{first} {self.text(last, 'name')}"
-        return f"{self.given[first]} {self.text(last, 'name')}" if first in self.given else None
+    def given_name(self, value: str) -> str:
+        """Another name of the same list, or else of the same letters' kinds."""
+        plain = _listed(value)
+        if plain in self.given:
+            return self.given[plain].upper() if value.isupper() else self.given[plain]
+        return self.text(value, "given", lambda x: _listed(x) not in self.given)
+
+    def family_name(self, value: str) -> str:
+        return self.text(unicodedata.normalize("NFC", value), "name")
+
+    def initials(self, value: str) -> str:
+        """What stands between given and family name: initials change, particles stay."""
+        return re.sub(rf"{_UPPER}(?!\w)", lambda m: self.text(m[0], "initial"), value)
+
+
+def _listed(name: str) -> str:
+    """A name as lists spell it."""
+    name = unicodedata.normalize("NFC", name)
+    return name.capitalize() if name.isupper() else name
 
 
 @cache
 def _finder(key: str) -> Callable[[str], tuple[str, list[dict]]]:
     own = Surrogates(key)
     replaced = lru_cache(100_000)(lambda kind, value: getattr(own, kind)(value))
-    named = lru_cache(100_000)(own.name)
+
+    def person(text: str, m: re.Match) -> list[tuple[str, str]] | None:
+        """The parts of a name, each with its kind, or None if this names no person."""
+        if m["title"]:
+            if m["only"] in OTHER:
+                return None
+            if m["titled"]:
+                return [("given_name", m["titled"]), ("initials", m["inner"]), ("family_name", m["only"])]
+            return [("family_name", m["only"])]
+        first, last = m["first"], m["last"]
+        if first in OTHER or last in OTHER:
+            return None
+        if _listed(first) not in own.given and not (
+                BEFORE.search(text, max(0, m.start() - 20), m.start()) or AFTER.match(text, m.end())):
+            return None
+        return [("given_name", first), ("initials", m["middle"]), ("family_name", last)]
 
     def find(text: str) -> tuple[str, list[dict]]:
         found = [(m.start(), m.end(), m.lastgroup, replaced(m.lastgroup, m[0])) for m in PATTERN.finditer(text)]
         taken = [x[:2] for x in found]
         at = 0
         while m := NAME.search(text, at):
-            new = named(m[1], m[2])
-            if new is None or any(a < m.end() and m.start() < b for a, b in taken):
-                at = m.start(2)  # the second word may begin a name
+            parts = person(text, m)
+            if parts is None or any(a < m.end() and m.start() < b for a, b in taken):
+                at = m.start("only" if m["title"] else "last")  # the last word may begin a name
             else:
-                found.append((m.start(), m.end(), "name", new))
+                start = m.start("titled" if m["titled"] else "only" if m["title"] else "first")
+                found.append((m.start(), m.end(), "name", text[m.start():start] + "".join(replaced(*x) for x in parts)))
                 at = m.end()
         out, at = [], 0
         for start, end, _, new in sorted(found):

@@ -43,3 +43,14 @@ def test_texts(spark):
     assert words[3] == "Mr." and words[4] != "Smith" and words[6] in GIVEN_NAMES["cyrillic, male"].split()
     assert by[3]["text"] == texts[3] and by[4]["text"] == "" and by[5]["text"] is None
     assert replace_personal(df.where("false"), "k").columns == df.columns
+
+
+def test_full_names_of_many_forms(spark):
+    # Made-up mentions of people.
+    names = ["Carlos Álvarez", "Stefan Östlund", "Άννα Παππά", "John F. Kennedy", "Priya Patel", "MARIA SCHMIDT", "Ludwig van Houten",
+             "Dr. Maria Schmidt", "Sarah O'Brien", "Xolani Dlamini"]
+    df = spark.createDataFrame([(i, f"Then {n} said so in New York.") for i, n in enumerate(names)], "id long, text string")
+    for x in replace_personal(df, "k").collect():
+        assert x["text"].startswith("Then ") and x["text"].endswith(" said so in New York.")
+        kept = set(re.findall(r"\w{3,}", names[x["id"]])) & set(re.findall(r"\w{3,}", x["text"]))
+        assert kept <= {"van"}, x
