@@ -3,7 +3,8 @@
 E-mail addresses, phone numbers, IP addresses, payment card and identity numbers, and
 names of people are found by their form. Each gets a surrogate that depends on the value
 and a secret key alone, so one person stays one person across the whole corpus without
-any table of replacements. A surrogate keeps what its kind needs: a card number its
+any table of replacements. Where a text names somebody in full, single mentions of the given
+or family name get the same surrogates. A surrogate keeps what its kind needs: a card number its
 issuer digit and whether its check digit is right, an address its network class, a name
 its script and gender.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import hmac
 import re
 import unicodedata
+from bisect import bisect
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
 
@@ -266,7 +268,7 @@ def _finder(key: str) -> Callable[[str], tuple[str, list[dict]]]:
     def find(text: str) -> tuple[str, list[dict]]:
         found = [(m.start(), m.end(), m.lastgroup, replaced(m.lastgroup, m[0])) for m in PATTERN.finditer(text)]
         taken = [x[:2] for x in found]
-        at = 0
+        at, known = 0, {}
         while m := NAME.search(text, at):
             parts = person(text, m)
             if parts is None or any(a < m.end() and m.start() < b for a, b in taken):
@@ -275,6 +277,17 @@ def _finder(key: str) -> Callable[[str], tuple[str, list[dict]]]:
                 start = m.start("titled" if m["titled"] else "only" if m["title"] else "first")
                 found.append((m.start(), m.end(), "name", text[m.start():start] + "".join(replaced(*x) for x in parts)))
                 at = m.end()
+                for kind, name in parts:
+                    if kind != "initials":
+                        known |= {x: kind for x in (name, name.upper(), _listed(name)) if x not in known}
+        if known:  # single mentions of the same people
+            found.sort()
+            starts, single = [x[0] for x in found], []
+            for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(known, key=len, reverse=True)))})\b", text):
+                k = bisect(starts, m.start())
+                if (k == 0 or found[k - 1][1] <= m.start()) and (k == len(starts) or m.end() <= starts[k]):
+                    single.append((m.start(), m.end(), "name", replaced(known[m[0]], m[0])))
+            found += single
         out, at = [], 0
         for start, end, _, new in sorted(found):
             out += text[at:start], new

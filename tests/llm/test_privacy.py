@@ -54,3 +54,13 @@ def test_full_names_of_many_forms(spark):
         assert x["text"].startswith("Then ") and x["text"].endswith(" said so in New York.")
         kept = set(re.findall(r"\w{3,}", names[x["id"]])) & set(re.findall(r"\w{3,}", x["text"]))
         assert kept <= {"van"}, x
+
+
+def test_single_mentions_agree_with_full_names(spark):
+    # Made-up mentions of people.
+    text = "SCHMIDT wrote. Maria Schmidt called. Schmidt said that Maria's card and Schmidtberg are lost; ask schmidt@corp.org."
+    df = spark.createDataFrame([(1, text), (2, "Schmidt and Maria")], "id long, text string")
+    got = {x["id"]: x["text"] for x in replace_personal(df, "k").collect()}
+    first, last = re.search(r"wrote\. (\w+) (\w+) called", got[1]).groups()
+    assert got[1].startswith(f"{last.upper()} wrote. {first} {last} called. {last} said that {first}'s card and Schmidtberg are")
+    assert "schmidt@" not in got[1] and got[2] == "Schmidt and Maria"
