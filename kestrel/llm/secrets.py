@@ -1,6 +1,7 @@
 """Credentials left in documents, told from what only looks like them.
 
-Every long string of letters and digits is a candidate. Most are harmless: checksums,
+Every long string of letters and digits is a candidate, and so is every value that is assigned
+to a secret's name, whatever its length and characters. Most are harmless: checksums,
 identifiers, file names. A random forest, trained on findings that people have labelled,
 weighs a candidate's length, how often it changes between kinds of characters, how much of
 it is made of dictionary words, the document's path, and the words around it. Search and
@@ -21,7 +22,6 @@ from kestrel.llm.rows import col
 
 LEAST = 16
 CANDIDATE = rf"^(?=[A-Za-z+/_.-]*[0-9])(?=[0-9+/_.-]*[A-Za-z])[A-Za-z0-9+/_.-]{{{LEAST},}}$"
-BOUNDARY = r"[^A-Za-z0-9+/_.\-]+"
 # Words of code and prose that harmless identifiers are made of.
 DICTIONARY = ("about account address admin after array author backup build cache change class client cloud code color config copy "
               "count create data date debug default delete demo detail device document download dummy east email error event "
@@ -34,6 +34,10 @@ DICTIONARY = ("about account address admin after array author backup build cache
               "table target task template test text that this time title type update upload user value version video view "
               "week west width window with word work world xxxx year your")
 SECRET_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_.-]?key|auth|credential|bearer|private[_.-]?key|access[_.-]?key)"
+# A value after a secret's name and = or :, in quotes or up to the next space or parameter of a URL.
+ASSIGNED = (rf"""[:=](?<={SECRET_WORDS}[A-Za-z0-9_.-]{{0,40}}["'\]]{{0,2}}[ \t]{{0,8}}[:=])[=>]?[ \t]*+"""
+            r"""(?:"[^"\n]++"|'[^'\n]++'|["']?[^\s"'&]++(?:&(?![A-Za-z0-9_]{1,40}=)[^\s"'&]*+){0,100})""")
+VALUE = r"""(?s)^[:=][=>]?[ \t]*(?:"(.+)"|'(.+)'|["']?(.+?)[,;.)\]}]*)$"""
 HARMLESS_WORDS = r"(?i)(commit|sha\d*|md5|checksum|digest|hash|etag|uuid|guid|revision|integrity|version|build|example|sample)"
 HARMLESS_PATHS = r"(?i)(test|mock|fixture|example|sample|docs?/|\.lock|\.sum|\.min\.js|\.svg|\.map$)"
 FEATURES = ["length", "transitions", "words", "digits", "capitals", "harmless_path", "secret_before", "harmless_before", "harmless_after"]
@@ -45,16 +49,18 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per candidate: the id, ``at`` (its place among the text's words, from 0),
     ``candidate``, ``path``, and the words around it, ``before`` (two) and ``after``. Null
     texts have none; every row is searched, rows with null or repeated ids too."""
-    words = F.split(F.col("text"), BOUNDARY)
-    found = F.filter(F.transform("words", lambda w, i: F.when(w.rlike(CANDIDATE), F.struct(
-        i.alias("at"), w.alias("candidate"),
+    # Only assigned values begin with : or =.
+    parts = F.regexp_extract_all("text", F.lit(rf"{ASSIGNED}|[A-Za-z0-9+/_.-]++"), F.lit(0))
+    words = F.transform("parts", lambda w: F.when(w.rlike("^[:=]"), F.regexp_replace(w, VALUE, "$1$2$3")).otherwise(w))
+    found = F.filter(F.transform("parts", lambda w, i: F.when(w.rlike("^[:=]") | w.rlike(CANDIDATE), F.struct(
+        i.alias("at"), F.get("words", i).alias("candidate"),
         F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"),
         F.coalesce(F.get("words", i + 1), F.lit("")).alias("after")))), lambda x: x.isNotNull())
     path = col(path_col).cast("string") if path_col else F.lit(None).cast("string")
     return (docs.select(col(id_col).alias("id"), col(text_col).alias("text"), path.alias("path"))
-            # Most texts have no such run and are done here.
-            .where(F.col("text").rlike(rf"[A-Za-z0-9+/_.-]{{{LEAST},}}"))
-            .select("id", "path", words.alias("words")).select("id", "path", F.explode(found).alias("found"))
+            # Most texts have neither and are done here.
+            .where(F.col("text").rlike(rf"[A-Za-z0-9+/_.-]{{{LEAST},}}") | F.col("text").rlike(ASSIGNED))
+            .select("id", "path", parts.alias("parts")).select("id", "path", "parts", words.alias("words")).select("id", "path", F.explode(found).alias("found"))
             .select(F.col("id").alias(id_col), "found.*", "path"))
 
 

@@ -13,6 +13,15 @@ def test_candidates(spark):
     assert got == {(1, 2, "24be64439e3e49cf46b2", "set token", "and", "p"), (None, 0, "a1b2c3d4e5f6g7h8i9", "", "", "p")}
 
 
+def test_assigned_values_of_any_form(spark):
+    # Made-up passwords.
+    rows = [("password = hunter2", "hunter2"), ('db_password: "p@ss w&rd!#$"', "p@ss w&rd!#$"), ("PWD='correcthorse'", "correcthorse"),
+            ("?token=ab&c!&page=2", "ab&c!"), ('{"secret": "x"}', "x"), ("secret => wordsonly, then", "wordsonly"), ("a = b", None)]
+    df = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(rows)], "doc_id int, text string")
+    got = {x["doc_id"]: x["candidate"] for x in find_candidates(df, path_col=None).collect()}
+    assert got == {k: v for k, (_, v) in enumerate(rows) if v}
+
+
 def test_held_out_accuracy(spark):
     r = random.Random(3)
     hexes = lambda n: "a1" + "".join(r.choices("0123456789abcdef", k=n))
