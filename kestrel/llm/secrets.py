@@ -87,11 +87,11 @@ def with_features(findings: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, label_col: str = "secret", max_rows: int = TRAIN_ROWS, trees: int = 20, depth: int = 6
           ) -> PipelineModel | None:
     """A forest from findings (candidate, path, before, after) labelled true or false: at
-    most ``max_rows`` of them, the first by hash. None if they don't hold both labels."""
-    rows = (labelled.where(col(label_col).isNotNull()).select("candidate", "path", "before", "after",
-                                                              col(label_col).cast("double").alias("label"))
-            .orderBy(F.xxhash64("candidate", "before", "after", "path"), "label").limit(max_rows))
-    rows = with_features(rows).select("label", *FEATURES).cache()
+    most ``max_rows`` of them, half of each label, the first by hash. None if they don't hold both labels."""
+    rows = labelled.select("candidate", "path", "before", "after", col(label_col).cast("double").alias("label"))
+    true, false = (rows.where(F.col("label") == k).orderBy(F.xxhash64("candidate", "before", "after", "path")).limit(max_rows // 2)
+                   for k in (1, 0))
+    rows = with_features(true.unionByName(false)).select("label", *FEATURES).cache()
     try:
         if rows.select("label").distinct().count() < 2:
             return None

@@ -39,3 +39,9 @@ def test_held_out_accuracy(spark):
     assert train(found.where("secret")) is None and train(found.where("false")) is None
     assert classify(found.drop("secret"), None).where("secret").count() == 800
     assert classify(found.drop("secret").where("false"), model).count() == 0
+
+
+def test_rare_labels_are_learnt(spark):
+    rows = [(f"{k:032x}", "p", "commit", "", False) for k in range(3000)] + [(f"Zq{k}!xW", "p", "token", "", True) for k in range(5)]
+    df = spark.createDataFrame(rows, "candidate string, path string, before string, after string, secret boolean")
+    assert train(df, max_rows=100) is not None
