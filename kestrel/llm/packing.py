@@ -122,7 +122,7 @@ def plan(histogram: np.ndarray, depth: int = DEPTH) -> list[tuple[dict[int, int]
                 left[k] -= n * times
 
     use({steps: 1}, int(left[steps]))
-    if left.sum() > 2 * steps:
+    if left.any():
         ways = [c for c in _combinations(steps, depth) if len(c) > 1 and all(left[k] for k in c)]
         if ways:
             a = np.zeros((steps + 1, len(ways)))

@@ -36,6 +36,13 @@ def test_plan_uses_every_piece_once(seed):
     assert (used == h).all()
 
 
+def test_few_pieces_fill_their_windows():
+    h = np.zeros(65, np.int64)
+    for k, n in {2: 6, 3: 12, 10: 6, 13: 6, 16: 6, 17: 12, 31: 6, 41: 6, 44: 6, 59: 6}.items():
+        h[k] = n
+    assert sum(times for _, times in plan(h)) == 24  # full windows; the longest first take 25
+
+
 def test_every_id_has_one_place(spark):
     r = random.Random(5)
     words = "the quick <|endoftext|> naïve 12345 -- \n fox's jumps über 漢字".split(" ")
