@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, exact, minhash, neighbours, packing, privacy, substrings, toxicity
+from kestrel.llm import (bpe, exact, minhash, neighbours, packing, privacy, ranking, substrings, subwords, toxicity,
+                         whitening)
 
 # Session setting that holds the secret key of surrogates.
 PRIVACY_KEY = "kestrel.privacy.key"
@@ -63,3 +64,26 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents with equal texts, and the one of each that stays."""
     return exact.find_copies(table(spark, base, "documents"))
+
+
+def matching_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranking.rank(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable vector along the sixteen main components, with the figures of the fit."""
+    rows, fit = whitening.whiten(table(spark, base, "embeddings").select("vec_id", "embedding"))
+    explained = F.array(*map(F.lit, fit.explained)).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", F.get(explained, F.col("at")).alias("explained"),
+        F.lit(fit.identity_error).cast("double").alias("identity_error"))
+
+
+def piece_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's ids in a SentencePiece vocabulary and of the text they decode to."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return subwords.encode(table(spark, base, "documents").select("doc_id", "text")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
