@@ -49,6 +49,7 @@ class PieceEncoder:
         self.kinds = [p.type for p in model.pieces]
         self.score = {p.piece: p.score for p in model.pieces if p.type == NORMAL}
         self.ids = {name: i for i, name in enumerate(self.names) if self.kinds[i] == NORMAL}
+        self.codes = {name: i.to_bytes(4, "little") for name, i in self.ids.items()}
         self.bytes = [i for i, kind in enumerate(self.kinds) if kind == BYTE]
         self.byte_of = {i: b for b, i in enumerate(self.bytes)}
         self.end = self.names.index(model.trainer_spec.eos_piece)
@@ -85,12 +86,9 @@ class PieceEncoder:
 
     def agree(self, left: str, right: str) -> bool:
         """Whether merging leaves these two pieces beside each other (left may be empty)."""
-        key = left, right
-        found = self.agreed.get(key)
-        if found is None:
-            if len(self.agreed) >= REMEMBER:
-                self.agreed.clear()
-            found = self.agreed[key] = self.merge(left + right) == [x for x in key if x]
+        if len(self.agreed) >= REMEMBER:
+            self.agreed.clear()
+        found = self.agreed[left, right] = self.merge(left + right) == ([left, right] if left else [right])
         return found
 
     def search(self, part: str) -> list[str]:
@@ -98,28 +96,32 @@ class PieceEncoder:
         longest = [""] * len(part)
         for last, name in self.matcher.iter(part):  # of pieces with one start, the longest ends last
             longest[last - len(name) + 1] = name
-        failed = bytearray(len(part) // 8 + 1)
-        out, at, piece = [], 0, longest[0]
+        failed, size, agreed = bytearray(len(part) // 8 + 1), len(part), self.agreed
+        out, at, last, piece = [], 0, "", longest[0]
         while True:
             after = at + len(piece)
-            if not failed[after >> 3] >> (after & 7) & 1 and self.agree(out[-1] if out else "", piece):
-                out.append(piece)
-                if after == len(part):
-                    return out
-                at, piece = after, longest[after]
-                continue
+            if not failed[after >> 3] >> (after & 7) & 1:
+                fits = agreed.get((last, piece))
+                if self.agree(last, piece) if fits is None else fits:
+                    out.append(piece)
+                    if after == size:
+                        return out
+                    at, last, piece = after, piece, longest[after]
+                    continue
             piece = self.shorter[piece]
             if piece is None:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = out.pop()
                 at -= len(piece)
+                last = out[-1] if out else ""
 
     def _part(self, part: str) -> tuple[bytes, str]:
         if len(part) == 1 and part not in self.ids:
             ids = [self.bytes[b] for b in part.encode()]
+            found = np.array(ids, "<i4").tobytes(), self._text(ids)
         else:
-            ids = [self.ids[name] for name in self.search(part)]
-        found = np.array(ids, "<i4").tobytes(), self._text(ids)
+            names = self.search(part)
+            found = b"".join([self.codes[name] for name in names]), "".join(names).replace(SPACE, " ")
         if len(self.known) >= REMEMBER:
             self.known.clear()
         if len(part) < 100:
