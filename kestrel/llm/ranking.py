@@ -104,8 +104,9 @@ class Strata:
         return best
 
 
-def _search(indexed: DataFrame, queries: list[tuple[np.ndarray, np.ndarray]], weight: np.ndarray, k: int) -> DataFrame:
-    """indexed: id, m, terms and tf, sorted by m within partitions. Returns each partition's best."""
+def _search(indexed: DataFrame, queries: dict[int, tuple[np.ndarray, np.ndarray]], weight: np.ndarray, k: int) -> DataFrame:
+    """indexed: id, m, terms and tf, sorted by m within partitions; queries: terms and how often
+    they occur, by id. Returns each partition's best."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
         for batch in batches:
@@ -113,11 +114,11 @@ def _search(indexed: DataFrame, queries: list[tuple[np.ndarray, np.ndarray]], we
                 ids, m, found, tf = batch.slice(i, BLOCK_DOCS).columns
                 row = np.repeat(np.arange(len(ids)), found.value_lengths().to_numpy())
                 strata = Strata(ids.to_numpy(), m.to_numpy(), row, found.flatten().to_numpy(), tf.flatten().to_numpy(), weight)
-                best = [strata.search(*query, k, own) for query, own in zip(queries, best)]
+                best = [strata.search(*query, k, own) for query, own in zip(queries.values(), best)]
         sizes = [len(score) for score, _ in best]
-        yield pa.record_batch([np.repeat(np.arange(len(queries)), sizes), np.concatenate([ids for _, ids in best]),
-                               np.concatenate([score for score, _ in best])], names=["query", "id", "score"])
-    return indexed.mapInArrow(run, "query long, id long, score long")
+        yield pa.record_batch([np.repeat(list(queries), sizes), np.concatenate([ids for _, ids in best]),
+                               np.concatenate([score for score, _ in best])], names=["query_id", "id", "score"])
+    return indexed.mapInArrow(run, "query_id long, id long, score long")
 
 
 def rank(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text",
@@ -152,9 +153,8 @@ def rank(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id
         # Equal m may hold many documents, so their ids split them further.
         m = F.expr(f"{100 - LENGTH_SHARE} + {LENGTH_SHARE} * cast(n as decimal(38, 0)) * {n_docs} div {n_terms or 1}")
         indexed = counted.select("id", m.cast("long").alias("m"), "terms", "tf").repartitionByRange("m", "id").sortWithinPartitions("m")
-        lists = [(np.array([vocabulary[t] for t in own], np.int64), np.array(list(own.values()), np.int64)) for own in asked.values()]
-        names = spark.createDataFrame(list(enumerate(asked)), "query long, query_id long")
-        found = _search(indexed, lists, weight, k).join(F.broadcast(names), "query")  # a row for each query of the block
+        found = _search(indexed, {query: (np.array([vocabulary[t] for t in own], np.int64), np.array(list(own.values()), np.int64))
+                                  for query, own in asked.items()}, weight, k)
         out = found if out is None else out.unionByName(found)
     if out is None:
         out = spark.createDataFrame([], "query_id long, id long, score long")
