@@ -3,7 +3,7 @@ as-of labelling."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,45 +107,85 @@ def reconcile(pays: DataFrame, receipts: DataFrame) -> DataFrame:
                     p["seq"].alias("pay_seq"), r["seq"].alias("receipt_seq"))
 
 
-def reconcile_with_timeout(pays: DataFrame, receipts: DataFrame, delay: int,
-                           expire_after: int) -> DataFrame:
-    """Reconciliation with expiry. The watermark before a row is the smaller,
-    over the two inputs, of the highest event time among that input's
-    earlier arrivals, minus ``delay`` (no watermark until both inputs have
-    one). Each input's high mark is a keyless prefix maximum over arrival
-    order, split into ranges by :mod:`scan`. Then, per tx_id in arrival
-    order: pending rows with ``watermark > t + expire_after`` are dropped,
-    and an arriving row pairs with the other side's pending row only when
-    their times differ by at most ``expire_after``; otherwise it becomes its
-    side's pending row. This per-transaction state machine streams through
-    partitions sorted by (tx_id, seq), see :mod:`fold`."""
-    u = tagged_union(pays, receipts)
-    u = scan.running(u, [], ["seq"], {
-        "_mp": ("max", F.when(F.col("side") == 0, F.col("ts"))),
-        "_mr": ("max", F.when(F.col("side") == 1, F.col("ts"))),
-    }, exclusive=True)
-    u = u.withColumn("_wm", F.when(F.col("_mp").isNotNull() & F.col("_mr").isNotNull(),
-                                   F.least("_mp", "_mr") - F.lit(delay))).drop("_mp", "_mr")
-
-    def step(key, rows):
+def match_pending(rows: DataFrame, expire_after: int) -> DataFrame:
+    """Follow each transaction's rows (``tx_id, side, seq, ts, order_id, pay_channel, _wm``: the
+    watermark before the row) in arrival order. Each side holds one pending row at most. A row
+    pairs with the other side's pending row if their times differ by at most ``expire_after``
+    and the watermark hasn't passed that row's time by more; else it becomes its side's.
+
+    Returns pairs, rows that stay alone (replaced or expired) and rows still pending, told
+    apart by ``kind``: 'pair', 'alone', 'pending'. A transaction with one row per side, as
+    nearly all have, needs a single comparison; only others walk through their rows."""
+    row = F.struct("seq", "side", "ts", "order_id", "pay_channel", "_wm")
+    sides = rows.groupBy("tx_id").agg(
+        *[F.count_if(F.col("side") == s).alias(f"n{s}") for s in (0, 1)],
+        *[F.max(F.when(F.col("side") == s, row)).alias(name) for s, name in ((0, "p"), (1, "r"))])
+    several = (F.col("n0") > 1) | (F.col("n1") > 1)
+    p, r = F.col("p"), F.col("r")
+    first, second = F.when(r["seq"] >= p["seq"], p).otherwise(r), F.when(r["seq"] >= p["seq"], r).otherwise(p)
+    meet = ((F.abs(p["ts"] - r["ts"]) <= expire_after)
+            & F.coalesce(second["_wm"] <= first["ts"] + F.lit(expire_after), F.lit(True)))
+
+    def out(p: Column, r: Column, kind: str) -> Column:
+        return F.struct(p["order_id"].alias("order_id"), p["ts"].alias("pay_ts"), r["ts"].alias("receipt_ts"),
+                        r["pay_channel"].alias("pay_channel"), p["seq"].alias("pay_seq"), r["seq"].alias("receipt_seq"),
+                        F.lit(kind).alias("kind"))
+    none = F.lit(None).cast(sides.schema["p"].dataType)
+    single = F.when(meet, F.array(out(p, r, "pair"))).otherwise(F.array_compact(F.array(
+        F.when(p.isNotNull(), out(p, none, "pending")), F.when(r.isNotNull(), out(none, r, "pending")))))
+    plain = sides.where(~several).select("tx_id", F.inline(single))
+
+    def walk(key, own):
         pending = {0: None, 1: None}
-        for rec in rows:
-            wm = rec["_wm"]
-            if wm is not None:
-                for s in (0, 1):
-                    q = pending[s]
-                    if q is not None and wm > q["ts"] + expire_after:
-                        pending[s] = None
+        for rec in own:
+            for s in (0, 1):
+                q = pending[s]
+                if q is not None and rec["_wm"] is not None and rec["_wm"] > q["ts"] + expire_after:
+                    pending[s] = None
+                    yield _sole(q, "alone")
             side = rec["side"]
             o = pending[1 - side]
             if o is not None and abs(o["ts"] - rec["ts"]) <= expire_after:
-                p, r = (rec, o) if side == 0 else (o, rec)
                 pending[1 - side] = None
-                yield _pair(p, r)
+                yield {**(_pair(rec, o) if side == 0 else _pair(o, rec)), "kind": "pair"}
             else:
+                if pending[side] is not None:
+                    yield _sole(pending[side], "alone")
                 pending[side] = rec
+        yield from (_sole(q, "pending") for q in pending.values() if q is not None)
+
+    busy = sides.where(several).select(F.col("tx_id").alias("_tx"))
+    walked = rows.join(busy, F.col("tx_id").eqNullSafe(F.col("_tx")), "left_semi")
+    return plain.unionByName(keyed_fold(walked, ["tx_id"], ["seq", "side"], walk, T.StructType(
+        [*PAIR_SCHEMA.fields, T.StructField("kind", T.StringType())])))
+
+
+def _sole(row: dict, kind: str) -> dict:
+    own = ({"order_id": row["order_id"], "pay_ts": row["ts"], "pay_seq": row["seq"]} if row["side"] == 0 else
+           {"receipt_ts": row["ts"], "pay_channel": row["pay_channel"], "receipt_seq": row["seq"]})
+    return {"tx_id": row["tx_id"], **own, "kind": kind}
 
-    return keyed_fold(u, ["tx_id"], ["seq", "side"], step, PAIR_SCHEMA)
+
+def high_marks(rows: DataFrame) -> DataFrame:
+    """Add the highest time among each side's earlier rows, ``_mp`` and ``_mr``."""
+    return scan.running(rows, [], ["seq"], {
+        "_mp": ("max", F.when(F.col("side") == 0, F.col("ts"))),
+        "_mr": ("max", F.when(F.col("side") == 1, F.col("ts")))}, exclusive=True)
+
+
+def slower(mp: Column, mr: Column, delay: int) -> Column:
+    """Watermark of two inputs: that of the slower one, none until both have one."""
+    return F.when(mp.isNotNull() & mr.isNotNull(), F.least(mp, mr) - F.lit(delay))
+
+
+def reconcile_with_timeout(pays: DataFrame, receipts: DataFrame, delay: int,
+                           expire_after: int) -> DataFrame:
+    """Reconciliation with expiry: the pairs of :func:`match_pending`. The watermark before a
+    row is the smaller, over the two inputs, of the highest event time among that input's
+    earlier arrivals, minus ``delay``. Both are keyless prefix maxima over arrival order, split
+    into ranges by :mod:`scan`."""
+    rows = high_marks(tagged_union(pays, receipts)).withColumn("_wm", slower(F.col("_mp"), F.col("_mr"), delay))
+    return match_pending(rows, expire_after).where("kind = 'pair'").drop("kind")
 
 
 def asof_label(rows: DataFrame, control: DataFrame, ts: str, control_ts: str,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import parse_reading
 from ..session import work_path
 from ..sources import stream_feed
-from ..streaming import stored
+from ..streaming import stored, watches
 from ..streaming.jobs import run
 
 
@@ -43,3 +43,31 @@ def temperature_windows_repaired(spark: SparkSession, base: str) -> DataFrame:
         ["id"], "seq", "ts", "temperature", 15, delay=2, allowed=1)
     return stored.merge_late_rows(windows, late, ["id"], "ts", "temperature", 15).withColumnsRenamed(
         {"stream_total": "stream_sum", "total": "sum_temperature"})
+
+
+def login_stream_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated failures of an account, single failures that timed out, and logins that came too
+    late to judge. Each kind has its own folder below the job's."""
+    return watches.watch_logins(stream_feed(spark, base, "logins"), work_path(spark, "login_alerts", fresh=True))
+
+
+def order_receipt_stream_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Payments paired with provider receipts as both arrive, and every one that stays alone.
+    Pairs and lone rows have folders of their own below the job's."""
+    payments = stream_feed(spark, base, "order_events").where("event_type = 'pay'")
+    return watches.audit_payments(payments, stream_feed(spark, base, "receipts"),
+                                  work_path(spark, "payment_audit", fresh=True)).drop("kind")
+
+
+def hot_items_stream_top3(spark: SparkSession, base: str) -> DataFrame:
+    """The three most viewed items per 30 s window sliding by 10 s, kept current as late views arrive."""
+    board, _ = watches.hot_item_board(stream_feed(spark, base, "user_behavior"), work_path(spark, "hot_items", fresh=True))
+    return board
+
+
+def temperature_stream_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Every temperature reading, labelled '1' if the operator switch stood at '1' at its time, else 'other'."""
+    rows = watches.label_readings(stream_feed(spark, base, "temperatures"), stream_feed(spark, base, "control_flags"),
+                                  work_path(spark, "temperature_labels", fresh=True))
+    return rows.select("seq", "id", "ts", "temperature",
+                       F.when(F.col("flag") == "1", "1").otherwise("other").alias("label"))
