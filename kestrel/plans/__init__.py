@@ -117,4 +117,11 @@ JOBS = {
     "water_stream_tumble_sum": continuous.water_stream_tumble_sum,
     "sensor_topic_minute_sums": continuous.sensor_topic_minute_sums,
     "temperature_windows_repaired": continuous.temperature_windows_repaired,
+    "water_stream_rise_alerts": continuous.water_stream_rise_alerts,
+    "login_stream_alerts": continuous.login_stream_alerts,
+    "shopper_sessions_stream": continuous.shopper_sessions_stream,
+    "order_receipt_stream_audit": continuous.order_receipt_stream_audit,
+    "hot_items_stream_top3": continuous.hot_items_stream_top3,
+    "temperature_stream_labels": continuous.temperature_stream_labels,
+    "pay_receipt_change_feed": continuous.pay_receipt_change_feed,
 }

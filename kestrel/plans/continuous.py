@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import parse_reading
 from ..session import work_path
 from ..sources import stream_feed
-from ..streaming import stored, watches
+from ..operators.joins import tagged_union
+from ..streaming import stateful, stored, watches
 from ..streaming.jobs import run
 
 
@@ -71,3 +72,21 @@ def temperature_stream_labels(spark: SparkSession, base: str) -> DataFrame:
                                   work_path(spark, "temperature_labels", fresh=True))
     return rows.select("seq", "id", "ts", "temperature",
                        F.when(F.col("flag") == "1", "1").otherwise("other").alias("label"))
+
+
+def water_stream_rise_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Sensors whose level hasn't fallen for 5 s after a rise, also while they are silent."""
+    return stateful.rise_alerts(stream_feed(spark, base, "water_levels"), work_path(spark, "rise_alerts", fresh=True))
+
+
+def shopper_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Visits of each shopper, split by half an hour of inactivity, with what they viewed and bought."""
+    return stateful.sessions(stream_feed(spark, base, "user_behavior"), work_path(spark, "sessions", fresh=True))
+
+
+def pay_receipt_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Changes of the payments matched with receipts: lone rows appear at once and are withdrawn
+    when their partner arrives."""
+    payments = stream_feed(spark, base, "order_events").where("event_type = 'pay'")
+    return stateful.outer_join_changes(tagged_union(payments, stream_feed(spark, base, "receipts")),
+                                       work_path(spark, "payment_changes", fresh=True))

@@ -5,19 +5,24 @@ import random
 
 import pytest
 
-from kestrel.streaming import watches
+from kestrel.operators.joins import tagged_union
 from kestrel.sources.schemas import FEEDS
+from kestrel.streaming import stateful, watches
+
+
+# Arrival positions are this large, beyond what doubles can tell apart.
+FIRST = 177 * 10**15
 
 
 class Feed:
-    """Rows of some feeds, which arrive in files one after the other, by their last column if it is a number."""
+    """Rows of some feeds, which arrive in files one after the other, by ``seq`` if they have one."""
 
     def __init__(self, spark, path, **tables):
         self.spark, self.path, self.tables = spark, path, tables
 
     def arrive(self, part, parts):
         for name, rows in self.tables.items():
-            place = [row[-1] if isinstance(row[-1], int) else i * 50 for i, row in enumerate(rows)]
+            place = [row[FEEDS[name].names.index("seq")] % 10**6 if "seq" in FEEDS[name].names else i * 50 for i, row in enumerate(rows)]
             own = [row for row, at in zip(rows, place) if min(at * parts // 300, parts - 1) == part]
             self.spark.createDataFrame(own, FEEDS[name]).coalesce(1).write.mode("append").parquet(f"{self.path}/{name}")
 
@@ -146,3 +151,77 @@ def test_labels(read):
     got = read(lambda stream, out: watches.label_readings(stream("temperatures"), stream("control_flags"), out),
                temperatures=rows, control_flags=flags)
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def test_rise_alerts(read):
+    r = random.Random(5)
+    clock = sorted(r.randint(0, 60_000) for _ in range(300))
+    rows = [(r.choice("aaabc"), i, r.choice([None, 1.0, 2.0, 2.0, 3.0]), FIRST + i, clock[i]) for i in range(280)]
+    rows += [("b", i, 5.0, FIRST + i, 90_000 + i) for i in range(280, 300)]  # the others are silent from here on
+    last, timer, expected = {}, {}, []
+    for id_, _, vc, seq, proc in rows:
+        if vc is None:
+            continue
+        if id_ in timer and proc >= timer[id_][0]:
+            expected.append((id_, *timer.pop(id_)))
+        if id_ not in last or vc > last[id_]:
+            timer.setdefault(id_, (proc + 5000, seq))
+        elif vc < last[id_]:
+            timer.pop(id_, None)
+        last[id_] = vc
+    expected += [(id_, *t) for id_, t in timer.items()]
+    outs = []
+
+    def job(stream, out):
+        outs.append(out)
+        return stateful.rise_alerts(stream("water_levels"), out)
+    got = read(job, water_levels=rows)
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert sorted(x["ts"] for x in got.sparkSession.read.parquet(outs[0] + "/main").collect()) == list(range(300))
+
+
+def test_sessions(read):
+    r = random.Random(6)
+    rows = [(r.choice([1, 1, 2, 3]), r.randint(1, 9), None, r.choice(["pv", "buy", "cart"]), r.randint(0, 900) * 10, i) for i in range(300)]
+    expected = []
+    for user in (1, 2, 3):
+        own, last = [], None
+        for _, item, _, behavior, ts, _ in sorted((x for x in rows if x[0] == user), key=lambda x: x[4]):
+            if last is None or ts - last > 100:
+                own.append([])
+            own[-1].append((ts, item, behavior))
+            last = ts
+        expected += [(user, s[0][0], s[-1][0], len(s), len({x[1] for x in s}), *(sum(x[2] == b for x in s) for b in ("pv", "buy")))
+                     for s in own]
+    got = read(lambda stream, out: stateful.sessions(stream("user_behavior"), out, gap=100), user_behavior=rows)
+    assert got.columns == ["user_id", "session_start", "session_end", "events", "items", "views", "purchases"]
+    assert sorted(map(tuple, got.collect())) == sorted(expected) and len(expected) > 20
+
+
+def test_outer_join_changes(read):
+    r = random.Random(7)
+    sides = [(f"t{r.randint(0, 90)}", r.random() < 0.5, i) for i in range(300)]
+    pays = [(FIRST + seq, "pay", tx, seq * 2, FIRST + seq) for tx, pay, seq in sides if pay]
+    receipts = [(tx, "card", seq * 2, FIRST + seq) for tx, pay, seq in sides if not pay]
+    # The join as it stands after each row, by its definition.
+    def join(rows):
+        out = set()
+        for tx in {tx for tx, _, _ in rows}:
+            p, q = ([seq for t, pay, seq in rows if t == tx and pay == side] for side in (True, False))
+            out |= {(tx, a, b) for a in p or [None] for b in q or [None]}
+        return out
+    expected, before = [], set()
+    for k in range(1, len(sides) + 1):
+        now = join(sides[:k])
+        expected += [(k - 1, op, *row) for op, rows in (("-", before - now), ("+", now - before)) for row in rows]
+        before = now
+
+    def job(stream, out):
+        return stateful.outer_join_changes(tagged_union(stream("order_events"), stream("receipts")), out)
+    got = read(job, order_events=pays, receipts=receipts)
+    got = got.collect()
+    rows = [(x["seq"] - FIRST, x["op"], x["tx_id"], *(s if s is None else s - FIRST for s in (x["pay_seq"], x["receipt_seq"]))) for x in got]
+    assert sorted(rows, key=str) == sorted(expected, key=str)
+    for x, (*_, pay, receipt) in zip(got, rows):
+        assert (x["order_id"], x["pay_ts"]) == ((None, None) if pay is None else (x["pay_seq"], 2 * pay))
+        assert (x["pay_channel"], x["receipt_ts"]) == ((None, None) if receipt is None else ("card", 2 * receipt))
