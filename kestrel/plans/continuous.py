@@ -11,7 +11,7 @@ from ..session import work_path
 from ..sources import stream_feed
 from ..operators.joins import tagged_union
 from ..streaming import stateful, stored, watches
-from ..streaming.jobs import run
+from ..streaming.steps import run
 
 
 def water_stream_tumble_sum(spark: SparkSession, base: str) -> DataFrame:

@@ -17,15 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import parse_reading, words
 from ..sinks import topic as topic_sink
-
-
-def run(query_builder, timeout_s: float | None = None):
-    """Start a query and wait for it to finish its available input."""
-    q = query_builder.trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
-    if q.isActive:
-        q.stop()
-    return q
+from .steps import StepTable, run
 
 
 # ---- resumable word count -------------------------------------------------------
@@ -36,46 +28,15 @@ def word_counts_stream(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-class SnapshotSink:
-    """Idempotent per-batch sink for complete-mode results. Each attempt of
-    batch ``b`` writes its full snapshot to a new folder
-    ``<path>/batch=<b>/<attempt>`` and then a commit marker naming it; a
-    replayed batch writes another attempt with the same content. Readers take
-    a committed attempt of the highest batch. Nothing is ever deleted."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        import uuid
-        spark = df.sparkSession
-        attempt = uuid.uuid4().hex
-        df.write.parquet(f"{self.path}/batch={batch_id}/{attempt}")
-        spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string").write.json(
-            f"{self.path}/_commits/{batch_id}-{attempt}")
-
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        commits = spark.read.schema("batch long, attempt string").json(f"{self.path}/_commits/*")
-        last = commits.orderBy(F.col("batch").desc(), F.col("attempt")).limit(1).collect()
-        if not last:
-            return spark.createDataFrame([], schema)
-        b, a = last[0]["batch"], last[0]["attempt"]
-        return spark.read.schema(schema).parquet(f"{self.path}/batch={b}/{a}")
-
-
-WORD_COUNT = T.StructType([T.StructField("word", T.StringType()),
-                           T.StructField("cnt", T.LongType())])
-
-
 def resumable_word_count(lines: DataFrame, out_path: str, checkpoint: str,
                          line_col: str = "line") -> DataFrame:
-    """Run the word count over everything available, resuming from the
-    checkpoint, and return the committed counts."""
-    sink = SnapshotSink(out_path)
-    counts = word_counts_stream(lines, line_col)
-    run(counts.writeStream.outputMode("complete").foreachBatch(sink)
+    """Run the word count over everything available, resuming from the checkpoint, and return
+    the counts. Each batch writes all counts; those of the last one stand."""
+    table = StepTable(lines.sparkSession, out_path, "word string, cnt long", ["word"])
+    run(word_counts_stream(lines, line_col).writeStream.outputMode("complete")
+        .foreachBatch(lambda counts, batch_id: table.write(counts.withColumn("kind", F.lit("count")), batch_id))
         .option("checkpointLocation", checkpoint))
-    return sink.read(lines.sparkSession, WORD_COUNT)
+    return table.results().where(F.col("batch") == table.last()).select("word", "cnt")
 
 
 # ---- CSV readings to JSON records -----------------------------------------------
@@ -130,23 +91,24 @@ def dedup_daily_stream(readings: DataFrame, silence: int = 86_400_000) -> DataFr
 
 # ---- hot items on a stream --------------------------------------------------------
 
+RANKED = "window_start long, window_end long, item_id long, cnt long, rk int"
+
+
 def hot_items_stream(behavior: DataFrame, out_path: str, checkpoint: str, delay_s: int = 2,
                      n: int = 3):
     """Streaming form of the hot-item ranking: page views counted per item in
     30 s windows sliding by 10 s with a watermark of ``delay_s``; each window
     is ranked once, when the watermark closes it, and written to
-    ``<out_path>/batch=<id>`` (overwritten on replay, so the sink is
-    idempotent). Returns the finished query."""
+    ``out_path``. Returns the finished query."""
     from .windows import rank_closed_windows, window_aggregate_stream
     pv = behavior.where(F.col("behavior") == "pv").select("item_id", "ts")
     counts = window_aggregate_stream(pv, ["item_id"], "ts", "s", 30, 10, delay_s,
                                      [F.count(F.lit(1)).alias("cnt")])
 
+    table = StepTable(behavior.sparkSession, out_path, RANKED)
+
     def sink(ranked, batch_id):
-        # Each batch attempt gets its own folder; a replay adds an identical copy
-        # that readers skip by keeping one attempt per batch (see read_ranked_batches).
-        import uuid
-        ranked.write.parquet(f"{out_path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        table.write(ranked.withColumn("kind", F.lit("ranking")), batch_id)
 
     return run(counts.writeStream.outputMode("append")
                .foreachBatch(rank_closed_windows(counts, "item_id", n, sink))
@@ -154,7 +116,5 @@ def hot_items_stream(behavior: DataFrame, out_path: str, checkpoint: str, delay_
 
 
 def read_ranked_batches(spark: SparkSession, out_path: str) -> DataFrame:
-    """The rankings written by :func:`hot_items_stream`, one attempt per batch."""
-    df = spark.read.parquet(out_path)
-    first = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return df.join(first, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    """The rankings written by :func:`hot_items_stream`."""
+    return StepTable(spark, out_path, RANKED).results().drop("kind", "batch")

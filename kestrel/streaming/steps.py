@@ -17,17 +17,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .jobs import run
-
 OPEN = "open"
 _DONE = "done"  # one empty row that every batch writes, so that the last one is known
 
 
+def run(query_builder, timeout_s: float | None = None):
+    """Start a query and wait for it to finish its available input."""
+    q = query_builder.trigger(availableNow=True).start()
+    q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
+    if q.isActive:
+        q.stop()
+    return q
+
+
 class StepTable:
-    """The rows that a stream's steps wrote to a folder. ``schema`` leaves out ``kind`` and ``batch``."""
+    """The rows that a stream's steps wrote to a folder. ``schema`` leaves out ``kind`` and
+    ``batch``. Rows of a batch count once if they are equal, or equal in ``key`` if given."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str] | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), f"{schema}, kind string"
+        self.key = key and [*key, "kind"]
+        self.write(spark.createDataFrame([], self.schema), -1)  # what the first batch finds
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         done = self.spark.createDataFrame([(_DONE,)], "kind string")
@@ -40,7 +50,8 @@ class StepTable:
     def results(self, before: int | None = None) -> DataFrame:
         """What all batches settled, or those before one."""
         rows = self._read().where(~F.col("kind").isin(OPEN, _DONE))
-        return (rows if before is None else rows.where(F.col("batch") < before)).distinct()
+        rows = rows if before is None else rows.where(F.col("batch") < before)
+        return rows.dropDuplicates(self.key and [*self.key, "batch"])
 
     def last(self) -> int:
         return self._read().where(F.col("kind") == _DONE).agg(F.max("batch")).first()[0]
@@ -48,18 +59,18 @@ class StepTable:
     def left_open(self, batch_id: int) -> DataFrame:
         """What a batch handed on."""
         rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch_id}")
-        return rows.where(F.col("kind") == OPEN).drop("kind").distinct()
+        return rows.where(F.col("kind") == OPEN).dropDuplicates(self.key).drop("kind")
 
 
 def run_steps(stream: DataFrame, path: str, schema: str,
-              step: Callable[[DataFrame, DataFrame, Callable[[], DataFrame]], DataFrame]) -> tuple[DataFrame, DataFrame]:
+              step: Callable[[DataFrame, DataFrame, Callable[[], DataFrame]], DataFrame],
+              key: list[str] | None = None, checkpoint: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Run ``step(new rows, open rows, results)`` over everything available in the stream, going
     on from the last run over the same path; ``results()`` reads what earlier batches settled.
     Returns the results so far (with ``kind`` and ``batch``) and the rows still open."""
-    table = StepTable(stream.sparkSession, path + "/rows", schema)
-    table.write(table.spark.createDataFrame([], table.schema), -1)  # what the first batch finds
+    table = StepTable(stream.sparkSession, path + "/rows", schema, key)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         table.write(step(batch, table.left_open(batch_id - 1), lambda: table.results(batch_id)), batch_id)
-    run(stream.writeStream.foreachBatch(add).option("checkpointLocation", path + "/checkpoint"))
+    run(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint or path + "/checkpoint"))
     return table.results(), table.left_open(table.last())

@@ -7,35 +7,11 @@ released long ago, and neither batch sizes nor restarts change a result.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import lateness
-from .jobs import run
-
-
-class BatchTable:
-    """A folder that holds the rows of every micro-batch once. Each attempt at a batch writes
-    a folder of its own, then a marker that names it. A batch replayed after a failure may have
-    several; readers take the first by name. Nothing is ever deleted."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        attempt = "a" + uuid.uuid4().hex
-        df.write.parquet(f"{self.path}/rows/batch={batch_id}/attempt={attempt}")
-        df.sparkSession.createDataFrame([(batch_id, attempt)], "batch long, attempt string").write.json(
-            f"{self.path}/commits/{batch_id}-{attempt}")
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Rows of all committed batches, with their ``batch``."""
-        commits = (spark.read.schema("batch long, attempt string").json(f"{self.path}/commits/*")
-                   .groupBy("batch").agg(F.min("attempt").alias("attempt")))
-        rows = spark.read.schema(f"{schema}, batch long, attempt string").parquet(f"{self.path}/rows")
-        return rows.join(commits, ["batch", "attempt"]).drop("attempt")
+from .steps import OPEN, run_steps
 
 
 def _start(ts: str, size: int) -> Column:
@@ -54,15 +30,12 @@ def window_sums(stream: DataFrame, path: str, checkpoint: str, keys: list[str],
     With ``delay``, only windows that the watermark (highest ``ts`` so far minus delay) has
     passed are returned; those still open follow in a later run.
     """
-    table = BatchTable(path)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.groupBy(*keys, _start(ts, size).alias("window_start")).agg(
+    def step(batch: DataFrame, before: DataFrame, results) -> DataFrame:
+        return batch.groupBy(*keys, _start(ts, size).alias("window_start")).agg(
             F.count(F.lit(1)).alias("cnt"), F.sum(F.col(value).cast("double")).alias("total"),
-            F.max(F.col(ts).cast("long")).alias("last")), batch_id)
-    run(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
-    parts = table.read(stream.sparkSession,
-                       _types(stream, keys) + "window_start long, cnt long, total double, last long")
+            F.max(F.col(ts).cast("long")).alias("last")).withColumn("kind", F.lit("sum"))
+    parts, _ = run_steps(stream, path, _types(stream, keys) + "window_start long, cnt long, total double, last long", step,
+                         [*keys, "window_start"], checkpoint)
     out = (parts.groupBy(*keys, "window_start").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
            # Null for the last window before the end of the 64-bit range.
            .withColumn("window_end", F.try_add("window_start", F.lit(size).cast("long"))))
@@ -78,29 +51,28 @@ def sums_and_late_rows(stream: DataFrame, path: str, checkpoint: str, keys: list
     A row is late if the watermark (highest ``ts`` among rows that arrived before, minus
     ``delay``) had passed its window's end by ``allowed`` or more. The stream has to bring rows
     in arrival order, batch by batch; ``order`` tells it within a batch. The highest time so far
-    is stored with each batch, so a restart goes on from it.
+    is handed on with each batch, so a restart goes on from it.
 
     Returns (windows: keys, window_start, cnt, total; late rows: keys, ts, value, order).
     """
-    sums, late, marks = (BatchTable(f"{path}/{name}") for name in ("sums", "late", "marks"))
     start, columns = _start(ts, size), [*keys, ts, value, order]
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        spark, before = batch.sparkSession, None
-        if batch_id:
-            before = marks.read(spark, "mark long").where(F.col("batch") < batch_id).agg(F.max("mark")).first()[0]
+    def step(batch: DataFrame, before: DataFrame, results) -> DataFrame:
+        # One open row keeps the highest time.
+        old = before.agg(F.max("mark")).first()[0]
         rows = lateness.with_high_mark(batch.select(*columns), order, ts, "_mark")
-        mark = F.greatest("_mark", F.lit(before).cast("long"))
+        mark = F.greatest("_mark", F.lit(old).cast("long"))
         is_late = F.coalesce(mark - F.lit(delay) >= start + F.lit(size + allowed), F.lit(False))
-        sums.write(rows.where(~is_late).groupBy(*keys, start.alias("window_start")).agg(
-            F.count(F.lit(1)).alias("cnt"), F.sum(F.col(value).cast("double")).alias("total")), batch_id)
-        late.write(rows.where(is_late).select(*columns), batch_id)
-        marks.write(batch.agg(F.max(F.col(ts).cast("long")).alias("mark")), batch_id)
-    run(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
-    spark = stream.sparkSession
-    windows = (sums.read(spark, _types(stream, keys) + "window_start long, cnt long, total double")
-               .groupBy(*keys, "window_start").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total")))
-    return windows, late.read(spark, _types(stream, columns).rstrip(", ")).select(*columns)
+        sums = rows.where(~is_late).groupBy(*keys, start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("cnt"), F.sum(F.col(value).cast("double")).alias("total")).withColumn("kind", F.lit("sum"))
+        high = batch.agg(F.greatest(F.max(F.col(ts).cast("long")), F.lit(old).cast("long")).alias("mark")).withColumn("kind", F.lit(OPEN))
+        return (sums.unionByName(rows.where(is_late).select(*columns, F.lit("late").alias("kind")), allowMissingColumns=True)
+                .unionByName(high, allowMissingColumns=True))
+    schema = _types(stream, columns) + "window_start long, cnt long, total double, mark long"
+    rows, _ = run_steps(stream, path, schema, step, [*keys, "window_start", order], checkpoint)
+    windows = (rows.where("kind = 'sum'").groupBy(*keys, "window_start")
+               .agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total")))
+    return windows, rows.where("kind = 'late'").select(*columns)
 
 
 def merge_late_rows(windows: DataFrame, late: DataFrame, keys: list[str], ts: str, value: str, size: int) -> DataFrame:

@@ -1,6 +1,8 @@
 """Stored window sums over input that comes in several runs, with results worked out by hand."""
 
-from kestrel.streaming import stored
+import pytest
+
+from kestrel.streaming import jobs, steps, stored
 
 
 def _feed(spark, path, rows):
@@ -33,3 +35,26 @@ def test_late_rows_are_kept_apart_and_merged(spark, tmp_path):
         [5, 6], [("a", 0, 15, 2, 5.0, 1, 3, 13.0), ("a", 15, 30, 2, 3.0, 0, 2, 3.0), ("b", 0, 15, 0, None, 1, 1, None)])
     # After a restart, the highest time of earlier runs still counts.
     assert run([("a", 5, 1.0, 7)])[0] == [5, 6, 7]
+
+
+def test_word_count_survives_a_failure_inside_a_batch(spark, tmp_path, monkeypatch):
+    feed, out, at = (str(tmp_path / x) for x in ("feed", "out", "checkpoint"))
+
+    def count(lines):
+        spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.mode("append").parquet(feed)
+        return lambda: sorted(map(tuple, jobs.resumable_word_count(
+            spark.readStream.schema("line string").parquet(feed), out, at).collect()))
+    assert count(["a b", "a"])() == [("a", 2), ("b", 1)]
+    write = steps.StepTable.write
+
+    def fail(table, rows, batch_id):
+        write(table, rows, batch_id)
+        if batch_id == 1:
+            raise OSError("made up: the job dies after writing, before its batch is committed")
+    again = count(["b c"])
+    with monkeypatch.context() as m:
+        m.setattr(steps.StepTable, "write", fail)
+        with pytest.raises(Exception, match="made up"):
+            again()
+    assert again() == [("a", 2), ("b", 2), ("c", 1)]
+    assert count(["c"])() == [("a", 2), ("b", 2), ("c", 2)]
