@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,15 +36,38 @@ SPECIAL = {"<|endoftext|>": 50256}
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@cache
-def tokenizer(path: str | None = None):
-    """Byte-level tokenizer from a rank file, by default that of the folder which the
-    environment variable TOKENIZER_DIR names."""
-    import tiktoken
+# The pattern takes white space up to the last character before a word. It can't match very
+# long runs, so these are found here; their last character stays with the text behind.
+LONG_SPACE = regex.compile(r"\p{White_Space}{2000,}+")
+
+
+class Tokenizer:
+    """Byte-level tokenizer from a rank file."""
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, "rb") as f:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.words = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.whole = tiktoken.Encoding("one_word", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    def encode(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 2000 else ():
+            end = run.end() if run.end() == len(text) or text.startswith("<|endoftext|>", run.end()) else run.end() - 1
+            parts += [self.words.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                      np.array(self.whole.encode_ordinary(text[run.start():end]), np.uint32)]
+            at = end
+        parts.append(self.words.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
+@cache
+def tokenizer(path: str | None = None) -> Tokenizer:
+    """The tokenizer of a rank file, by default that of the folder which the environment
+    variable TOKENIZER_DIR names; one for each Python process."""
+    return Tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
 def pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0, window: int = WINDOW,
@@ -56,11 +80,11 @@ def pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", end_
     kind = docs.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(path).encode_to_numpy
+        encode = tokenizer(path).encode
         for batch in batches:
             _, at = text_buffer(batch.column(1))
             for i, j in whole_rows(at, 1 << 21):
-                ids = [np.append(encode(t or "", allowed_special="all"), end_id).astype("<u4")
+                ids = [np.append(encode(t or ""), end_id).astype("<u4")
                        for t in batch.column(1).slice(i, j - i).to_pylist()]
                 size = np.array([len(x) for x in ids])
                 row = np.repeat(np.arange(j - i), -(-size // window))
@@ -144,17 +168,23 @@ def plan(histogram: np.ndarray, depth: int = DEPTH) -> list[tuple[dict[int, int]
 
 def pack(table: DataFrame, window: int = WINDOW) -> DataFrame:
     """Give every piece its place: the rows of ``table`` (as made by :func:`pieces`; only
-    ``length``, 1 to ``window``, is read) with ``sequence_id`` and ``offset``. Pieces of
-    a sequence follow each other without gaps from offset 0."""
+    ``length``, 1 to ``window``, is read) with ``sequence_id`` and ``offset``, which replace
+    columns of these names. Pieces of a sequence follow each other without gaps from offset 0.
+
+    Places are worked out from the lengths alone; the pieces themselves move once, to theirs."""
     spark = table.sparkSession
     unit = -(-window // STEPS)
+    table = table.drop("sequence_id", "offset")
     names = table.columns
-    fields = [*table.schema.fields, StructField("_part", IntegerType()), StructField("_steps", IntegerType()),
-              StructField("_nth", LongType())]
+    # Own columns go by numbers, so that they clash with none.
+    fields = [StructField(f"c{k}", f.dataType) for k, f in enumerate(table.schema)]
+    fields += [StructField("_part", IntegerType()), StructField("_steps", IntegerType()), StructField("_nth", LongType()),
+               StructField("_row", LongType())]
     at = names.index("length")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         part, seen = TaskContext.get().partitionId(), np.zeros(window // unit + 2, np.int64)
+        rows = part << 40
         for batch in batches:
             steps = -(-batch.column(at).to_numpy() // unit)
             order = np.argsort(steps, kind="stable")
@@ -162,7 +192,9 @@ def pack(table: DataFrame, window: int = WINDOW) -> DataFrame:
             nth = np.empty(len(steps), np.int64)
             nth[order] = np.arange(len(steps)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(seen, count)
             seen += count
-            yield [*batch.columns, pa.array(np.full(len(steps), part, np.int32)), pa.array(steps.astype(np.int32)), pa.array(nth)]
+            yield [*batch.columns, pa.array(np.full(len(steps), part, np.int32)), pa.array(steps.astype(np.int32)), pa.array(nth),
+                   pa.array(np.arange(rows, rows + len(steps)))]
+            rows += len(steps)
     table = stage(map_batches(table, number, fields), "pieces")
 
     counts = table.groupBy("_part", "_steps").agg(F.count("*").alias("n"))
@@ -183,11 +215,12 @@ def pack(table: DataFrame, window: int = WINDOW) -> DataFrame:
 
     nth = F.col("_nth") + F.col("_before")
     inner = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (table.join(before, ["_part", "_steps"]).withColumn("_nth", nth)
+    placed = (table.select("_row", "_part", "_steps", "_nth", F.col(f"c{at}").alias("length")).join(before, ["_part", "_steps"])
+              .withColumn("_nth", nth)
               .join(F.broadcast(places.withColumnRenamed("_steps", "_s")),  # a few rows for each length
                     (F.col("_steps") == F.col("_s")) & (F.col("_nth") >= F.col("_from")) & (F.col("_nth") < F.col("_to")))
               .withColumn("_nth", F.col("_nth") - F.col("_from"))
               .withColumn("sequence_id", F.col("_first") + F.expr("_nth div _times"))
-              .withColumn("_place", F.col("_slot") + F.expr("_nth % _times")))
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(inner), F.lit(0))).select(
-        *[col(c) for c in names], "sequence_id", "offset")
+              .withColumn("_place", F.col("_slot") + F.expr("_nth % _times"))
+              .select("_row", "sequence_id", F.coalesce(F.sum("length").over(inner), F.lit(0)).alias("offset")))
+    return table.drop("_part", "_steps", "_nth").join(placed, "_row").drop("_row").toDF(*names, "sequence_id", "offset")

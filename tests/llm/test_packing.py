@@ -6,9 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kestrel.llm.packing import non_negative_least_squares, pack, pieces, plan
+from kestrel.llm.packing import non_negative_least_squares, pack, pieces, plan, tokenizer
 
 
 def test_least_squares():
@@ -43,12 +44,24 @@ def test_few_pieces_fill_their_windows():
     assert sum(times for _, times in plan(h)) == 24  # full windows; the longest first take 25
 
 
+def test_long_runs():
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for run in (" ", "\n", " \n", "\u3000", "\x85 ", ")", "a", "\x1c"):
+        for before, after in (("", ""), ("x", "y"), (" ", "<|endoftext|>"), ("1", ")")):
+            text = before + run * 3000 + after
+            assert tokenizer().encode(text).tolist() == known.encode(text, add_special_tokens=False).ids
+    for run in " \n)a":
+        assert len(tokenizer().encode(run * 5_000_000 + "b")) > 1000
+
+
 def test_every_id_has_one_place(spark):
     r = random.Random(5)
     words = "the quick <|endoftext|> naïve 12345 -- \n fox's jumps über 漢字".split(" ")
     rows = [(i, " ".join(r.choices(words, k=int(r.lognormvariate(5, 1))))) for i in range(900)] + [(1000, None), (1001, "")]
     df = spark.createDataFrame([(*x, 1) for x in rows], "doc_id long, text string, length int").repartition(7)
-    got = pack(pieces(df)).collect()
+    cut = pieces(df)
+    got = pack(cut.withColumns({"_row": F.lit(1), "offset": F.lit("x")})).collect()  # names that clash
+    assert list(got[0].asDict()) == [*cut.columns, "_row", "sequence_id", "offset"]
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs, sequences = defaultdict(list), defaultdict(list)
     for x in got:
