@@ -19,18 +19,19 @@ from pyspark.sql.types import DoubleType, StructField
 
 from kestrel.llm.rows import col, map_batches, text_buffer, whole_rows
 from kestrel.llm.words import grams, word_hashes
+from kestrel.session import stage
 
 # (words, words skipped between them)
 FEATURES = ((1, 0), (2, 0), (2, 1))
 SLOTS = 1 << 20
-# Labelled texts that a model is fitted on, and the bytes they may hold together.
-TRAIN_ROWS, TRAIN_BYTES = 10_000, 1 << 25
+# Labelled texts that a model is fitted on, and the features they may have together.
+TRAIN_ROWS, TRAIN_FEATURES = 10_000, 1 << 24
 
 
 def features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """For groups of rows: the slot and row of every feature, and the row count."""
     data, at = text_buffer(column)
-    for i, j in whole_rows(at):
+    for i, j in whole_rows(at, 1 << 20):
         words, text = word_hashes(data[at[i]:at[j]], at[i:j + 1] - at[i])
         parts = [grams(words, text, n, skip) for n, skip in FEATURES]
         yield (np.concatenate([h for h, _ in parts]) % np.uint64(SLOTS)).astype(np.int64), np.concatenate(
@@ -58,16 +59,24 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(z + self.bias, -35, 35)))
 
 
-def train(texts: pa.Array, labels: np.ndarray, passes: int = 4, alpha: float = 2.0, beta: float = 1.0,
+def distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's slots, once each; the other columns stay."""
+    for batch in batches:
+        first = 0
+        for slot, row, n in features(batch.column(0)):
+            pairs = np.unique(row * SLOTS + slot)
+            ends = np.searchsorted(pairs // SLOTS, np.arange(n + 1)).astype(np.int32)
+            yield pa.record_batch([pa.ListArray.from_arrays(pa.array(ends), pa.array((pairs % SLOTS).astype(np.int32))),
+                                   *(c.slice(first, n) for c in batch.columns[1:])], names=["slots", *batch.schema.names[1:]])
+            first += n
+
+
+def train(slots: np.ndarray, ends: np.ndarray, labels: np.ndarray, passes: int = 4, alpha: float = 8.0, beta: float = 1.0,
           l1: float = 0.18, l2: float = 1.0) -> Model:
     """Fit a model to texts labelled 0 or 1, ``passes`` times in an order that
-    depends on their number only. The L1 term is ``l1`` times the root of that
-    number, as chance alone moves a weight that far."""
-    rows = []
-    for slot, row, n in features(texts):
-        pairs = np.unique(row * SLOTS + slot)
-        rows += np.split(pairs % SLOTS, np.searchsorted(pairs // SLOTS, np.arange(1, n)))
-    l1 *= np.sqrt(len(rows))
+    depends on their number only. Text i has ``slots[ends[i]:ends[i + 1]]``. The L1 term is
+    ``l1`` times the root of their number, as chance alone moves a weight that far."""
+    l1 *= np.sqrt(len(labels))
     z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)  # the last is the bias, without L1
 
     def weight(slot: np.ndarray) -> np.ndarray:
@@ -76,10 +85,10 @@ def train(texts: pa.Array, labels: np.ndarray, passes: int = 4, alpha: float = 2
         return np.where(np.abs(own) <= penalty, 0.0,
                         -(own - np.sign(own) * penalty) / ((beta + np.sqrt(n[slot])) / alpha + l2))
 
-    order = np.random.default_rng(len(rows))
+    order = np.random.default_rng(len(labels))
     for _ in range(passes):
-        for i in order.permutation(len(rows)):
-            slot = np.append(rows[i], SLOTS)
+        for i in order.permutation(len(labels)):
+            slot = np.append(slots[ends[i]:ends[i + 1]], SLOTS)
             w = weight(slot)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
             step = (np.sqrt(n[slot] + gradient**2) - np.sqrt(n[slot])) / alpha
@@ -91,23 +100,25 @@ def train(texts: pa.Array, labels: np.ndarray, passes: int = 4, alpha: float = 2
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        max_rows: int = TRAIN_ROWS, max_bytes: int = TRAIN_BYTES) -> Model:
-    """Train on texts of docs that ``labels`` (the id and a label of 0 or 1) marks: those
-    of ``max_rows`` labels, the first by a hash of the id, with ``max_bytes`` of text in
-    all. Texts over four times the mean that this allows take no part, nor do other labels
-    and null ids. Without rows, every text scores 0.5."""
+        max_rows: int = TRAIN_ROWS, max_features: int = TRAIN_FEATURES) -> Model:
+    """Train on texts of docs that ``labels`` (the id and a label of 0 or 1) marks: those of
+    ``max_rows`` labels, the first by a hash of the id, as far as they have ``max_features``
+    features in all. Texts count whole, whatever their length. Other labels and null ids take
+    no part. Without rows, every text scores 0.5."""
     nth = F.xxhash64("_id")
     sample = (labels.select(col(id_col).alias("_id"), col(label_col).cast("int").alias("_label"))
               .where(F.col("_label").isin(0, 1) & F.col("_id").isNotNull()).orderBy(nth, "_id", "_label").limit(max_rows))
-    rows = (docs.select(col(id_col).alias("_key"), F.coalesce(col(text_col), F.lit("")).alias("text"))
-            .where(F.octet_length("text") <= 4 * max_bytes // max_rows)
-            .join(F.broadcast(sample), F.col("_key") == F.col("_id"))  # max_rows rows
-            .orderBy(nth, "text", "_label").limit(max_rows).select("text", "_label").toArrow())
-    if not rows.num_rows:
+    rows = stage(docs.select(col(id_col).alias("_key"), F.coalesce(col(text_col), F.lit("")).alias("text"))
+                 .join(F.broadcast(sample), F.col("_key") == F.col("_id"))  # max_rows rows
+                 .select("text", nth.alias("nth"), F.col("_label").alias("label"))
+                 .mapInArrow(distinct_features, "slots array<int>, nth long, label int"), "labelled-features")
+    sizes = rows.select("nth", F.size("slots").alias("size")).orderBy("nth", "size").limit(max_rows).toArrow()
+    n = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_features, side="right")) if sizes.num_rows else 0
+    if not n:
         return Model(np.zeros(0, np.int64), np.zeros(0), 0.0)
-    texts = rows["text"].combine_chunks()
-    n = int(np.searchsorted(text_buffer(texts)[1][1:], max_bytes, side="right"))
-    return train(texts[:n], rows["_label"].to_numpy()[:n])
+    table = rows.where(F.col("nth") <= int(sizes["nth"][n - 1].as_py())).orderBy("nth", F.size("slots"), "label").limit(n).toArrow()
+    slots = table["slots"].combine_chunks()
+    return train(slots.flatten().to_numpy(), np.append(0, np.cumsum(slots.value_lengths().to_numpy())), table["label"].to_numpy())
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
