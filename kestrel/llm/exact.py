@@ -73,5 +73,5 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def key(sha: Column) -> Column:
         return F.concat_ws(":", sha, F.coalesce(col(id_col).cast("string"), F.lit("no id")))
     kept = find_copies(docs, id_col, text_col).where("kept").select(key(F.col("text_sha256")).alias("_key"))
-    keyed = docs.withColumn("_key", key(F.sha2(normalised(col(text_col)), 256)))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keyed = docs.select(key(F.sha2(normalised(col(text_col)), 256)).alias("_key"), F.struct("*").alias("row"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")

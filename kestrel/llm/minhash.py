@@ -10,9 +10,8 @@ number of darts thrown depends on the signature's length, not on the text's.
 Texts that agree on a whole band are candidates. In each bucket of candidates all are
 compared with the most central one, by exact similarity, and links join into classes; that
 settles buckets of like texts with one comparison each. Where a bucket still holds several
-classes, its signatures are compared in blocks of ``BLOCK`` texts. Every text proposes its
-best partners of other classes, these are checked exactly too, and classes merge. That
-repeats with more partners each time, until every candidate pair is checked or within a class.
+classes, the texts outside of its largest class meet all others in blocks, which compare the
+sets of shingles themselves and return only which classes belong together.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
@@ -32,11 +31,8 @@ from kestrel.session import stage
 WORDS, SIMILARITY = 5, 0.8
 # Two texts of similarity 0.8 miss each other in all bands with probability 0.0007.
 BANDS, ROWS = 24, 6
-# Texts in a block of signatures, and how far an estimate may lie below the similarity asked for:
-# that of two texts of similarity 0.8 lies lower with probability 0.00001.
-BLOCK, SLACK = 1024, 0.15
-# Partners that a text proposes at first, and how many times as many in each further round.
-PARTNERS, MORE = 4, 4
+# Texts that a block compares, and the shingles that these hold together (a longer text alone).
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 22
 
 
 def shingles(data: np.ndarray, at: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,9 +118,8 @@ def _sketch(weighted: bool):
                 some = np.flatnonzero(np.bincount(row, minlength=j - i))
                 yield pa.record_batch(
                     [batch.column(0).take(pa.array(some + i)), digest[0][some].view(np.int64), digest[1][some].view(np.int64),
-                     pa.FixedSizeListArray.from_arrays(key[some].ravel().view(np.int64), BANDS).cast(pa.list_(pa.int64())),
-                     pa.array([x.tobytes() for x in bands[some].astype(np.uint16)], pa.binary())],
-                    names=["id", "d1", "d2", "bands", "signature"])
+                     pa.FixedSizeListArray.from_arrays(key[some].ravel().view(np.int64), BANDS).cast(pa.list_(pa.int64()))],
+                    names=["id", "d1", "d2", "bands"])
     return run
 
 
@@ -144,37 +139,43 @@ def _sets(weighted: bool):
     return run
 
 
-def strongest_links(signatures: np.ndarray, group: np.ndarray, least: float, most: int) -> tuple[np.ndarray, bool]:
-    """Pairs of rows from different groups that agree on a share of at least ``least`` of their
-    coordinates: each row's ``most`` best. Also tells whether there are others."""
-    n, size = signatures.shape
-    same = np.zeros((n, n), np.int16)
-    for k in range(size):
-        same += signatures[:, k, None] == signatures[None, :, k]
-    near = (same >= least * size) & (group[:, None] != group)
-    others = bool((near.sum(axis=1) > most).any())
-    if others:
-        best = np.argsort(np.where(near, -same, 1), axis=1, kind="stable")[:, :most]
-        chosen = np.zeros((n, n), bool)
-        np.put_along_axis(chosen, best, True, axis=1)
-        near &= chosen | chosen.T
-    return np.argwhere(np.triu(near)), others
-
-
-def _proposed(least: float, most: int):
-    """Over members sorted by block (first column): the strongest links of each block, and a
-    row without ids for a block that has others."""
+def joined_groups(sizes: np.ndarray, values: np.ndarray, group: np.ndarray, similarity: float) -> np.ndarray:
+    """The lowest group that each set's group is joined to by links of at least ``similarity``.
+    Set i has the next ``sizes[i]`` of ``values``; groups count from 0."""
+    n = len(sizes)
+    _, place, count = np.unique(values, return_inverse=True, return_counts=True)
+    common = np.full((n, n), np.sum(count == n), np.float32)
+    some = np.flatnonzero((count[place] > 1) & (count[place] < n))  # held by one set or by all: nothing to count
+    row, (_, column) = np.repeat(np.arange(n), sizes)[some], np.unique(place[some], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for first in range(0, int(column.max(initial=-1)) + 1, 4096):
+        a, b = np.searchsorted(column, (first, first + 4096))
+        held = np.zeros((n, 4096), np.float32)
+        held[row[a:b], column[a:b] - first] = 1
+        common += held @ held.T
+    linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common)
+    label, before = group.copy(), None
+    while before is None or (label != before).any():
+        before = label
+        lowest = np.where(linked, label[None, :], n).min(axis=1)
+        of_group = np.full(group.max() + 1, n)
+        np.minimum.at(of_group, group, np.minimum(lowest, label))
+        label = of_group[group]
+    return label
+
+
+def _merged(similarity: float):
+    """Over members sorted by block (first column): pairs of classes that belong together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(table: pa.Table, first: np.ndarray) -> Iterator[pa.RecordBatch]:
-            ids = table["id"].combine_chunks()
-            group = table["class_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-            rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(ids), -1)
+        def merge(table: pa.Table, first: np.ndarray) -> Iterator[pa.RecordBatch]:
             for a, b in zip(first[:-1], first[1:]):
-                if (group[a:b] != group[a]).any():
-                    pairs, others = strongest_links(rows[a:b], group[a:b], least, most)
-                    left, right = (pa.array([*(pairs[:, k] + a), *[None] * others], pa.int64()) for k in (0, 1))
-                    yield pa.record_batch([table["block"].take(pa.array(np.full(len(left), a))).combine_chunks(),
-                                           ids.take(left), ids.take(right)], names=["block", "id", "centre"])
+                own = table["class_id"].slice(a, b - a).combine_chunks().dictionary_encode()
+                if len(own.dictionary) > 1:
+                    sets, group = table["shingles"].slice(a, b - a).combine_chunks(), own.indices.to_numpy()
+                    label = joined_groups(sets.value_lengths().to_numpy(), sets.flatten().to_numpy(), group, similarity)
+                    pairs = np.unique(np.column_stack([group, label])[label != group], axis=0)
+                    yield pa.record_batch([own.dictionary.take(pa.array(pairs[:, k])) for k in (0, 1)], names=["a", "b"])
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -182,10 +183,10 @@ def _proposed(least: float, most: int):
             block = held["block"].to_numpy()
             first = np.append(0, np.flatnonzero(block[1:] != block[:-1]) + 1)
             if len(first) > 1:
-                yield from links(held.slice(0, first[-1]), first)
+                yield from merge(held.slice(0, first[-1]), first)
                 held = held.slice(first[-1])
         if held is not None:
-            yield from links(held, np.array([0, held.num_rows]))
+            yield from merge(held, np.array([0, held.num_rows]))
     return run
 
 
@@ -201,10 +202,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(col(id_col).alias("id"), col(text_col).alias("text")).where("id IS NOT NULL")
     kind = docs.schema["id"].dataType.simpleString()
-    sketches = stage(docs.mapInArrow(_sketch(weighted), f"id {kind}, d1 long, d2 long, bands array<long>, signature binary"), "sketches")
+    sketches = stage(docs.mapInArrow(_sketch(weighted), f"id {kind}, d1 long, d2 long, bands array<long>"), "sketches")
 
     # Texts of equal shingles need one comparison together.
-    equal = stage(sketches.groupBy("d1", "d2").agg(F.min_by(F.struct("id", "bands", "signature"), "id").alias("first"))
+    equal = stage(sketches.groupBy("d1", "d2").agg(F.min_by(F.struct("id", "bands"), "id").alias("first"))
                   .select("d1", "d2", "first.*"), "distinct-sketches")
     copies = sketches.select("d1", "d2", F.col("id").alias("b")).join(
         equal.select("d1", "d2", F.col("id").alias("a")), ["d1", "d2"]).where("a <> b").select("a", "b")
@@ -221,48 +222,41 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     common = F.size(F.array_intersect("x", "y"))
 
-    def check(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-        left, right = sets.withColumnsRenamed({"shingles": "x"}), sets.withColumnsRenamed({"id": "centre", "shingles": "y"})
-        return stage(pairs.join(left.hint("merge"), "id").join(right.hint("merge"), "centre")
-                     .select("id", "centre", (common >= similarity * (F.size("x") + F.size("y") - common)).alias("linked")), name)
+    left, right = sets.withColumnsRenamed({"shingles": "x"}), sets.withColumnsRenamed({"id": "centre", "shingles": "y"})
     centres = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
     starred = members.join(centres, "bucket").where("id <> centre")
-    checked = check(starred.select(F.least("id", "centre").alias("id"), F.greatest("id", "centre").alias("centre")).distinct(),
-                    sets, "centre-links")
-    pairs = copies.unionByName(checked.where("linked").select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    linked = stage(starred.select("id", "centre").distinct().join(left.hint("merge"), "id").join(right.hint("merge"), "centre")
+                   .where(common >= similarity * (F.size("x") + F.size("y") - common)).select("id", "centre"), "centre-links")
+    pairs = copies.unionByName(linked.select(F.col("id").alias("a"), F.col("centre").alias("b")))
     classes = stage(docs.select("id").distinct().join(components(pairs), "id", "left")
                     .select("id", F.coalesce("component", "id").alias("class_id")), "classes")
 
     # Buckets with members of several classes; of those with the same members, one.
-    open_ = (members.join(classes, "id").groupBy("bucket")
-             .agg(F.bit_xor(F.xxhash64("id")).alias("same"), F.count("*").alias("size"),
+    members = stage(members.select("bucket", "id").join(classes, "id").join(sets.select("id", F.size("shingles").alias("n")), "id"),
+                    "classed-members")
+    open_ = (members.groupBy("bucket")
+             .agg(F.bit_xor(F.xxhash64("id")).alias("same"), F.count("*").alias("size"), F.mode("class_id", True).alias("main"),
                   F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
-             .groupBy("same", "size").agg(F.min("bucket").alias("bucket")))
-    # Every pair of a bucket's parts makes a block, so that all its members meet.
-    parts = F.ceil(F.col("size") * 2 / BLOCK)
-    own = F.pmod(F.xxhash64("id", F.lit(1)), parts)
-    other = F.explode(F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: x != F.col("own"))))
-    blocks = stage(members.select("bucket", "id").join(open_.select("bucket", "size"), "bucket").withColumn("own", own)
-                   .withColumn("other", other)
-                   .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "id"), "blocks")
-    most = PARTNERS
-    while not blocks.isEmpty():
-        proposed = stage(blocks.join(classes, "id").join(equal.select("id", "signature"), "id")
-                         .repartition("block").sortWithinPartitions("block", "id").select("block", "id", "class_id", "signature")
-                         .mapInArrow(_proposed(similarity - SLACK, most), f"block long, id {kind}, centre {kind}"), "proposed")
-        new = stage(proposed.where("id IS NOT NULL").select("id", "centre").distinct()
-                    .join(checked, ["id", "centre"], "left_anti"), "pairs")
-        some = sets.join(new.select("id").unionByName(new.select(F.col("centre").alias("id"))), "id", "left_semi")
-        found = check(new, some, "block-links")
-        checked = checked.unionByName(found)
-        between = (found.where("linked").join(classes.withColumnRenamed("class_id", "a"), "id")
-                   .join(classes.withColumnsRenamed({"id": "centre", "class_id": "b"}), "centre"))
-        merged = components(between.select("a", "b")).withColumnRenamed("id", "class_id")
-        classes = stage(classes.join(merged, "class_id", "left").select("id", F.coalesce("component", "class_id").alias("class_id")),
-                        "classes")
-        blocks = stage(blocks.join(proposed.where("id IS NULL").select("block"), "block", "left_semi"), "blocks")
-        most *= MORE
+             .groupBy("same", "size").agg(F.min_by(F.struct("bucket", "main"), "bucket").alias("b")).select("b.*"))
+    members = members.join(open_, "bucket").withColumn("other", F.col("class_id") != F.col("main"))
+    # Members of the largest class and others are each cut into parts of half a block. Every part
+    # of others meets all parts: of the members, only those of one class never meet.
+    def parts(own: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(own) * 2 / BLOCK), F.ceil(F.sum(F.when(own, F.col("n"))) * 2 / BLOCK_SHINGLES))
+    cut = members.groupBy("bucket").agg(parts(~F.col("other")).alias("mains"), parts(F.col("other")).alias("others"))
+    own = F.pmod(F.xxhash64("id", F.lit(1)), F.when(F.col("other"), F.col("others")).otherwise(F.col("mains")))
+
+    def numbers(n: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    meets = F.when(~F.col("other"), F.transform(numbers("others"), lambda k: F.xxhash64("bucket", "own", k))).otherwise(F.concat(
+        F.transform(numbers("mains"), lambda k: F.xxhash64("bucket", k, "own")),
+        F.transform(F.filter(numbers("others"), lambda k: k != F.col("own")),
+                    lambda k: F.xxhash64("bucket", F.least(k, "own"), F.greatest(k, "own"), F.lit(1)))))
+    blocks = members.join(cut, "bucket").withColumn("own", own).select(F.explode(meets).alias("block"), "id", "class_id")
+    merged = stage(blocks.join(sets.hint("merge"), "id").select("block", "class_id", "shingles").repartition("block")
+                   .sortWithinPartitions("block").mapInArrow(_merged(similarity), f"a {kind}, b {kind}"), "merged-classes")
+    classes = (classes.join(components(merged).withColumnRenamed("id", "class_id"), "class_id", "left")
+               .select("id", F.coalesce("component", "class_id").alias("class_id")))
     return (classes.select(F.col("id").alias(id_col), "class_id")
             .withColumn("kept", F.col("class_id") == col(id_col)))
 
@@ -270,4 +264,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of docs without those that :func:`near_duplicates` doesn't keep; rows without an id stay."""
     gone = near_duplicates(docs, id_col, text_col).where("NOT kept").select(col(id_col).alias("_gone"))
-    return docs.join(gone, col(id_col) == F.col("_gone"), "left_anti")
+    return docs.join(gone, docs["`" + id_col.replace("`", "``") + "`"] == gone["_gone"], "left_anti")

@@ -4,9 +4,12 @@ import random
 import re
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from kestrel.llm import minhash
 from kestrel.llm.components import components
-from kestrel.llm.minhash import near_duplicates, signatures
+from kestrel.llm.minhash import drop_near_duplicates, near_duplicates, signatures
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -63,7 +66,9 @@ def test_classes_equal_all_pairs(spark):
     assert all(x["kept"] == (x["doc_id"] == want[x["doc_id"]]) for x in got) and len(got) == len(rows)
 
 
-def test_edited_copies_without_a_common_original(spark):
+@pytest.mark.parametrize("block", [1024, 32])
+def test_edited_copies_without_a_common_original(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
     r = random.Random(4)
     words = ["".join(r.choices("abcdefgh", k=5)) for _ in range(3000)]
     base, rows = r.choices(words, k=300), []
@@ -81,6 +86,8 @@ def test_odd_rows(spark):
                                "`x.y` long, id string")
     assert {tuple(x) for x in near_duplicates(df, "x.y", "id").collect()} == {(1, 1, True), (2, 1, False), (3, 3, True)}
     assert near_duplicates(df.where("false"), "x.y", "id").count() == 0
+    kept = drop_near_duplicates(df.withColumn("_gone", F.lit(2)), "x.y", "id")
+    assert kept.columns == ["x.y", "id", "_gone"] and sorted(x[0] or 0 for x in kept.collect()) == [0, 1, 1, 3]
 
 
 def test_components_of_chains_and_stars(spark):
