@@ -8,15 +8,17 @@ the main output or a side output). The same processor runs
 * in batch, folded per key over partitions sorted by (key, order)
   (:func:`kestrel.operators.fold.keyed_fold`), and
 * on a stream, with its state kept per key by Spark's state store
-  (``applyInPandasWithState``; see :func:`process_stream`).
+  (:func:`process_stream`).
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from .fold import keyed_fold
 
@@ -112,27 +114,71 @@ def process(df: DataFrame, key: str, order: str, processor: SensorProcessor | No
     return keyed_fold(df, [key], [order], step, proc.OUTPUT)
 
 
-STATE = T.StructType([T.StructField("json", T.StringType())])
+class StoredProcessor(StatefulProcessor):
+    """Runs a processor with its state in Spark's state store: single values, a list, a map with
+    one entry for each degree, and an event-time timer that also fires for silent keys."""
 
+    VALUES = {"prev": "double", "max": "double", "sum": "double", "n": "long", "timer": "long", "high_ts": "long"}
 
-def process_stream(stream: DataFrame, key: str, order: str,
-                   processor: SensorProcessor | None = None) -> DataFrame:
-    """Streaming form: the processor's state per key lives in the state store
-    (serialised as JSON) and survives restarts through the checkpoint. Each
-    micro-batch's rows of a key are folded in ``order``."""
-    proc = processor or SensorProcessor()
+    def __init__(self, processor: SensorProcessor, order: str):
+        self.processor, self.order = processor, order
 
-    def fn(k, pdfs, state):
-        import pandas as pd
-        st = json.loads(state.get[0]) if state.exists else proc.new_state()
-        pdf = pd.concat(list(pdfs)).sort_values(order, kind="stable")
-        out = []
-        for r in pdf.to_dict("records"):
-            r = {c: (None if (isinstance(v, float) and v != v) else v) for c, v in r.items()}
-            out += proc.on_row(k[0], st, r)
-        state.update((json.dumps(st),))
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in proc.OUTPUT.fields])
-
-    return stream.groupBy(key).applyInPandasWithState(
-        fn, proc.OUTPUT, STATE, "append", "NoTimeout")
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.values = handle.getValueState("values", ", ".join(f"{k} {t}" for k, t in self.VALUES.items()))
+        self.recent = handle.getListState("recent", "temperature double")
+        self.degrees = handle.getMapState("degrees", "degree string", "ts long")
+
+    @staticmethod
+    def _clock(ts: int) -> int:
+        """Event time for Spark. Its watermark starts at 0 and drops rows of that time, so one
+        second is added."""
+        return (ts + 1) * 1000
+
+    def _load(self) -> dict:
+        state, values = self.processor.new_state(), self.values.get()
+        if values is not None:
+            state |= dict(zip(self.VALUES, values))
+            state["recent"] = [x[0] for x in self.recent.get()]
+            state["degrees"] = {k[0]: v[0] for k, v in self.degrees.iterator()}
+        return state
+
+    def _save(self, state: dict, before: dict) -> None:
+        self.values.update(tuple(state[k] for k in self.VALUES))
+        if state["recent"] != before["recent"]:
+            self.recent.put([(x,) for x in state["recent"]])
+        for degree in before["degrees"].keys() - state["degrees"].keys():
+            self.degrees.removeKey((degree,))
+        for degree, ts in state["degrees"].items():
+            if before["degrees"].get(degree) != ts:
+                self.degrees.updateValue((degree,), (ts,))
+        if state["timer"] != before["timer"]:
+            if before["timer"] is not None:
+                self.handle.deleteTimer(self._clock(before["timer"]))
+            if state["timer"] is not None:
+                self.handle.registerTimer(self._clock(state["timer"]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        before, state = self._load(), self._load()
+        for row in sorted((r.asDict() for r in rows), key=lambda r: r[self.order]):
+            yield from (Row(**out) for out in self.processor.on_row(key[0], state, row))
+        self._save(state, before)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        before, state = self._load(), self._load()
+        if state["timer"] is not None and self._clock(state["timer"]) == expiredTimerInfo.getExpiryTimeInMs():
+            yield from (Row(**out) for out in self.processor.on_timer(key[0], state, state["timer"]))
+            self._save(state, before)
+
+    def close(self) -> None:
+        pass
+
+
+def process_stream(stream: DataFrame, key: str, order: str, processor: SensorProcessor | None = None,
+                   delay: int = 60) -> DataFrame:
+    """Streaming form: each micro-batch's rows of a key are taken in ``order``. Timers fire once
+    the watermark, the highest event time minus ``delay`` seconds, has passed; rows behind the
+    watermark of earlier batches are dropped. Needs the RocksDB state store."""
+    proc = processor or SensorProcessor()
+    rows = stream.withColumn("_at", F.timestamp_seconds(F.col("ts") + 1)).withWatermark("_at", f"{delay} seconds")
+    return rows.groupBy(key).transformWithState(StoredProcessor(proc, order), proc.OUTPUT, "append", "eventTime")

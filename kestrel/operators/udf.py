@@ -57,6 +57,22 @@ def register_mean_aggregate(spark: SparkSession, name: str = MEAN_NAME) -> None:
     spark.udf.register(name, pandas_udf(mean_of_partials, "double"))
 
 
+def register_mean(spark: SparkSession, name: str = "mean_value") -> None:
+    """Register the aggregate ``name(value)`` for SQL: the mean of a group's non-null values,
+    null without any. A group's values meet in one task, so for groups of any size use
+    :data:`SQL_MEAN_BY_SENSOR`, which merges partial sums."""
+    import math
+
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    def mean_value(values):
+        values = values.dropna()
+        return math.fsum(values) / len(values) if len(values) else None
+    mean_value.__annotations__ = {"values": pd.Series, "return": float}
+    spark.udf.register(name, pandas_udf(mean_value, "double"))
+
+
 def split_pieces(df: DataFrame, col: str, sep: str = "_") -> DataFrame:
     """Table function: one row per non-empty piece of ``col`` split on
     ``sep``, with its 0-based position and length (lateral join by explode)."""

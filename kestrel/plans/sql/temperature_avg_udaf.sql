@@ -1,2 +1,2 @@
-SELECT id, CAST(sum(CAST(temperature AS DECIMAL(38,12))) AS DOUBLE) / count(temperature) AS avg_temperature
+SELECT id, sum(CAST(temperature AS DOUBLE)) / count(temperature) AS avg_temperature
 FROM temperatures GROUP BY id

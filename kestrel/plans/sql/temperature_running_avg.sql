@@ -1,3 +1,3 @@
-SELECT seq, id, CAST(sum(CAST(temperature AS DECIMAL(38,12))) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS DOUBLE) / count(temperature) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING)
+SELECT seq, id, CAST(sum(CAST(temperature AS DOUBLE)) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS DOUBLE) / count(temperature) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING)
        AS avg_temperature
 FROM temperatures

@@ -8,6 +8,6 @@ revs AS (SELECT DISTINCT id, ws, rev FROM late
          UNION ALL SELECT DISTINCT id, ws, 0 FROM c WHERE st = 'on'),
 t AS (SELECT id, ws, vc, 0 AS rev FROM c WHERE st = 'on' UNION ALL SELECT id, ws, vc, rev FROM late)
 SELECT r.id, r.ws AS window_start, r.ws + 30000 AS window_end, CAST(r.rev AS INTEGER) AS revision,
-       count(*) AS cnt, CAST(sum(CAST(t.vc AS DECIMAL(38,12))) AS DOUBLE) AS sum_vc
+       count(*) AS cnt, sum(CAST(t.vc AS DOUBLE)) AS sum_vc
 FROM revs r JOIN t ON t.id = r.id AND t.ws = r.ws AND t.rev <= r.rev
 GROUP BY r.id, r.ws, r.rev

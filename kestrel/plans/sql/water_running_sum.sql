@@ -1,3 +1,3 @@
 SELECT seq, id,
-       CAST(sum(CAST(vc AS DECIMAL(38,12))) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS total
+       CAST(sum(CAST(vc AS DOUBLE)) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS total
 FROM water_levels

@@ -1,3 +1,3 @@
 SELECT id, (ts - (((ts) % 60000) + 60000) % 60000) AS window_start, (ts - (((ts) % 60000) + 60000) % 60000) + 60000 AS window_end,
-       count(*) AS cnt, CAST(sum(CAST(vc AS DECIMAL(38,12))) AS DOUBLE) AS sum_vc
+       count(*) AS cnt, sum(CAST(vc AS DOUBLE)) AS sum_vc
 FROM water_levels GROUP BY ALL

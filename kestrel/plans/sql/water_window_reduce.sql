@@ -1,3 +1,3 @@
 SELECT id, (ts - (((ts) % 5000) + 5000) % 5000) AS window_start, (ts - (((ts) % 5000) + 5000) % 5000) + 5000 AS window_end,
-       CAST(sum(CAST(vc AS DECIMAL(38,12))) AS DOUBLE) / count(vc) AS avg_vc, max(vc) AS max_vc, count(*) AS cnt
+       sum(CAST(vc AS DOUBLE)) / count(vc) AS avg_vc, max(vc) AS max_vc, count(*) AS cnt
 FROM water_levels GROUP BY ALL

@@ -132,6 +132,7 @@ def temperature_control_labels(spark: SparkSession, base: str) -> DataFrame:
 def temperature_avg_udaf(spark: SparkSession, base: str) -> DataFrame:
     """Mean temperature per sensor through a user-defined aggregate that is
     registered by name and called from SQL (see :mod:`kestrel.operators.udf`)."""
+    udf.register_mean(spark)
     udf.register_mean_aggregate(spark)
     _temps(spark, base).createOrReplaceTempView("temperature_feed")
     return spark.sql(udf.SQL_MEAN_BY_SENSOR)

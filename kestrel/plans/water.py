@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import dsum
 from ..operators import alerts, dedup, lateness, scan, topn, windows
 from ..operators.windows import assign_windows, count_sum, window_aggregate
-from ..session import stage
+from ..session import stage, work_path
 from ..sources import read_feed
 
 CNT_SUM = ["cnt", "sum_vc"]
@@ -84,7 +84,7 @@ SELECT id,
        window.start AS window_start_ts,
        window.end AS window_end_ts,
        count(*) AS cnt,
-       CAST(sum(CAST(vc AS DECIMAL(38,12))) AS DOUBLE) AS sum_vc
+       sum(CAST(vc AS DOUBLE)) AS sum_vc
 FROM water_levels_et
 GROUP BY id, window(rt, '1 minute')
 """
@@ -383,7 +383,9 @@ def water_processing_timers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def water_rise_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alert when a sensor's level has not fallen within 5 s (read clock) of a rise."""
+    """Alert when a sensor's level has not fallen within 5 s (read clock) of a rise. The alerts
+    are a side output: every reading goes on to the main output, the folder ``main`` of the run."""
+    _water(spark, base).write.parquet(work_path(spark, "rise_alerts_batch", fresh=True) + "/main")
     return alerts.rise_alerts(_water(spark, base), ["id"], "seq", "proc_ms", "vc", 5000).select(
         "id", "fire_ms", "start_seq")
 

@@ -139,3 +139,21 @@ def test_change_log_applied_to_keyed_table_matches_materialize(spark, tmp_path):
     exp = sorted(tuple(r) for r in JOBS["cdc_materialize_customers"](spark, base)
                  .where("id IS NOT NULL").collect())
     assert once == again == exp
+
+
+def test_later_rows_replace_stored_ones(spark, tmp_path):
+    from kestrel.sinks import keyed
+    index, hashes = str(tmp_path / "index"), str(tmp_path / "hash")
+    for rows in ([("a", 1, "9"), ("b", 5, "1")], [("a", 2, "10"), ("b", 4, "2")]):
+        df = spark.createDataFrame(rows, "id string, version long, vc string")
+        keyed.index_documents(df, "id", lambda: keyed.FileBulkIndex(index, "water"))
+        keyed.hset_rows(df, "h", "id", "vc", lambda: keyed.FileHash(hashes))
+    assert sorted(map(tuple, keyed.read_index(spark, index, ["vc"]).collect())) == [("a", "10"), ("b", "1")]
+    assert sorted(map(tuple, keyed.read_hash(spark, hashes).collect())) == [("h", "a", "10"), ("h", "b", "1")]
+
+
+def test_mean_is_callable_from_sql(spark):
+    from kestrel.operators import udf
+    udf.register_mean(spark)
+    rows = spark.sql("SELECT k, mean_value(v) FROM VALUES (1, 1.5D), (1, 2.5D), (1, NULL), (2, NULL) AS t(k, v) GROUP BY k").collect()
+    assert sorted(map(tuple, rows)) == [(1, 2.0), (2, None)]

@@ -1,9 +1,11 @@
 """Values that must come through unchanged, on made-up rows."""
 
+import pytest
 from pyspark.sql import types as T
 
 from kestrel.functions.columns import dsum, parse_reading, words
 from kestrel.operators.fold import keyed_fold
+from kestrel.plans import JOBS
 from kestrel.session import local_path
 from kestrel.sinks.files import append_csv, read_csv
 
@@ -44,3 +46,9 @@ def test_shared_storage_has_no_local_path():
     assert local_path("file:///a/b") == "/a/b"
     with pytest.raises(ValueError):
         local_path("hdfs://nn/ck/x")
+
+
+def test_minute_sums_of_very_large_and_small_levels(spark, feeds):
+    base = feeds(water_levels=[("a", 0, 1e27, 1, 0), ("b", 0, 1e-13, 2, 0), ("b", 1, 2e-13, 3, 0)])
+    got = {r["id"]: r["sum_vc"] for r in JOBS["water_tumble_sql_minute"](spark, base).collect()}
+    assert got == {"a": 1e27, "b": pytest.approx(3e-13)}

@@ -39,3 +39,21 @@ def test_stream_equals_batch(spark, feeds, tmp_path):
     stream = sorted((r.tag, r.seq, r.prev_temperature, r.max_temperature)
                     for r in rows if r.tag != "timer")
     assert stream == batch
+
+
+def test_timers_of_silent_keys_fire_on_a_stream(spark, tmp_path):
+    src = str(tmp_path / "readings")
+
+    def run(*rows):
+        spark.createDataFrame(rows, "id string, ts long, temperature double, seq long").coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema("id string, ts long, temperature double, seq long").parquet(src)
+        q = (keyed.process_stream(stream, "id", "seq", delay=5).writeStream.format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+        q.awaitTermination()
+        out = spark.read.parquet(str(tmp_path / "out"))
+        return (sorted((r.id, r.fire_ts) for r in out.where("tag = 'timer'").collect()),
+                {r.seq: (r.recent, r.avg_temperature, r.degrees_seen) for r in out.where("tag = 'main'").collect()})
+    assert run(("a", 100, 1.0, 1), ("b", 101, 5.0, 2))[0] == []
+    timers, main = run(("b", 150, 7.0, 3))  # a is silent; b's own timer fires before its row
+    assert timers == [("a", 110), ("b", 111)]
+    assert main[3] == ([5.0, 7.0], 6.0, 2)
