@@ -16,6 +16,12 @@ def dsum(col: str | Column) -> Column:
     return F.sum(_c(col).cast("double"))
 
 
+def sum_present(*cols: str) -> Column:
+    """Sum of a row's non-null values as a double, null without any."""
+    return F.aggregate(F.array_compact(F.array(*[F.col(c).cast("double") for c in cols])), F.lit(None).cast("double"),
+                       lambda total, x: F.coalesce(total + x, x))
+
+
 def tumble_start(ts: str | Column, size: int, offset: int = 0) -> Column:
     """Start of the epoch-aligned tumbling window of length ``size`` holding ``ts``."""
     t = _c(ts)

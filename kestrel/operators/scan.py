@@ -237,6 +237,23 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], cols: list[str]
                   *[f"_n{k}" for k in range(1, leads + 1)])
 
 
+def over_span(df: DataFrame, keys: list[str], order: str, span: int, aggs: dict[str, Column],
+              buckets: Buckets | None = None) -> DataFrame:
+    """Add aggregates over each row's key from ``order - span`` up to ``order``, equal values
+    included. A row is copied only into the further ranges that its span reaches, so wherever
+    rows are dense, ranges stay small. ``buckets`` as in :func:`running`."""
+    b = buckets or plan_buckets(df, order)
+    reach = "_reach"
+    x = b.assign(b.assign(df, order).withColumn(reach, F.col(order) + F.lit(span)), reach, "_to")
+    last = F.greatest(F.least(F.col("_to"), F.lit(b.count - 1)), F.col(BUCKET))
+    x = (x.withColumn("_own", F.col(BUCKET)).withColumn(BUCKET, F.explode(F.sequence(F.col(BUCKET), last)))
+         .withColumn(JOIN_KEY, range_key(keys)))
+    w = Window.partitionBy(JOIN_KEY).orderBy(order).rangeBetween(-span, 0)
+    for name, agg in aggs.items():
+        x = x.withColumn(name, agg.over(w))
+    return x.where(F.col(BUCKET) == F.col("_own")).drop(BUCKET, JOIN_KEY, "_own", "_to", reach)
+
+
 def prefix_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
     """Highest ``value`` among all rows with a smaller ``order`` (null when
     there is none): the watermark basis of an input read in arrival order."""

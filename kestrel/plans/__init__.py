@@ -124,4 +124,5 @@ JOBS = {
     "hot_items_stream_top3": continuous.hot_items_stream_top3,
     "temperature_stream_labels": continuous.temperature_stream_labels,
     "pay_receipt_change_feed": continuous.pay_receipt_change_feed,
+    "water_stream_rolling_sums": continuous.water_stream_rolling_sums,
 }

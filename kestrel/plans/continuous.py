@@ -90,3 +90,9 @@ def pay_receipt_change_feed(spark: SparkSession, base: str) -> DataFrame:
     payments = stream_feed(spark, base, "order_events").where("event_type = 'pay'")
     return stateful.outer_join_changes(tagged_union(payments, stream_feed(spark, base, "receipts")),
                                        work_path(spark, "payment_changes", fresh=True))
+
+
+def water_stream_rolling_sums(spark: SparkSession, base: str) -> DataFrame:
+    """With every water-level reading, the sensor's total so far and its sums over recent rows and seconds."""
+    sums, _ = watches.rolling_sums(stream_feed(spark, base, "water_levels"), work_path(spark, "rolling_sums", fresh=True))
+    return sums.withColumnRenamed("last_span", "last_5s")

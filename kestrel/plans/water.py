@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import dsum
+from ..functions.columns import dsum, sum_present
 from ..operators import alerts, dedup, lateness, scan, topn, windows
 from ..operators.windows import assign_windows, count_sum, window_aggregate
 from ..session import stage, work_path
@@ -153,51 +153,23 @@ def water_over_rows_unbounded(spark: SparkSession, base: str) -> DataFrame:
 
 def water_over_range_unbounded(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative level per sensor in event-time order; rows with equal times
-    share one total. Rows are first combined per (sensor, ts), the running
-    sum runs over those, and the totals are joined back."""
-    w = _water(spark, base)
-    per_ts = w.groupBy("id", "ts").agg(dsum("vc").alias("_ps"), F.count("vc").alias("_pn"))
-    run = scan.running(per_ts, ["id"], ["ts"], {"_s": ("sum", F.col("_ps")),
-                                                "_n": ("sum", F.col("_pn"))})
-    x = w.join(run.select("id", "ts", "_s", "_n"), ["id", "ts"])
+    share one total."""
+    x = scan.running(_water(spark, base), ["id"], ["ts"], {
+        "_s": ("sum", F.col("vc").cast("double")), "_n": ("count", F.col("vc"))}, peers=True)
     return x.select("seq", "id", "ts", "vc", _total("_s", "_n").alias("total"))
 
 
-def water_over_rows_bounded(spark: SparkSession, base: str, preceding: int = 3) -> DataFrame:
+def water_over_rows_bounded(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, level summed over the row and up to 3 rows before it in
-    event-time order. Each row is numbered in that order and expanded into
-    the positions it contributes to, so groups hold at most 4 rows."""
-    w = scan.row_index(_water(spark, base), ["id"], ["ts", "seq"], "_k")
-    x = w.withColumn("_at", F.explode(F.sequence(F.col("_k"), F.col("_k") + F.lit(preceding))))
-    g = x.groupBy("id", "_at").agg(
-        F.max(F.when(F.col("_k") == F.col("_at"), F.struct("seq", "ts", "vc"))).alias("_me"),
-        dsum("vc").alias("_s"), F.count("vc").alias("_n"))
-    g = g.where(F.col("_me").isNotNull())
-    return g.select(F.col("_me.seq").alias("seq"), "id", F.col("_me.ts").alias("ts"),
-                    F.col("_me.vc").alias("vc"), _total("_s", "_n").alias("total"))
+    event-time order."""
+    x = scan.neighbours(_water(spark, base), ["id"], ["ts", "seq"], ["vc"], lags=3)
+    return x.select("seq", "id", "ts", "vc", sum_present("vc", *[f"prev{k}_vc" for k in (1, 2, 3)]).alias("total"))
 
 
 def water_over_range_bounded(spark: SparkSession, base: str, span: int = 5000) -> DataFrame:
-    """Per sensor, level summed over the rows with ts in [ts - 5 s, ts].
-
-    Rows are cut into event-time ranges of at least ``span``; the rows in the
-    last ``span`` of a range are copied into the next range as context, the
-    range window runs per (sensor, range), and only each range's own rows are
-    kept. Exact, and a busy sensor is split across ranges."""
-    w = _water(spark, base)
-    b = scan.plan_buckets(w, "ts", mode="width")
-    width = max(b.width, span)
-    bk = F.floor((F.col("ts") - F.lit(b.lo)) / F.lit(width)).cast("long")
-    own = w.withColumn("_b", bk).withColumn("_own", F.lit(True))
-    halo = (own.where(F.col("ts") - F.lit(b.lo) - F.col("_b") * F.lit(width)
-                      >= F.lit(width - span))
-            .withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False)))
-    x = own.unionByName(halo)
-    from pyspark.sql import Window
-    win = Window.partitionBy("id", "_b").orderBy("ts").rangeBetween(-span, 0)
-    x = (x.withColumn("_s", dsum("vc").over(win)).withColumn("_n", F.count("vc").over(win))
-         .where(F.col("_own")))
-    return x.select("seq", "id", "ts", "vc", _total("_s", "_n").alias("total"))
+    """Per sensor, level summed over the rows with ts in [ts - 5 s, ts]."""
+    x = scan.over_span(_water(spark, base), ["id"], "ts", span, {"total": dsum("vc")})
+    return x.select("seq", "id", "ts", "vc", "total")
 
 
 def water_over_arrival(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import window_starts
+from ..functions.columns import dsum, sum_present, window_starts
 from ..operators import joins, lateness, scan
 from .steps import OPEN, run_steps
 
@@ -154,3 +154,51 @@ def label_readings(readings: DataFrame, switch: DataFrame, path: str) -> DataFra
     results, _ = run_steps(both, path, LABELS, step)
     newest = F.max(F.struct("batch", "id", "ts", "temperature", "flag")).alias("r")
     return results.groupBy("seq").agg(newest).select("seq", "r.id", "r.ts", "r.temperature", "r.flag")
+
+
+SUMS = ("seq long, id string, ts long, vc double, done boolean, total_rows double, total_time double, last_rows double, "
+        "last_span double")
+
+
+def rolling_sums(readings: DataFrame, path: str, delay: int = 2000, span: int = 5000) -> tuple[DataFrame, DataFrame]:
+    """With each reading, sums of ``vc`` over its sensor's readings in event-time order: all up to
+    this one (total_rows), all up to its time (total_time), this one and three before it
+    (last_rows), and those of the last ``span`` ms (last_span). A reading is published once the
+    watermark has passed its time, and never revised. Returns these, and the readings that came
+    more than ``delay`` ms behind the highest time, which count nowhere.
+
+    Besides what isn't published yet, each sensor's readings of the last ``span`` ms, or its last
+    three, are handed on; the first of them stands for all before it by its total."""
+    def sums(rows: DataFrame, mark: int | None) -> DataFrame:
+        """rows: with ``late``; ``done`` if published before. Adds ``now``: published with this batch."""
+        key, b = ["id", "late"], scan.plan_buckets(rows.select("ts"), "ts")
+        now = ~F.col("late") & ~F.col("done") & (F.lit(True) if mark is None else F.col("ts") < mark - delay)
+        x = scan.neighbours(rows.withColumn("now", now), key, ["ts", "seq"], ["vc", "ts"], lags=3, leads=3, buckets=b)
+        first = F.col("done") & F.col("prev1_ts").isNull()
+        x = x.withColumn("last_rows", sum_present("vc", "prev1_vc", "prev2_vc", "prev3_vc")).withColumn(
+            "worth", F.when(first, F.col("total_rows")).otherwise(F.col("vc"))).drop("total_rows", "total_time", "last_span")
+        x = scan.running(x, key, ["ts", "seq"], {"total_rows": ("sum", F.col("worth"))}, buckets=b)
+        x = scan.running(x, key, ["ts"], {"total_time": ("sum", F.col("worth"))}, peers=True, buckets=b)
+        return scan.over_span(x, key, "ts", span, {"last_span": dsum("vc")}, buckets=b)
+
+    def step(batch: DataFrame, before: DataFrame, results: Callable[[], DataFrame]) -> DataFrame:
+        fresh = batch.select("seq", "id", "ts", "vc", F.lit(None).cast("boolean").alias("done"))
+        # The row with the highest time is always handed on, so the marks of earlier batches are here.
+        rows = lateness.with_high_mark(fresh.unionByName(before, allowMissingColumns=True), "seq", "ts")
+        late = F.coalesce(F.col("done").isNull() & (F.col("ts") < F.col("_M") - delay), F.lit(False))
+        rows = rows.withColumn("late", late).withColumn("done", F.coalesce("done", F.lit(False))).drop("_M")
+        mark = fresh.select("ts").unionByName(before.select("ts")).agg(F.max("ts")).first()[0]
+        x = sums(rows, mark)
+        passed = mark - delay if mark is not None else 0
+        among_last = F.col("next3_ts").isNull() | (F.col("next3_ts") >= passed)
+        keep = ~F.col("late") & ((F.col("ts") >= passed - span) | among_last)
+        kinds = F.array_compact(F.array(F.when(F.col("late"), "late"),
+                                        F.when(F.col("now"), "reading"), F.when(keep, OPEN)))
+        return x.withColumn("done", F.col("done") | F.col("now")).withColumn("kind", F.explode(kinds)).select(
+            *[c.split()[0] for c in SUMS.split(", ")], "kind")
+
+    results, rest = run_steps(readings, path, SUMS, step, ["seq"])
+    columns = ["seq", "id", "ts", "vc", "total_rows", "total_time", "last_rows", "last_span"]
+    rest = sums(rest.withColumn("late", F.lit(False)), None).where("now")
+    return (results.where("kind = 'reading'").select(*columns).unionByName(rest.select(*columns)),
+            results.where("kind = 'late'").select("seq", "id", "ts", "vc"))

@@ -225,3 +225,33 @@ def test_outer_join_changes(read):
     for x, (*_, pay, receipt) in zip(got, rows):
         assert (x["order_id"], x["pay_ts"]) == ((None, None) if pay is None else (x["pay_seq"], 2 * pay))
         assert (x["pay_channel"], x["receipt_ts"]) == ((None, None) if receipt is None else ("card", 2 * receipt))
+
+
+def test_rolling_sums(read):
+    r = random.Random(8)
+    rows = [(r.choice("aaab"), ts, r.choice([None, 1.0, 2.0, 5.0]), FIRST + i, 0) for i, ts in enumerate(_times(r, 298, 500))]
+    rows += [("c", 2000, None, FIRST + 298, 0), ("a", 2001, 1.0, FIRST + 299, 0)]
+    kept, late, high, expected = {}, [], None, []
+    for id_, ts, vc, seq, _ in rows:
+        if high is not None and ts < high - 5:
+            late.append((seq, id_, ts, vc))
+        else:
+            kept.setdefault(id_, []).append((ts, seq, vc))
+        high = ts if high is None else max(high, ts)
+
+    def total(values):
+        values = [v for v in values if v is not None]
+        return sum(values) if values else None
+    for id_, own in kept.items():
+        own.sort(key=lambda x: x[:2])
+        for k, (ts, seq, vc) in enumerate(own):
+            expected.append((seq, id_, ts, vc, total(x[2] for x in own[:k + 1]), total(x[2] for x in own if x[0] <= ts),
+                             total(x[2] for x in own[max(k - 3, 0):k + 1]), total(x[2] for x in own if ts - 20 <= x[0] <= ts)))
+    got = []
+
+    def job(stream, out):
+        sums, dropped = watches.rolling_sums(stream("water_levels"), out, delay=5, span=20)
+        got[:] = sorted(map(tuple, dropped.collect()))
+        return sums
+    assert sorted(map(tuple, read(job, water_levels=rows).collect())) == sorted(expected)
+    assert got == sorted(late) and late
