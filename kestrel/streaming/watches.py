@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import dsum, sum_present, window_starts
 from ..operators import joins, lateness, scan
+from ..session import stage
 from .steps import OPEN, run_steps
 
 LOGINS = "user_id string, seq long, ts long, ip string, state string, next_seq long, next_ts long"
@@ -177,6 +178,7 @@ def rolling_sums(readings: DataFrame, path: str, delay: int = 2000, span: int =
         first = F.col("done") & F.col("prev1_ts").isNull()
         x = x.withColumn("last_rows", sum_present("vc", "prev1_vc", "prev2_vc", "prev3_vc")).withColumn(
             "worth", F.when(first, F.col("total_rows")).otherwise(F.col("vc"))).drop("total_rows", "total_time", "last_span")
+        x = stage(x, "rolling-sums")  # each of the following reads it twice
         x = scan.running(x, key, ["ts", "seq"], {"total_rows": ("sum", F.col("worth"))}, buckets=b)
         x = scan.running(x, key, ["ts"], {"total_time": ("sum", F.col("worth"))}, peers=True, buckets=b)
         return scan.over_span(x, key, "ts", span, {"last_span": dsum("vc")}, buckets=b)
