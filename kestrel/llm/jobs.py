@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ from kestrel.llm import (bpe, exact, minhash, neighbours, packing, privacy, rank
 PRIVACY_KEY = "kestrel.privacy.key"
 
 
+def privacy_key(spark: SparkSession) -> str:
+    """The session's key. Where none is set, a new secret one is drawn, so surrogates agree
+    within a run only."""
+    return spark.conf.get(PRIVACY_KEY, "") or token_hex(32)
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
@@ -43,7 +51,7 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Every document with personal data replaced, and what was found."""
     return privacy.replace_personal(table(spark, base, "documents").select("doc_id", "text"),
-                                    spark.conf.get(PRIVACY_KEY, ""), entities_col="entities")
+                                    privacy_key(spark), entities_col="entities")
 
 
 def word_codes(spark: SparkSession, base: str) -> DataFrame:

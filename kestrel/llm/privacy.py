@@ -113,18 +113,42 @@ GIVEN_NAMES = {
         "Μιχάλης Νίκος Νικόλαος Πέτρος Παναγιώτης Σπύρος Στέλιος Χρήστος",
 }
 # Letters change within their group, so words stay pronounceable and in their script.
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáãåæ", "éèêë", "íìîï", "óòôöõø", "úùûü", "çñß", "аеиоуыэюя",
+ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáãåæ", "éèêë", "íìîï", "óòôöõø", "úùûü", "çñ", "аеиоуыэюя",
              "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ"]
 # Domains that name no person: mail providers, and those reserved for examples.
 PUBLIC_DOMAINS = re.compile(r"(?:^|\.)(?:example\.(?:com|org|net)|gmail\.com|outlook\.com|hotmail\.com|yahoo\.com|gmx\.de)$")
 
 
+# Names that are ordinary words as well. At the start of a sentence, these alone name nobody.
+ORDINARY = set("Amber April Archer Art Ash Autumn Baker Banks Bell Bill Bishop Black Bond Brook Brooks Brown Bush Butler Carpenter Carter "
+               "Case Chance Chase Christian Church Clay Cliff Cook Cross Dawn Day Dean Drew Earl Faith Farmer Field Fisher Ford Forest Fox "
+               "Frank Gene Glass Grace Grant Gray Green Hall Hardy Harmony Heath Hill Hope Hunt Hunter Iris Ivy Jack Jewel Joy June Justice "
+               "King Knight Lane Lily Little Long Love Major March Mark Marks Marsh Mason Max May Melody Mercy Miles Mills Moore Nick Olive "
+               "Page Park Parks Pat Patience Pearl Penny Piper Pope Porter Potter Price Ray Reed Rice Rich Rob Robin Rose Ruby Rush Sage "
+               "Sandy Shepherd Short Singer Skip Smart Sterling Stone Sue Summer Sunny Swift Taylor Tanner Turner Violet Walker Wall Ward "
+               "Waters Weaver West White Will Wills Winter Wise Wood Woods Young".split())
+SENTENCE_START = re.compile(r"(?:^|[.!?:;]['\")\]]*\s+|\n\s*)$")
+
+
+@cache
+def _alphabet(letter: str) -> str | None:
+    """The lower-case letters that may stand for this one: its group above, else those of its
+    kind among the 32 characters around it."""
+    for own in ALPHABETS:
+        if letter in own:
+            return own
+    first, kind = ord(letter) & ~31, unicodedata.category(letter)
+    own = "".join(c for c in map(chr, range(first, first + 32))
+                  if c.isalpha() and unicodedata.category(c) == kind and c.lower() == c == c.upper().lower()
+                  and len(c.upper()) == 1 and not any(c in a for a in ALPHABETS))
+    return own if letter in own else None
+
+
 class Surrogates:
     """Surrogates under one key."""
 
     def __init__(self, key: str):
         self.key = key.encode()
-        self.group = {c: a for a in ALPHABETS for c in a}
         self.given = {}
         for kind, names in GIVEN_NAMES.items():  # each name gives way to the next in a keyed order
             order = sorted(names.split(), key=lambda n: self._hash(kind, n))
@@ -156,15 +180,15 @@ class Surrogates:
 
     def text(self, value: str, form: str, fits: Callable[[str], bool] = lambda _: True) -> str:
         """Exchange letters and digits within their alphabets, case kept; others stay."""
-        groups = [self.group.get(c.lower()) for c in value]
+        groups = [_alphabet(c.lower()) if len(c.lower()) == 1 else None for c in value]
         size = 1
         for g in groups:
             size *= len(g or "x")
-        form = form + "".join(g[0] if g else c for g, c in zip(groups, value.lower()))
+        form = form + "".join(g[0] if g else c for g, c in zip(groups, map(str.lower, value)))
         out = value
         while size > 1:
             number = 0
-            for c, g in zip(out.lower(), groups):
+            for c, g in zip(map(str.lower, out), groups):
                 if g:
                     number = number * len(g) + g.index(c)
             number, new = self.next(number, size, form), []
@@ -284,6 +308,9 @@ def _finder(key: str) -> Callable[[str], tuple[str, list[dict]]]:
             found.sort()
             starts, single = [x[0] for x in found], []
             for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(known, key=len, reverse=True)))})\b", text):
+                if (_listed(m[0]) in ORDINARY and SENTENCE_START.search(text, max(0, m.start() - 20), m.start())
+                        and not AFTER.match(text, m.end())):
+                    continue
                 k = bisect(starts, m.start())
                 if (k == 0 or found[k - 1][1] <= m.start()) and (k == len(starts) or m.end() <= starts[k]):
                     single.append((m.start(), m.end(), "name", replaced(known[m[0]], m[0])))

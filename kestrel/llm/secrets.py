@@ -37,7 +37,6 @@ SECRET_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_.-]?key|auth|c
 # A value after a secret's name and = or :, in quotes or up to the next space or parameter of a URL.
 ASSIGNED = (rf"""[:=](?<={SECRET_WORDS}[A-Za-z0-9_.-]{{0,40}}["'\]]{{0,2}}[ \t]{{0,8}}[:=])[=>]?[ \t]*+"""
             r"""(?:"[^"\n]++"|'[^'\n]++'|["']?[^\s"'&]++(?:&(?![A-Za-z0-9_]{1,40}=)[^\s"'&]*+){0,100})""")
-VALUE = r"""(?s)^[:=][=>]?[ \t]*(?:"(.+)"|'(.+)'|["']?(.+?)[,;.)\]}]*)$"""
 HARMLESS_WORDS = r"(?i)(commit|sha\d*|md5|checksum|digest|hash|etag|uuid|guid|revision|integrity|version|build|example|sample)"
 HARMLESS_PATHS = r"(?i)(test|mock|fixture|example|sample|docs?/|\.lock|\.sum|\.min\.js|\.svg|\.map$)"
 FEATURES = ["length", "transitions", "words", "digits", "capitals", "harmless_path", "secret_before", "harmless_before", "harmless_after"]
@@ -45,13 +44,23 @@ FEATURES = ["length", "transitions", "words", "digits", "capitals", "harmless_pa
 TRAIN_ROWS = 20_000
 
 
+def _assigned(part: Column) -> Column:
+    """The value without = or :, and without the quotes or closing punctuation around it."""
+    value = F.regexp_replace(part, r"^[:=][=>]?[ \t]*+", "")
+    mark = F.substring(value, 1, 1)
+    quoted = mark.isin('"', "'") & (F.length(value) > 2) & value.endswith(mark)
+    bare = F.when(mark.isin('"', "'"), F.substring(value, 2, 1 << 30)).otherwise(value)
+    short = F.rtrim(bare, F.lit(",;.)]}"))
+    return F.when(quoted, F.substring(value, F.lit(2), F.length(value) - 2)).when(short != "", short).otherwise(F.substring(bare, 1, 1))
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source") -> DataFrame:
     """One row per candidate: the id, ``at`` (its place among the text's words, from 0),
     ``candidate``, ``path``, and the words around it, ``before`` (two) and ``after``. Null
     texts have none; every row is searched, rows with null or repeated ids too."""
     # Only assigned values begin with : or =.
     parts = F.regexp_extract_all("text", F.lit(rf"{ASSIGNED}|[A-Za-z0-9+/_.-]++"), F.lit(0))
-    words = F.transform("parts", lambda w: F.when(w.rlike("^[:=]"), F.regexp_replace(w, VALUE, "$1$2$3")).otherwise(w))
+    words = F.transform("parts", lambda w: F.when(w.rlike("^[:=]"), _assigned(w)).otherwise(w))
     found = F.filter(F.transform("parts", lambda w, i: F.when(w.rlike("^[:=]") | w.rlike(CANDIDATE), F.struct(
         i.alias("at"), F.get("words", i).alias("candidate"),
         F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"),

@@ -64,3 +64,22 @@ def test_single_mentions_agree_with_full_names(spark):
     first, last = re.search(r"wrote\. (\w+) (\w+) called", got[1]).groups()
     assert got[1].startswith(f"{last.upper()} wrote. {first} {last} called. {last} said that {first}'s card and Schmidtberg are")
     assert "schmidt@" not in got[1] and got[2] == "Schmidt and Maria"
+
+
+def test_ordinary_words_stay(spark):
+    # Made-up mentions of people whose names are words too.
+    texts = ["Will Smith called. Will you come? I saw Will.", "Mark Brown called. Mark the box brown. Mark said so."]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    first, second = (x["text"] for x in replace_personal(df, "k").orderBy("id").collect())
+    new = first.split()[0]
+    assert new != "Will" and first.endswith(f"called. Will you come? I saw {new}.")
+    new = second.split()[0]
+    assert new != "Mark" and second.endswith(f"called. Mark the box brown. {new} said so.")
+
+
+def test_letters_of_any_script_change():
+    own = Surrogates("k")
+    for name in ("Żółć", "Արմեն", "Петросян", "ÇELİK", "Łukasz"):
+        new = own.family_name(name)
+        assert all(a != b for a, b in [(name, new)]) and len(new) == len(name)
+        assert sum(a != b for a, b in zip(name, new)) >= len(name) // 2, (name, new)

@@ -22,6 +22,11 @@ def test_assigned_values_of_any_form(spark):
     assert got == {k: v for k, (_, v) in enumerate(rows) if v}
 
 
+def test_long_runs_take_linear_time(spark):
+    df = spark.range(1).selectExpr("id AS doc_id", "concat('token = ab', repeat(')', 2000000)) AS text")
+    assert [x["candidate"] for x in find_candidates(df, path_col=None).collect()] == ["ab"]
+
+
 def test_held_out_accuracy(spark):
     r = random.Random(3)
     hexes = lambda n: "a1" + "".join(r.choices("0123456789abcdef", k=n))
