@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import exact, minhash, packing, privacy, toxicity
-from kestrel.llm.jobs import PRIVACY_KEY, table
+from kestrel.llm.jobs import privacy_key, table
 from kestrel.session import stage
 
 
@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    changed = privacy.replace_personal(docs, spark.conf.get(PRIVACY_KEY, ""))
+    changed = privacy.replace_personal(docs, privacy_key(spark))
     return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
