@@ -4,7 +4,6 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 
 from kestrel.llm.toxicity import drop_toxic, fit, score
 from kestrel.llm.words import grams, word_hashes
