@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import parse_reading, words
+from ..session import shuffle_partitions
 from ..sinks import topic as topic_sink
-from .steps import StepTable, run
+from .steps import PARTITIONS, StepTable, run, settings
 
 
 # ---- resumable word count -------------------------------------------------------
 
 def word_counts_stream(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Running word counts of a stream of text lines (complete output)."""
+    """Running word counts of a stream of text lines."""
     return (lines.select(F.explode(words(line_col)).alias("word")).where(F.col("word") != "")
             .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
@@ -31,12 +32,15 @@ def word_counts_stream(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def resumable_word_count(lines: DataFrame, out_path: str, checkpoint: str,
                          line_col: str = "line") -> DataFrame:
     """Run the word count over everything available, resuming from the checkpoint, and return
-    the counts. Each batch writes all counts; those of the last one stand."""
-    table = StepTable(lines.sparkSession, out_path, "word string, cnt long", ["word"])
-    run(word_counts_stream(lines, line_col).writeStream.outputMode("complete")
-        .foreachBatch(lambda counts, batch_id: table.write(counts.withColumn("kind", F.lit("count")), batch_id))
-        .option("checkpointLocation", checkpoint))
-    return table.results().where(F.col("batch") == table.last()).select("word", "cnt")
+    the counts. Each batch writes the new totals of its own words; a word's highest one stands."""
+    spark = lines.sparkSession
+    table = StepTable(spark, out_path, "word string, cnt long", ["word"])
+    # Every batch opens and commits each partition of the stored counts, however small it is.
+    with settings(spark, {PARTITIONS: min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)}):
+        run(word_counts_stream(lines, line_col).writeStream.outputMode("update")
+            .foreachBatch(lambda counts, batch_id: table.write(counts.withColumn("kind", F.lit("count")), batch_id))
+            .option("checkpointLocation", checkpoint))
+    return table.results().groupBy("word").agg(F.max("cnt").alias("cnt"))
 
 
 # ---- CSV readings to JSON records -----------------------------------------------

@@ -12,13 +12,28 @@ batch once. So a stop or failure at any point neither loses nor doubles a row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OPEN = "open"
 _DONE = "done"  # one empty row that every batch writes, so that the last one is known
+PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str | int]) -> Iterator[None]:
+    """Session settings for the queries started within."""
+    before = {k: spark.conf.get(k) for k in values}
+    try:
+        for k, v in values.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def run(query_builder, timeout_s: float | None = None):

@@ -58,3 +58,17 @@ def test_word_count_survives_a_failure_inside_a_batch(spark, tmp_path, monkeypat
             again()
     assert again() == [("a", 2), ("b", 2), ("c", 1)]
     assert count(["c"])() == [("a", 2), ("b", 2), ("c", 2)]
+
+
+def test_a_word_count_batch_costs_no_more_than_its_own_words(spark, tmp_path):
+    feed, out, at = (str(tmp_path / x) for x in ("feed", "out", "checkpoint"))
+    with steps.settings(spark, {steps.PARTITIONS: 64}):
+        for lines in (["a b", "c"], ["c d"]):
+            spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.mode("append").parquet(feed)
+            counts = jobs.resumable_word_count(spark.readStream.schema("line string").parquet(feed), out, at)
+        assert spark.conf.get(steps.PARTITIONS) == "64"
+    assert sorted(map(tuple, counts.collect())) == [("a", 1), ("b", 1), ("c", 2), ("d", 1)]
+    second = spark.read.parquet(out + "/batch=1").where("kind = 'count'")
+    assert sorted((x["word"], x["cnt"]) for x in second.collect()) == [("c", 2), ("d", 1)]
+    stores = [x for x in (tmp_path / "checkpoint" / "state" / "0").iterdir() if x.name.isdigit()]
+    assert len(stores) <= spark.sparkContext.defaultParallelism
