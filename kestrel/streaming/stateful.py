@@ -3,18 +3,17 @@ sessions that late rows correct, and the changes of an outer join.
 
 The state lies in Spark's state store and is saved with the checkpoint. Where the order of a
 key's new rows matters, they are put together and sorted, so limit the files of a batch
-(``maxFilesPerTrigger``) after a long stop. Processors for few keys with many rows take these as
-pandas frames, those for many keys with few rows each take them one by one.
+(``maxFilesPerTrigger``) after a long stop. Sessions keep many keys in one entry of
+the state, as each call of a processor has a price. Processors take rows one by one or as pandas frames.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -24,6 +23,15 @@ PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+GROUPS, NO_KEY = 16_384, -1
+
+
+def key_group(key: str) -> Column:
+    """The group of keys that share one entry of the state; null has one of its own. Each call of
+    a processor costs far more than a row, so many keys with few rows each are taken together."""
+    return F.when(F.col(key).isNull(), NO_KEY).otherwise(F.pmod(F.hash(key), F.lit(GROUPS)))
+
+
 def keep_state(rows: DataFrame, key: str, processor: StatefulProcessor, path: str, timers: str = "none",
                frames: bool = False) -> DataFrame:
     """Run ``processor`` for each ``key`` over everything available, going on from the last run
@@ -126,11 +134,11 @@ def rise_alerts(levels: DataFrame, path: str, after: int = 5000, jitter: int = 1
 
 
 class Sessions(StatefulProcessor):
-    """For each key: its sessions, to which new rows are joined whatever their time. Rows are
-    added chunk by chunk, so memory grows with the sessions and not with the rows."""
+    """For each group of users: their sessions, to which new rows are joined whatever their time.
+    Rows are added frame by frame, so memory grows with the sessions and not with the rows."""
 
-    CHUNK = 10_000
     SCHEMA = "user_id long, version long, session_start long, session_end long, events long, items long, views long, purchases long"
+    FIGURES = ["user_id", "session_start", "session_end", "events", "views", "purchases"]
 
     def __init__(self, gap: int):
         self.gap = gap
@@ -139,40 +147,48 @@ class Sessions(StatefulProcessor):
         self.state = handle.getValueState("sessions", "version long, figures array<long>, sizes array<long>, items array<long>")
 
     def _join(self, figures: np.ndarray, owner: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """figures: a row per session; items and the session that each belongs to. Sessions at
-        most the gap apart become one."""
-        order = np.argsort(figures[:, 0], kind="stable")
+        """figures: a row per session; items and the session that each belongs to. Sessions of a
+        user at most the gap apart become one."""
+        order = np.lexsort((figures[:, 1], figures[:, 0]))
         figures = figures[order]
-        reach = np.maximum.accumulate(figures[:, 1])
-        first = np.flatnonzero(np.append(True, figures[1:, 0] > reach[:-1] + self.gap))
-        joined = np.column_stack([figures[first, 0], np.maximum.reduceat(figures[:, 1], first),
-                                  np.add.reduceat(figures[:, 2:], first)])
+        user, start = figures[:, 0], figures[:, 1]
+        reach = pd.Series(figures[:, 2]).groupby(user).cummax().to_numpy()
+        first = np.flatnonzero(np.append(True, (user[1:] != user[:-1]) | (start[1:] > reach[:-1] + self.gap)))
+        joined = np.column_stack([figures[first, :2], np.maximum.reduceat(figures[:, 2], first),
+                                  np.add.reduceat(figures[:, 3:], first)])
         group = np.empty(len(order), np.int64)
         group[order] = np.searchsorted(first, np.arange(len(order)), side="right") - 1
-        own = np.unique(np.column_stack([group[owner], items]), axis=0)
-        return joined, own[:, 0], own[:, 1]
+        owner = group[owner]
+        order = np.lexsort((items, owner))
+        owner, items = owner[order], items[order]
+        new = np.append(True, (owner[1:] != owner[:-1]) | (items[1:] != items[:-1]))
+        return joined, owner[new], items[new]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        stored = self.state.get()
-        version, figures, owner, items = 0, np.zeros((0, 5), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        stored, width = self.state.get(), len(self.FIGURES)
+        version, figures, owner, items = 0, np.zeros((0, width), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         if stored is not None:
-            version, figures = stored[0] + 1, np.array(stored[1], np.int64).reshape(-1, 5)
+            version, figures = stored[0] + 1, np.array(stored[1], np.int64).reshape(-1, width)
             owner, items = np.repeat(np.arange(len(figures)), stored[2]), np.array(stored[3], np.int64)
         old = {tuple(f) for f in figures.tolist()}
-        while chunk := list(islice(rows, self.CHUNK)):
-            new = np.array([(r.ts, r.ts, 1, r.behavior == "pv", r.behavior == "buy") for r in chunk], np.int64)
+        for frame in rows:
+            user, item, ts, view, purchase = (frame[c].astype(np.int64).to_numpy() for c in ("user", "item_id", "ts", "view", "purchase"))
+            new = np.column_stack([user, ts, ts, np.ones_like(ts), view, purchase])
             figures, owner, items = self._join(np.concatenate([figures, new]), np.append(owner, len(figures) + np.arange(len(new))),
-                                               np.append(items, [r.item_id for r in chunk]))
-        sizes = np.bincount(owner, minlength=len(figures)).tolist()
-        self.state.update((version, figures.ravel().tolist(), sizes, items.tolist()))
-
-        def published(start: int, end: int = 0, events: int = 0, views: int = 0, purchases: int = 0, n: int = 0) -> Row:
-            return Row(user_id=key[0], version=version, session_start=start, session_end=end, events=events, items=n, views=views,
-                       purchases=purchases)
+                                               np.append(items, item))
+        sizes = np.bincount(owner, minlength=len(figures))
         now = figures.tolist()
-        yield from (published(*f, n) for f, n in zip(now, sizes) if tuple(f) not in old)
+        self.state.update((version, figures.ravel().tolist(), sizes.tolist(), items.tolist()))
+        changed = [k for k, f in enumerate(now) if tuple(f) not in old]
         # Starts that are none any more: their sessions became part of earlier ones.
-        yield from (published(start) for start in {f[0] for f in old} - {f[0] for f in now})
+        gone = sorted({f[:2] for f in old} - {tuple(f[:2]) for f in now})
+        out = np.zeros((len(changed) + len(gone), width + 1), np.int64)
+        out[:len(changed)] = np.column_stack([figures, sizes])[changed]
+        out[len(changed):, :2] = np.array(gone, np.int64).reshape(-1, 2)
+        out = pd.DataFrame(out, columns=[*self.FIGURES, "items"]).assign(version=version)
+        if key[0] == NO_KEY:
+            out["user_id"] = pd.array([None] * len(out), "Int64")
+        yield out[["user_id", "version", "session_start", "session_end", "events", "items", "views", "purchases"]]
 
     def close(self) -> None:
         pass
@@ -183,7 +199,9 @@ def sessions(behavior: DataFrame, path: str, gap: int = 1800) -> DataFrame:
     row of any age lengthens a session or joins two, and the sessions published before are
     replaced. Returns them as they stand: user_id, session_start, session_end, events, items
     (distinct), views, purchases."""
-    changes = keep_state(behavior.select("user_id", "item_id", "behavior", "ts"), "user_id", Sessions(gap), path)
+    rows = behavior.select(key_group("user_id").alias("group"), F.coalesce("user_id", F.lit(0)).alias("user"), "item_id", "ts",
+                           *[F.col("behavior").eqNullSafe(b).cast("int").alias(c) for b, c in (("pv", "view"), ("buy", "purchase"))])
+    changes = keep_state(rows, "group", Sessions(gap), path, frames=True)
     last = F.row_number().over(Window.partitionBy("user_id", "session_start").orderBy(F.desc("version")))
     return changes.withColumn("nth", last).where("nth = 1 AND events > 0").drop("nth", "version")
 

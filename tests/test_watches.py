@@ -198,6 +198,22 @@ def test_sessions(read):
     assert sorted(map(tuple, got.collect())) == sorted(expected) and len(expected) > 20
 
 
+@pytest.fixture()
+def two_groups(monkeypatch):
+    """Keys share two entries of the state."""
+    monkeypatch.setattr(stateful, "GROUPS", 2)
+
+
+def test_sessions_of_users_that_share_state(read, two_groups):
+    test_sessions(read)
+
+
+def test_sessions_without_a_user(read, two_groups):
+    rows = [(user, 1, None, "pv", ts, i * 100) for i, (user, ts) in enumerate([(None, 10), (0, 20), (None, 30)])]
+    got = read(lambda stream, out: stateful.sessions(stream("user_behavior"), out, gap=100), user_behavior=rows)
+    assert sorted(map(tuple, got.collect()), key=str) == [(0, 20, 20, 1, 1, 1, 0), (None, 10, 30, 2, 1, 2, 0)]
+
+
 def test_outer_join_changes(read):
     r = random.Random(7)
     sides = [(f"t{r.randint(0, 90)}", r.random() < 0.5, i) for i in range(300)]
