@@ -3,7 +3,7 @@ sessions that late rows correct, and the changes of an outer join.
 
 The state lies in Spark's state store and is saved with the checkpoint. Where the order of a
 key's new rows matters, they are put together and sorted, so limit the files of a batch
-(``maxFilesPerTrigger``) after a long stop. Sessions keep many keys in one entry of
+(``maxFilesPerTrigger``) after a long stop. Sessions and join changes keep many keys in one entry of
 the state, as each call of a processor has a price. Processors take rows one by one or as pandas frames.
 """
 
@@ -207,27 +207,37 @@ def sessions(behavior: DataFrame, path: str, gap: int = 1800) -> DataFrame:
 
 
 class OuterJoinChanges(StatefulProcessor):
-    """For each key: the rows of both sides so far."""
+    """For each group of transactions: the rows of both sides so far."""
 
-    COLUMNS = ["side", "seq", "ts", "order_id", "pay_channel"]
+    COLUMNS = ["tx_id", "side", "seq", "ts", "order_id", "pay_channel"]
     SCHEMA = ("seq long, op string, tx_id string, order_id long, pay_ts long, pay_seq long, receipt_ts long, "
               "pay_channel string, receipt_seq long")
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.rows = handle.getListState("rows", "side int, seq long, ts long, order_id long, pay_channel string")
+        self.rows = handle.getListState("rows", "tx_id string, side int, seq long, ts long, order_id long, pay_channel string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        seen, fresh = ([], []), sorted((tuple(r[c] for c in self.COLUMNS) for r in rows), key=lambda r: (r[1], r[0]))
+        fresh: dict[str | None, list[tuple]] = {}
+        for r in rows:
+            fresh.setdefault(r.tx_id, []).append(tuple(r[c] for c in self.COLUMNS))
+        seen = {tx: ([], []) for tx in fresh}
         for row in self.rows.get():
-            seen[row[0]].append(tuple(row))
-
+            if row[0] in seen:
+                seen[row[0]][row[1]].append(tuple(row))
+        for tx, new in fresh.items():
+            new.sort(key=lambda r: (r[2], r[1]))
+            yield from self._changes(new, seen[tx])
+        self.rows.appendList([row for new in fresh.values() for row in new])
+
+    def _changes(self, fresh: list[tuple], seen: tuple[list[tuple], list[tuple]]) -> Iterator[Row]:
+        """What the new rows of a transaction change, in their order; ``seen``: its earlier rows by side."""
         def change(seq: int, op: str, *rows: tuple) -> Row:
-            _, pay_seq, pay_ts, order_id, _ = next((r for r in rows if r[0] == 0), (None,) * 5)
-            _, receipt_seq, receipt_ts, _, channel = next((r for r in rows if r[0] == 1), (None,) * 5)
-            return Row(seq=seq, op=op, tx_id=key[0], order_id=order_id, pay_ts=pay_ts, pay_seq=pay_seq, receipt_ts=receipt_ts,
+            _, _, pay_seq, pay_ts, order_id, _ = next((r for r in rows if r[1] == 0), (None,) * 6)
+            _, _, receipt_seq, receipt_ts, _, channel = next((r for r in rows if r[1] == 1), (None,) * 6)
+            return Row(seq=seq, op=op, tx_id=rows[0][0], order_id=order_id, pay_ts=pay_ts, pay_seq=pay_seq, receipt_ts=receipt_ts,
                        pay_channel=channel, receipt_seq=receipt_seq)
         for row in fresh:
-            side, seq = row[:2]
+            _, side, seq = row[:3]
             others = seen[1 - side]
             if not seen[side]:  # until now, all of the other side stood alone
                 yield from (change(seq, "-", other) for other in others)
@@ -235,7 +245,6 @@ class OuterJoinChanges(StatefulProcessor):
             if not others:
                 yield change(seq, "+", row)
             seen[side].append(row)
-        self.rows.appendList(fresh)
 
     def close(self) -> None:
         pass
@@ -245,4 +254,4 @@ def outer_join_changes(rows: DataFrame, path: str) -> DataFrame:
     """The changes that keep a full outer join of payments and receipts (side 0 and 1 of ``rows``)
     on ``tx_id`` current. A row without a partner appears at once, padded with nulls, and is
     withdrawn ('-') before the pair that replaces it. There is no time limit."""
-    return keep_state(rows, "tx_id", OuterJoinChanges(), path)
+    return keep_state(rows.withColumn("group", key_group("tx_id")), "group", OuterJoinChanges(), path)

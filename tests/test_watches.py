@@ -243,6 +243,10 @@ def test_outer_join_changes(read):
         assert (x["pay_channel"], x["receipt_ts"]) == ((None, None) if receipt is None else ("card", 2 * receipt))
 
 
+def test_outer_join_changes_of_transactions_that_share_state(read, two_groups):
+    test_outer_join_changes(read)
+
+
 def test_rolling_sums(read):
     r = random.Random(8)
     rows = [(r.choice("aaab"), ts, r.choice([None, 1.0, 2.0, 5.0]), FIRST + i, 0) for i, ts in enumerate(_times(r, 298, 500))]
