@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.rows import col, mix, text_buffer, whole_rows
+from kestrel.llm.rows import col, mix, small_batches, text_buffer, whole_rows
 from kestrel.llm.words import grams, word_hashes
 from kestrel.session import stage
 
@@ -200,6 +200,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Ids should be unique: texts that share one are links of one document. Rows with a
     null id are left out. Other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(col(id_col).alias("id"), col(text_col).alias("text")).where("id IS NOT NULL")
     kind = docs.schema["id"].dataType.simpleString()
     sketches = stage(docs.mapInArrow(_sketch(weighted), f"id {kind}, d1 long, d2 long, bands array<long>"), "sketches")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField
 
-from kestrel.llm.rows import col, map_batches, text_buffer, whole_rows
+from kestrel.llm.rows import col, map_batches, small_batches, text_buffer, whole_rows
 from kestrel.session import stage
 
 WINDOW, DEPTH = 1024, 3
@@ -48,9 +48,15 @@ class Tokenizer:
         import tiktoken
 
         with open(path, "rb") as f:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.words = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
-        self.whole = tiktoken.Encoding("one_word", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.words = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=SPECIAL)
+
+    @cached_property
+    def whole(self):
+        """Takes a text as one word. Few texts need it, and it is as large as the other."""
+        import tiktoken
+
+        return tiktoken.Encoding("one_word", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         parts, at = [], 0
@@ -76,6 +82,7 @@ def pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", end_
     row per piece: the id, ``start`` (ids before it), ``length``, ``doc_tokens`` and
     ``ids`` (binary: little-endian 32-bit integers). Null texts are empty, so each row
     has one id at least. Other columns are ignored."""
+    small_batches(docs.sparkSession)
     docs = docs.select(col(id_col).alias("id"), col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
 

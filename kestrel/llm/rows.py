@@ -31,6 +31,7 @@ def small_batches(spark: SparkSession) -> None:
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[list]], fields: list[StructField]
                 ) -> DataFrame:
     """mapInArrow for any column names: ``run`` yields lists of arrays, one for each of ``fields``."""
+    small_batches(df.sparkSession)
     names = [f"c{k}" for k in range(len(fields))]
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from kestrel.llm.rows import col, map_batches, text_buffer, whole_rows
+from kestrel.llm.rows import col, map_batches, small_batches, text_buffer, whole_rows
 from kestrel.llm.words import grams, word_hashes
 from kestrel.session import stage
 
@@ -105,6 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     ``max_rows`` labels, the first by a hash of the id, as far as they have ``max_features``
     features in all. Texts count whole, whatever their length. Other labels and null ids take
     no part. Without rows, every text scores 0.5."""
+    small_batches(docs.sparkSession)
     nth = F.xxhash64("_id")
     sample = (labels.select(col(id_col).alias("_id"), col(label_col).cast("int").alias("_label"))
               .where(F.col("_label").isin(0, 1) & F.col("_id").isNotNull()).orderBy(nth, "_id", "_label").limit(max_rows))
