@@ -97,6 +97,7 @@ def water_tumble_sql_minute(spark: SparkSession, base: str) -> DataFrame:
     w = _water(spark, base).withColumn("rt", F.timestamp_millis("ts"))
     w.createOrReplaceTempView("water_levels_et")
     r = spark.sql(SQL_TUMBLE_MINUTE)
+    spark.catalog.dropTempView("water_levels_et")
     return r.select("id", F.unix_millis("window_start_ts").alias("window_start"),
                     F.unix_millis("window_end_ts").alias("window_end"), "cnt", "sum_vc")
 
@@ -205,7 +206,9 @@ def water_count_changelog(spark: SparkSession, base: str) -> DataFrame:
 def water_counts_by_sensor(spark: SparkSession, base: str) -> DataFrame:
     """Rows per sensor, as a grouped SQL aggregate over a view of the feed."""
     _water(spark, base).createOrReplaceTempView("water_levels_feed")
-    return spark.sql("SELECT id, count(*) AS cnt FROM water_levels_feed GROUP BY id")
+    counts = spark.sql("SELECT id, count(*) AS cnt FROM water_levels_feed GROUP BY id")
+    spark.catalog.dropTempView("water_levels_feed")
+    return counts
 
 
 # ---- rankings ----------------------------------------------------------------

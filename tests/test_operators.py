@@ -128,3 +128,12 @@ def test_reconcile_stream_equals_batch(spark, tmp_path):
     allr = spark.createDataFrame(recs1 + recs2, RECEIPTS)
     batch = sorted(tuple(r) for r in reconcile(allp, allr).collect())
     assert sorted(streamed) == batch
+
+
+def test_sql_jobs_leave_no_view_behind(spark, feeds):
+    from kestrel.plans import JOBS
+    base = feeds(water_levels=[("s1", 10, 1.0, 1, 1), ("s1", 20, 2.0, 2, 2)])
+    assert [tuple(r) for r in JOBS["water_counts_by_sensor"](spark, base).collect()] == [("s1", 2)]
+    assert [tuple(r) for r in JOBS["water_tumble_sql_minute"](spark, base).collect()] == [("s1", 0, 60000, 2, 3.0)]
+    names = {t.name for t in spark.catalog.listTables()}
+    assert not names & {"water_levels_feed", "water_levels_et"}
