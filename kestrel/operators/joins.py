Shuffle each payment and receipt once in order_receipt_reconcile

Symptom: order_receipt_reconcile wrote 550 MB of shuffle data for an input of about 10 MB.
Evidence: The plan had 173 exchanges. Every scan cut all transactions into ranges and computed its input again for the carry between ranges, though nearly all transactions have few rows.
Fix: Transactions with few rows are scanned whole, so all steps share one shuffle by transaction id. Only very busy ones are still cut into ranges; they are found by counting rows in hash groups of ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1655 -> 207 s, shuffle 5.70 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.22 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 84 MB; at 6 GB of input CPU 5012 -> 447 s, shuffle 33.93 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 1.31 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1360 -> 469 s, shuffle 5.40 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.96 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 172 -> 106 MB.

@@ -3,6 +3,8 @@ as-of labelling."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,13 +79,19 @@ def reconcile(pays: DataFrame, receipts: DataFrame) -> DataFrame:
     last row pending, a single-row run leaves it pending only if it did not
     itself pair. So availability restarts at every long run (and at the first
     run) and alternates along single-row runs: avail(k) = (k - r(k)) is even,
-    r(k) being the last restart at or before k."""
-    u = tagged_union(pays, receipts)
+    r(k) being the last restart at or before k.
+
+    Ordinary transactions take a single shuffle. Those with very many rows are
+    solved apart, in ranges, so none of them ends up in a single task."""
+    pairs = [_pairs(rows, b) for rows, b in scan.split_by_size(tagged_union(pays, receipts), ["tx_id"], "seq")]
+    return reduce(DataFrame.unionByName, pairs)
+
+
+def _pairs(u: DataFrame, b: scan.Buckets) -> DataFrame:
+    """The pairs of :func:`reconcile` among the rows of :func:`tagged_union`, scanned in the ranges ``b``."""
     # Run boundaries and run numbers: previous row's side, then a running
-    # count of run starts. Both come from range-split scans (:mod:`scan`), so
-    # a busy transaction id does not end up in a single task. One range plan
-    # serves both; a small input is one range for every scan below.
-    b = scan.plan_buckets(u, "seq")
+    # count of run starts. One range plan serves both; whole transactions are
+    # one range for every scan below.
     runs_b = scan.ONE_RANGE if b.count == 1 else None
     u = scan.neighbours(u, ["tx_id"], ["seq", "side"], ["side"], lags=1, prefix="_u_",
                         buckets=b)

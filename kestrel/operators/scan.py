@@ -34,11 +34,13 @@ BUCKET = "_bkt"
 @dataclass(frozen=True)
 class Buckets:
     """Ranges of an order column: equal width from ``lo``, or bounded by
-    ``splits`` (ascending) taken from approximate quantiles."""
+    ``splits`` (ascending) taken from approximate quantiles. ``rows``: how many
+    rows there were when the ranges were planned."""
     lo: int
     width: int
     count: int
     splits: tuple | None = None
+    rows: int = 0
 
     def column(self, col: str | Column) -> Column:
         """Range number as an expression (equal-width ranges only)."""
@@ -88,10 +90,33 @@ def plan_buckets(df: DataFrame, col: str, mode: str | None = None) -> Buckets:
         splits = tuple(sorted({float(c) for c in cuts if c is not None}))
         splits = tuple(c for c in splits if float(lo) < c <= float(hi))
         if splits:
-            return Buckets(lo, 1, len(splits) + 1, splits)
+            return Buckets(lo, 1, len(splits) + 1, splits, n)
     width = max(1, -(-(hi - lo + 1) // nb))
     count = (hi - lo) // width + 1
-    return Buckets(lo, width, count)
+    return Buckets(lo, width, count, rows=n)
+
+
+GROUPS_PER_RANGE = 16
+
+
+def split_by_size(df: DataFrame, keys: list[str], order: str) -> list[tuple[DataFrame, Buckets]]:
+    """``df`` in one or two parts, each with the ranges for its scans by ``keys``.
+
+    Most keys have few rows. They are scanned whole (:data:`ONE_RANGE`), so steps over the same
+    keys share one shuffle. Only rows of hot keys are cut into ranges of ``order``.
+
+    Hot keys are found by counting the rows of hash groups of keys, so what is shuffled for it
+    doesn't grow with the number of keys. A group with more than a quarter of a range's rows is
+    taken for hot, with any other key in it."""
+    b = plan_buckets(df, order, "width")
+    if b.count == 1:
+        return [(df, ONE_RANGE)]
+    group = F.pmod(F.xxhash64(*keys), F.lit(GROUPS_PER_RANGE * b.count))
+    sizes = df.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("n"))
+    hot = [r["group"] for r in sizes.where(F.col("n") > b.rows / (4 * b.count)).collect()]
+    if not hot:
+        return [(df, ONE_RANGE)]
+    return [(df.where(~group.isin(hot)), ONE_RANGE), (df.where(group.isin(hot)), plan_buckets(df, order))]
 
 
 JOIN_KEY = "_jk"
@@ -145,12 +170,12 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     the only one, so equal values are all excluded). With ``peers`` (single
     order column) an inclusive frame also covers rows with an equal value.
     ``buckets`` reuses a range plan (see :func:`plan_buckets`) made for the
-    same order column, or :data:`ONE_RANGE` when the input is known to be
-    small; by default one is planned here.
+    same order column, or :data:`ONE_RANGE` when no key is known to have many
+    rows; by default one is planned here.
     """
     b = buckets or plan_buckets(df, order[0])
     x = b.assign(df, order[0]).withColumn(JOIN_KEY, range_key(keys))
-    w = Window.partitionBy(JOIN_KEY).orderBy(*order)
+    w = Window.partitionBy(*(keys if b is ONE_RANGE else [JOIN_KEY])).orderBy(*order)
     if exclusive and len(order) == 1:
         wf = w.rangeBetween(Window.unboundedPreceding, -1)
     elif exclusive:
@@ -185,6 +210,12 @@ def neighbours(df: DataFrame, keys: list[str], order: list[str], cols: list[str]
     ``{prefix}next{k}_{col}``. Rows near a bucket edge take them from the
     neighbouring buckets' edge rows. ``buckets`` as in :func:`running`."""
     b = buckets or plan_buckets(df, order[0])
+    if b is ONE_RANGE:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        for name, shift, count in (("prev", F.lag, lags), ("next", F.lead, leads)):
+            for k in range(1, count + 1):
+                df = df.withColumns({f"{prefix}{name}{k}_{c}": shift(c, k).over(w) for c in cols})
+        return df
     x = b.assign(df, order[0]).withColumn(JOIN_KEY, range_key(keys))
     w = Window.partitionBy(JOIN_KEY).orderBy(*order)
     v = F.struct(*[F.col(c) for c in cols])

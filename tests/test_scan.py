@@ -47,3 +47,23 @@ def test_running_and_neighbours_equal_windows(spark, rows_df, mode, size):
     finally:
         spark.conf.unset(scan.ROWS_PER_BUCKET_CONF)
         spark.conf.unset(scan.RANGES_CONF)
+
+
+def test_split_by_size_keeps_ordinary_keys_whole(spark):
+    rows = spark.createDataFrame([("hot" if i % 3 == 0 else None if i % 97 == 0 else f"k{i // 2}", i, i % 7) for i in range(1000)],
+                                 "k string, o long, v long")
+    spark.conf.set(scan.ROWS_PER_BUCKET_CONF, "100")
+    try:
+        (rest, whole), (hot, ranges) = scan.split_by_size(rows, ["k"], "o")
+        assert whole is scan.ONE_RANGE and ranges.count > 1
+        assert "hot" in {r.k for r in hot.collect()} and hot.count() < 500
+        assert sorted(r.o for r in rest.unionByName(hot).collect()) == list(range(1000))
+        assert not {r.k for r in rest.collect()} & {r.k for r in hot.collect()}
+        got = [scan.neighbours(scan.running(x, ["k"], ["o"], {"s": ("sum", F.col("v"))}, buckets=b), ["k"], ["o"], ["v"], 2, 1, buckets=b)
+               for x, b in ((rest, whole), (hot, ranges))]
+    finally:
+        spark.conf.unset(scan.ROWS_PER_BUCKET_CONF)
+    w = Window.partitionBy("k").orderBy("o")
+    expected = rows.select("k", "o", "v", F.sum("v").over(w).alias("s"), F.lag("v").over(w).alias("prev1_v"),
+                           F.lag("v", 2).over(w).alias("prev2_v"), F.lead("v").over(w).alias("next1_v"))
+    assert sorted(map(tuple, got[0].unionByName(got[1]).collect()), key=lambda r: r[1]) == sorted(map(tuple, expected.collect()), key=lambda r: r[1])

@@ -75,6 +75,28 @@ def _check_reconcile(spark, feeds, seed):
     assert got == brute_reconcile(pays, recs)
 
 
+@pytest.mark.usefixtures("small_buckets")
+def test_reconcile_busy_and_missing_transaction_ids(spark, feeds):
+    rnd = random.Random(7)
+    ids = [rnd.choice(["busy", None, f"tx{k // 3}"]) for k in range(300)]
+    pays = [(k, "pay", tx, k, k) for k, tx in enumerate(ids) if k % 3]
+    recs = [(tx, "card", k, k) for k, tx in enumerate(ids) if not k % 3]
+    base = feeds(order_events=pays, receipts=recs)
+    got = [tuple(r) for r in JOBS["order_receipt_reconcile"](spark, base).collect()]
+    order = lambda r: r[5]
+    expected = [r for tx in {*ids} for r in brute_reconcile([p for p in pays if p[2] == tx], [r for r in recs if r[0] == tx])]
+    assert sorted(got, key=order) == sorted(expected, key=order)
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_reconcile_shuffles_ordinary_transactions_once(spark, feeds):
+    base = feeds(order_events=[(k, "pay", f"tx{k}", k, 2 * k) for k in range(200)],
+                 receipts=[(f"tx{k}", "card", k, 2 * k + 1) for k in range(200)])
+    pairs = JOBS["order_receipt_reconcile"](spark, base)
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert pairs.count() == 200
+
+
 @pytest.mark.usefixtures("small_buckets")
 @pytest.mark.parametrize("seed", [4, 5])
 def test_reconcile_with_timeout_matches_state_machine(spark, feeds, seed):
