@@ -207,43 +207,46 @@ def sessions(behavior: DataFrame, path: str, gap: int = 1800) -> DataFrame:
 
 
 class OuterJoinChanges(StatefulProcessor):
-    """For each group of transactions: the rows of both sides so far."""
+    """For each group of transactions: the rows of both sides so far. What a batch adds to a group
+    is one entry of its list, with a list for each column, as an entry costs far more than a value."""
 
-    COLUMNS = ["tx_id", "side", "seq", "ts", "order_id", "pay_channel"]
     SCHEMA = ("seq long, op string, tx_id string, order_id long, pay_ts long, pay_seq long, receipt_ts long, "
               "pay_channel string, receipt_seq long")
+    CHANGE = Row("seq", "op", "tx_id", "order_id", "pay_ts", "pay_seq", "receipt_ts", "pay_channel", "receipt_seq")
+    COLUMNS = ["tx_id", "side", "seq", "ts", "order_id", "pay_channel"]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.rows = handle.getListState("rows", "tx_id string, side int, seq long, ts long, order_id long, pay_channel string")
+        self.rows = handle.getListState("rows", "tx_id array<string>, side array<int>, seq array<long>, ts array<long>, "
+                                                "order_id array<long>, pay_channel array<string>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         fresh: dict[str | None, list[tuple]] = {}
         for r in rows:
-            fresh.setdefault(r.tx_id, []).append(tuple(r[c] for c in self.COLUMNS))
+            row = r[:len(self.COLUMNS)]
+            fresh.setdefault(row[0], []).append(row)
         seen = {tx: ([], []) for tx in fresh}
-        for row in self.rows.get():
-            if row[0] in seen:
-                seen[row[0]][row[1]].append(tuple(row))
+        for entry in self.rows.get():
+            for row in zip(*entry):
+                if row[0] in seen:
+                    seen[row[0]][row[1]].append(row)
         for tx, new in fresh.items():
             new.sort(key=lambda r: (r[2], r[1]))
             yield from self._changes(new, seen[tx])
-        self.rows.appendList([row for new in fresh.values() for row in new])
+        self.rows.appendValue(tuple(map(list, zip(*(row for new in fresh.values() for row in new)))))
 
     def _changes(self, fresh: list[tuple], seen: tuple[list[tuple], list[tuple]]) -> Iterator[Row]:
         """What the new rows of a transaction change, in their order; ``seen``: its earlier rows by side."""
-        def change(seq: int, op: str, *rows: tuple) -> Row:
-            _, _, pay_seq, pay_ts, order_id, _ = next((r for r in rows if r[1] == 0), (None,) * 6)
-            _, _, receipt_seq, receipt_ts, _, channel = next((r for r in rows if r[1] == 1), (None,) * 6)
-            return Row(seq=seq, op=op, tx_id=rows[0][0], order_id=order_id, pay_ts=pay_ts, pay_seq=pay_seq, receipt_ts=receipt_ts,
-                       pay_channel=channel, receipt_seq=receipt_seq)
+        none = (None,) * len(self.COLUMNS)
+
+        def change(op: str, row: tuple, other: tuple) -> Row:
+            pay, receipt = (row, other) if side == 0 else (other, row)
+            return self.CHANGE(seq, op, tx, pay[4], pay[3], pay[2], receipt[3], receipt[5], receipt[2])
         for row in fresh:
-            _, side, seq = row[:3]
+            tx, side, seq = row[:3]
             others = seen[1 - side]
             if not seen[side]:  # until now, all of the other side stood alone
-                yield from (change(seq, "-", other) for other in others)
-            yield from (change(seq, "+", row, other) for other in others)
-            if not others:
-                yield change(seq, "+", row)
+                yield from (change("-", none, other) for other in others)
+            yield from (change("+", row, other) for other in others or [none])
             seen[side].append(row)
 
     def close(self) -> None:
@@ -254,4 +257,5 @@ def outer_join_changes(rows: DataFrame, path: str) -> DataFrame:
     """The changes that keep a full outer join of payments and receipts (side 0 and 1 of ``rows``)
     on ``tx_id`` current. A row without a partner appears at once, padded with nulls, and is
     withdrawn ('-') before the pair that replaces it. There is no time limit."""
-    return keep_state(rows.withColumn("group", key_group("tx_id")), "group", OuterJoinChanges(), path)
+    groups = rows.select(*OuterJoinChanges.COLUMNS, key_group("tx_id").alias("group"))
+    return keep_state(groups, "group", OuterJoinChanges(), path)

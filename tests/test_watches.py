@@ -247,6 +247,28 @@ def test_outer_join_changes_of_transactions_that_share_state(read, two_groups):
     test_outer_join_changes(read)
 
 
+def test_outer_join_changes_keep_odd_values(read):
+    odd = [None, "", " t", 'a"b\\', "müller 支付", "a,b\nc"]
+    pays = [(None if k == 2 else FIRST + k, "pay", tx, 2**62 + k, FIRST + k) for k, tx in enumerate(odd)]
+    receipts = [(tx, None if k == 1 else tx or "card", -k, FIRST + 100 + k) for k, tx in enumerate(odd)]
+    expected = []
+    for (order, _, tx, ts, seq), (_, channel, receipt_ts, receipt_seq) in zip(pays, receipts):
+        alone = (tx, order, ts, seq, None, None, None)
+        expected += [(seq, "+", *alone), (receipt_seq, "-", *alone),
+                     (receipt_seq, "+", tx, order, ts, seq, receipt_ts, channel, receipt_seq)]
+    got = read(lambda stream, out: stateful.outer_join_changes(tagged_union(stream("order_events"), stream("receipts")), out),
+               order_events=pays, receipts=receipts)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_outer_join_changes_keep_a_batch_as_one_entry_of_each_group(spark, tmp_path, two_groups):
+    feed, out = Feed(spark, str(tmp_path / "feeds"), order_events=[(k, "pay", f"t{k}", k, k) for k in range(50)],
+                     receipts=[(f"t{k}", "card", k, 100 + k) for k in range(50)]), str(tmp_path / "out")
+    feed.arrive(0, 1)
+    assert stateful.outer_join_changes(tagged_union(feed.stream("order_events"), feed.stream("receipts")), out).count() == 150
+    assert stateful.stored_state(spark, out, "rows").count() == 2
+
+
 def test_rolling_sums(read):
     r = random.Random(8)
     rows = [(r.choice("aaab"), ts, r.choice([None, 1.0, 2.0, 5.0]), FIRST + i, 0) for i, ts in enumerate(_times(r, 298, 500))]
