Shuffle change records by position and by customer only in customer_history

Symptom: customer_history wrote 249 MB of shuffle data for an input of about 10 MB.
Evidence: The plan had 39 exchanges. Each of its two scans cut all customers into ranges and decoded the log again, to plan the ranges and for the carry between them.
Fix: Customers with few records are scanned whole, so both scans share one shuffle by id after the one that drops copies. Only customers with very many records are cut into ranges; they are found by counting ids in the raw log, without a shuffle of the records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 576 -> 185 s, shuffle 2.62 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 113 -> 75 MB; at 6 GB of input CPU 1693 -> 354 s, shuffle 15.70 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.25 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 599 -> 171 s, shuffle 2.62 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.21 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 113 -> 75 MB.

@@ -99,7 +99,8 @@ def plan_buckets(df: DataFrame, col: str, mode: str | None = None) -> Buckets:
 GROUPS_PER_RANGE = 16
 
 
-def split_by_size(df: DataFrame, keys: list[str], order: str) -> list[tuple[DataFrame, Buckets]]:
+def split_by_size(df: DataFrame, keys: list[str], order: str, counted: DataFrame | None = None
+                  ) -> list[tuple[DataFrame, Buckets]]:
     """``df`` in one or two parts, each with the ranges for its scans by ``keys``.
 
     Most keys have few rows. They are scanned whole (:data:`ONE_RANGE`), so steps over the same
@@ -107,16 +108,18 @@ def split_by_size(df: DataFrame, keys: list[str], order: str) -> list[tuple[Data
 
     Hot keys are found by counting the rows of hash groups of keys, so what is shuffled for it
     doesn't grow with the number of keys. A group with more than a quarter of a range's rows is
-    taken for hot, with any other key in it."""
-    b = plan_buckets(df, order, "width")
+    taken for hot, with any other key in it. If ``df`` is costly to compute, ``counted`` can have
+    about the same keys and order values: its rows are counted instead."""
+    counted = df if counted is None else counted
+    b = plan_buckets(counted, order, "width")
     if b.count == 1:
         return [(df, ONE_RANGE)]
     group = F.pmod(F.xxhash64(*keys), F.lit(GROUPS_PER_RANGE * b.count))
-    sizes = df.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("n"))
+    sizes = counted.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("n"))
     hot = [r["group"] for r in sizes.where(F.col("n") > b.rows / (4 * b.count)).collect()]
     if not hot:
         return [(df, ONE_RANGE)]
-    return [(df.where(~group.isin(hot)), ONE_RANGE), (df.where(group.isin(hot)), plan_buckets(df, order))]
+    return [(df.where(~group.isin(hot)), ONE_RANGE), (df.where(group.isin(hot)), plan_buckets(counted, order))]
 
 
 JOIN_KEY = "_jk"

@@ -189,3 +189,42 @@ def test_triggered_window_with_condition(spark, feeds):
             exp.append((r[0], r[3], len(groups[r[0]])))
             groups[r[0]] = []
     assert got == sorted(exp)
+
+
+def customer_records(rnd, ids, n):
+    """Records of the change log, of which some change nothing, come twice or have no id."""
+    source, rows = ("shop", "customers"), []
+    for pos in range(n):
+        row = (rnd.choice(ids), rnd.choice([None, "a", "b"]), rnd.choice([None, "1"]))
+        op = rnd.choice("rcuud")
+        rows += [(pos, op, pos * 10, source, *((row, None) if op == "d" else (None, row)))] * rnd.choice([1, 1, 1, 2])
+    return rows
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_customer_history_with_a_busy_customer(spark, feeds):
+    rnd = random.Random(8)
+    rows = customer_records(rnd, [1] * 60 + [None] * 10 + list(range(2, 90)), 400)
+    versions, current = [], {}
+    for pos, op, ts, _, before, after in dict((r[0], r) for r in rows).values():
+        id_, *values = after or before
+        if id_ is None or op != "d" and id_ in current and current[id_][1:3] == values:
+            continue
+        if id_ in current:
+            versions.append((*current.pop(id_), ts, False))
+        if op != "d":
+            current[id_] = [id_, *values, pos, ts]
+    versions += [(*v, None, True) for v in current.values()]
+    got = JOBS["customer_history"](spark, feeds(customer_changes=rows)).collect()
+    position = lambda v: v[3]
+    assert sorted(map(tuple, got), key=position) == sorted(versions, key=position)
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_customer_history_shuffles_records_by_position_and_customer_only(spark, feeds, monkeypatch):
+    from kestrel.plans import changes
+    monkeypatch.setattr(changes, "stage", lambda rows, name: rows)
+    rows = [(pos, "c", pos, ("shop", "customers"), None, (pos, "a", "1")) for pos in range(400)]
+    history = changes.customer_history(spark, feeds(customer_changes=rows))
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert history.count() == 400
